@@ -139,3 +139,62 @@ def iterate_core_filter(encoded: DataFrame, threshold: float | None, targets: Da
             break
         size = new_size
     return CoreFilterResult(current, rounds)
+
+
+def threshold_sensitivity(encoded: DataFrame, totals: DataFrame, targets: DataFrame,
+                          quantiles: list[float], n_brands: int,
+                          customer_threshold: int = DEFAULT_CUSTOMER_THRESHOLD) -> DataFrame:
+    """For each brand quantile q: the threshold, kept brands, selected customers and
+    filtered train rows, all in one pass over the train split.
+
+    Each brand carries one kept flag per q (a table of one row per brand, broadcast when
+    its size allows); each customer's kept-brand count is then computed for every q at
+    once, so the matrix is read once however many thresholds are compared.
+    """
+    thresholds = brand_thresholds(totals, list(quantiles))
+    is_target = F.col("_t").isNotNull()
+    flags = []
+    for q in quantiles:
+        t = thresholds[q]
+        frequent = F.lit(False) if t is None else (F.col("total_txn") > F.lit(float(t)))
+        flags.append((frequent | is_target).alias(f"k{len(flags)}"))
+    brand_flags = (totals.join(F.broadcast(targets.select("brand_id", F.lit(1).alias("_t"))),
+                               "brand_id", "left")
+                   .select("brand_id", *flags))
+    brand_flags = cut_lineage_small(brand_flags)
+    n_q = len(quantiles)
+    kept_counts = brand_flags.agg(*[F.count_if(f"k{i}").alias(f"n{i}") for i in range(n_q)])
+    train = encoded.where(F.col("split") == "train").join(
+        bounded_broadcast(brand_flags, n_brands), "brand_id", "inner")
+    per_customer = train.groupBy("cust_id").agg(
+        *[F.count_if(f"k{i}").alias(f"c{i}") for i in range(n_q)])
+    survivors = per_customer.agg(
+        *[F.count_if(F.col(f"c{i}") > customer_threshold).alias(f"s{i}") for i in range(n_q)],
+        *[F.coalesce(F.sum(F.when(F.col(f"c{i}") > customer_threshold, F.col(f"c{i}"))),
+                     F.lit(0)).alias(f"r{i}") for i in range(n_q)]).first()
+    kept = kept_counts.first()
+    rows = [(float(q), thresholds[q], int(kept[f"n{i}"]), int(survivors[f"s{i}"]),
+             int(survivors[f"r{i}"])) for i, q in enumerate(quantiles)]
+    spark = encoded.sparkSession
+    return spark.createDataFrame(
+        rows, "q double, threshold double, n_kept long, n_selected long, n_train long")
+
+
+def cut_lineage_small(df: DataFrame) -> DataFrame:
+    from brandscope.session import cut_lineage
+    return cut_lineage(df)
+
+
+def breadth_histogram(activity: DataFrame) -> DataFrame:
+    """Customers per activity value and customers with at least that activity.
+
+    The histogram has one row per distinct activity value (bounded by the number of
+    brands), so the running total is computed over that small table.
+    """
+    from pyspark.sql.window import Window
+
+    hist = activity.groupBy("n_brands").agg(F.count(F.lit(1)).alias("n_customers"))
+    running = Window.orderBy(F.col("n_brands").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return hist.select("n_brands", F.col("n_customers").cast("long"),
+                       F.sum("n_customers").over(running).cast("long").alias("n_at_least"))
