@@ -704,3 +704,61 @@ def model_quality_vs_random(spark: SparkSession, tables_dir: str,
     frame = spark.createDataFrame(rows, "ranking string, mean_rank double, n_customers long")
     return frame.select("*", F.when(F.col("ranking") == "model", F.lit(None).cast("boolean"))
                         .otherwise(F.col("mean_rank") < F.lit(model["m"])).alias("beats_model"))
+
+
+# ================================================================= incremental and streaming
+
+REFRESH_CUTOFF = "2025-10-01 00:00:00"
+
+
+def incremental_feed_refresh(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Load the rows landed before 1 October 2025, then merge everything landed later into
+    the existing totals and dictionaries (existing ids kept, new keys appended)."""
+    from brandscope.functions.columns import ntz
+    from brandscope.plans.refresh import RefreshState
+
+    primary, secondary = feeds.load_feeds(spark, tables_dir)
+    cutoff = ntz(REFRESH_CUTOFF)
+    state = RefreshState(spark, f"{job_dir(spark, tables_dir, 'incremental_feed_refresh', out_dir)}/state")
+    state.merge(primary.where(F.col("extract_ts") < cutoff),
+                secondary.where(F.col("extract_ts") < cutoff))
+    state.merge(primary.where(F.col("extract_ts") >= cutoff),
+                secondary.where(F.col("extract_ts") >= cutoff))
+    return state.encoded()
+
+
+def _stream_job(name: str):
+    def run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+        from brandscope.streaming import ingest
+        return getattr(ingest, name)(spark, tables_dir, job_dir(spark, tables_dir, name, out_dir))
+    return run
+
+
+def stream_pair_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-split pair totals kept current as extract rows land (exactly once)."""
+    return _stream_job("stream_pair_totals")(spark, tables_dir, out_dir)
+
+
+def stream_secondary_ingest(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Secondary lines ingested continuously into a typed table and a quarantine."""
+    return _stream_job("stream_secondary_ingest")(spark, tables_dir, out_dir)
+
+
+def stream_brand_totals_upsert(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Train totals per brand name, updated in place as rows arrive."""
+    return _stream_job("stream_brand_totals_upsert")(spark, tables_dir, out_dir)
+
+
+def stream_late_row_monitor(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Late rows per landing day, feed and split."""
+    return _stream_job("stream_late_row_monitor")(spark, tables_dir, out_dir)
+
+
+def stream_dictionary_growth(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Stable customer ids issued as parties first appear in the primary train stream."""
+    return _stream_job("stream_dictionary_growth")(spark, tables_dir, out_dir)

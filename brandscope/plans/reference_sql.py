@@ -580,7 +580,55 @@ SELECT CAST(thr.q AS DOUBLE) AS q, thr.t AS threshold,
          AS n_train
 FROM thr"""
 
-ITERATIVE_CORE_FILTER_SQL = None  # a fixed point is not expressible without recursion here
+
+# ----------------------------------------------------------------- incremental and streaming
+
+INCREMENTAL_FEED_REFRESH_SQL = _with(*BASE[:4]) + r"""
+, base_cust AS (
+  SELECT party_id, row_number() OVER (ORDER BY party_id) AS cust_id
+  FROM (SELECT DISTINCT party_id FROM prim
+        WHERE split = 'train' AND extract_ts < TIMESTAMP '2025-10-01 00:00:00')),
+new_cust AS (
+  SELECT party_id, (SELECT COALESCE(max(cust_id), 0) FROM base_cust)
+                   + row_number() OVER (ORDER BY party_id) AS cust_id
+  FROM (SELECT DISTINCT party_id FROM prim
+        WHERE split = 'train' AND extract_ts >= TIMESTAMP '2025-10-01 00:00:00'
+          AND party_id NOT IN (SELECT party_id FROM base_cust))),
+base_brand AS (
+  SELECT brand_name, row_number() OVER (ORDER BY brand_name) AS brand_id
+  FROM (SELECT DISTINCT brand_name FROM prim
+        WHERE split = 'train' AND extract_ts < TIMESTAMP '2025-10-01 00:00:00')),
+new_brand AS (
+  SELECT brand_name, (SELECT COALESCE(max(brand_id), 0) FROM base_brand)
+                     + row_number() OVER (ORDER BY brand_name) AS brand_id
+  FROM (SELECT DISTINCT brand_name FROM prim
+        WHERE split = 'train' AND extract_ts >= TIMESTAMP '2025-10-01 00:00:00'
+          AND brand_name NOT IN (SELECT brand_name FROM base_brand))),
+cust_all AS (SELECT * FROM base_cust UNION ALL SELECT * FROM new_cust),
+brand_all AS (SELECT * FROM base_brand UNION ALL SELECT * FROM new_brand)
+SELECT p.split, CAST(c.cust_id AS INTEGER) AS cust_id, CAST(b.brand_id AS INTEGER) AS brand_id,
+       p.txn
+FROM pairs p JOIN cust_all c USING (party_id) JOIN brand_all b USING (brand_name)"""
+
+STREAM_PAIR_TOTALS_SQL = PAIR_TOTALS_SQL
+
+STREAM_SECONDARY_INGEST_SQL = PARSE_SECONDARY_FEED_SQL
+
+STREAM_BRAND_TOTALS_UPSERT_SQL = _with(PRIMARY_ROWS, SECONDARY_LINES, ALL_ROWS) + r"""
+SELECT brand_name, sum(txn) AS total_txn, count(*) AS n_rows, max(extract_ts) AS last_extract_ts
+FROM rows_all WHERE split = 'train' GROUP BY brand_name"""
+
+STREAM_LATE_ROW_MONITOR_SQL = _with(PRIMARY_ROWS, SECONDARY_LINES, ALL_ROWS) + rf"""
+SELECT feed, split, CAST(extract_ts AS DATE) AS day, count(*) AS n_late, sum(txn) AS txn_late
+FROM rows_all WHERE extract_ts >= {_CLOSE}
+GROUP BY feed, split, CAST(extract_ts AS DATE)"""
+
+STREAM_DICTIONARY_GROWTH_SQL = _with(PRIMARY_ROWS) + r"""
+SELECT party_id, CAST(row_number() OVER (ORDER BY first_seen, party_id) AS INTEGER) AS cust_id,
+       first_seen
+FROM (SELECT party_id, min(extract_ts) AS first_seen FROM prim WHERE split = 'train'
+      GROUP BY party_id)"""
+
 
 REFERENCE_SQL: dict[str, str] = {
     "read_primary_feed": READ_PRIMARY_FEED_SQL,
@@ -646,4 +694,10 @@ REFERENCE_SQL: dict[str, str] = {
     "top_brands_by_customers": TOP_BRANDS_BY_CUSTOMERS_SQL,
     "export_dictionary_text": EXPORT_DICTIONARY_TEXT_SQL,
     "threshold_sensitivity": THRESHOLD_SENSITIVITY_SQL,
+    "incremental_feed_refresh": INCREMENTAL_FEED_REFRESH_SQL,
+    "stream_pair_totals": STREAM_PAIR_TOTALS_SQL,
+    "stream_secondary_ingest": STREAM_SECONDARY_INGEST_SQL,
+    "stream_brand_totals_upsert": STREAM_BRAND_TOTALS_UPSERT_SQL,
+    "stream_late_row_monitor": STREAM_LATE_ROW_MONITOR_SQL,
+    "stream_dictionary_growth": STREAM_DICTIONARY_GROWTH_SQL,
 }
