@@ -3,11 +3,12 @@
 A global ``row_number()`` moves every row into one task, and
 ``monotonically_increasing_id`` alone leaves gaps. Instead rows are range-partitioned on
 the ordering columns and sorted inside each partition; each row records its partition and
-its place inside it, and the result is checkpointed so that the sampled range bounds
-cannot move between the two jobs that read it. A tiny per-partition count (one row per
-partition, so its size is bounded by the partition count we chose) gives every partition
-its starting offset, which is added to the local place. The numbers follow the global
-order of the ordering columns, so they do not depend on how the input was partitioned.
+its place inside it, and that is written once to the shared folder, so the sampled range
+bounds cannot move between the two reads that follow. A tiny per-partition count (one row
+per partition, so its size is bounded by the partition count we chose) gives every
+partition its starting offset, which is added to the local place. The numbers follow the
+global order of the ordering columns, so they do not depend on how the input was
+partitioned.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int =
     staged = (df.repartitionByRange(parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_SEQ, F.monotonically_increasing_id()))
+              .withColumn(_SEQ, F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     staged = cut_lineage(staged)
 
     size_expr = (F.sum(F.octet_length(F.col(size_col))) if size_col else F.lit(0))
@@ -69,7 +71,7 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int =
         running += counts.get(pid, 0)
     total = running - start
 
-    local = F.col(_SEQ) - F.shiftleft(F.col(_PID).cast("long"), 33)
+    local = F.col(_SEQ)
     if offsets:
         base: Column = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
                                     F.col(_PID) + 1)

@@ -167,23 +167,29 @@ def label_holdout(cohort: DataFrame, cutoffs=HIT_RATE_CUTOFFS) -> DataFrame:
 def customer_hit_rates(cohort: DataFrame, cutoffs=HIT_RATE_CUTOFFS,
                        require_repeat: bool = True) -> DataFrame:
     """Per cohort customer and cutoff: new_rate, repeat_rate and all_rate (NULL when
-    undefined). Computed inside each customer's row; no shuffle."""
-    labels = F.transform("valid_ids", lambda b: F.named_struct(
-        F.lit("pos"), _position(F.col("ranked_ids"), b),
-        F.lit("rep"), F.array_contains(F.col("train_ids"), b)))
-    rows = cohort.select("cust_id", labels.alias("labels"), _cutoff_column(cutoffs))
-    k = F.col("k")
-
-    def count(pred) -> Column:
-        return F.size(F.filter("labels", pred))
-
-    n_new = count(lambda x: ~x["rep"])
-    n_rep = count(lambda x: x["rep"])
-    hit_new = count(lambda x: ~x["rep"] & F.coalesce(x["pos"] < k, F.lit(False)))
-    hit_rep = count(lambda x: x["rep"] & F.coalesce(x["pos"] < k, F.lit(False)))
+    undefined).
+
+    Each holdout brand is looked up once in the ranking; one grouped pass then counts, for
+    every cutoff at once, the new and repeat hits per customer. The cohort arrives
+    partitioned by cust_id, so the grouping needs no further shuffle."""
+    cutoffs = [int(k) for k in cutoffs]
+    labelled = cohort.select(
+        "cust_id", F.explode("valid_ids").alias("brand_id"), "ranked_ids", "train_ids") \
+        .select("cust_id", _position(F.col("ranked_ids"), F.col("brand_id")).alias("pos"),
+                F.array_contains("train_ids", F.col("brand_id")).alias("rep"))
+    hit = {k: F.coalesce(F.col("pos") < k, F.lit(False)) for k in cutoffs}
+    counts = labelled.groupBy("cust_id").agg(
+        F.count_if(~F.col("rep")).alias("n_new"), F.count_if(F.col("rep")).alias("n_rep"),
+        *[F.count_if(~F.col("rep") & hit[k]).alias(f"hn{i}") for i, k in enumerate(cutoffs)],
+        *[F.count_if(F.col("rep") & hit[k]).alias(f"hr{i}") for i, k in enumerate(cutoffs)])
+    per_k = counts.select("cust_id", "n_new", "n_rep", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"hn{i}").alias("hn"), F.col(f"hr{i}").alias("hr"))
+        for i, k in enumerate(cutoffs)])).alias("c"))
+    n_new, n_rep = F.col("n_new"), F.col("n_rep")
+    hit_new, hit_rep = F.col("c.hn"), F.col("c.hr")
     all_defined = (n_rep > 0) if require_repeat else ((n_new + n_rep) > 0)
-    return rows.select(
-        "cust_id", "k",
+    return per_k.select(
+        "cust_id", F.col("c.k").cast("int").alias("k"),
         F.when(n_new > 0, F.try_divide(hit_new.cast("double"), n_new)).alias("new_rate"),
         F.when(n_rep > 0, F.try_divide(hit_rep.cast("double"), n_rep)).alias("repeat_rate"),
         F.when(all_defined, F.try_divide((hit_new + hit_rep).cast("double"), n_new + n_rep))

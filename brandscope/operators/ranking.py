@@ -20,6 +20,9 @@ from pyspark.sql.window import Window
 
 from brandscope.functions.columns import dot, standin_brand_factors, standin_customer_factors
 
+# Largest candidate set scored by unrolled arithmetic (one generated expression per
+# candidate, all inside whole-stage code generation).
+MAX_UNROLLED_CANDIDATES = 512
 # Largest candidate set inlined into the plan as a literal array.
 MAX_INLINE_CANDIDATES = 20_000
 # Candidate blocks used by the join-based path for larger candidate sets.
@@ -69,16 +72,39 @@ def _ranked_column(candidates: Column, features: Column) -> Column:
         F.lit("brand_id"), s["brand_id"], F.lit("score"), F.lit(0.0) - s["neg_score"]))
 
 
+def _double(x: float) -> str:
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def _unrolled_ranked_sql(candidates: list[tuple[int, list[float]]], features: str) -> str:
+    """The same ranking as ``_ranked_column`` written as plain arithmetic: one dot product
+    per candidate over the customer's vector, then ``sort_array`` of (-score, brand_id,
+    score) structs. No lambda functions, so the whole projection is code-generated; the
+    expression is handed to Spark as one SQL string and parsed on the JVM side."""
+    if not candidates:
+        return ("CAST(array() AS array<struct<neg_score:double,brand_id:int,"
+                "score:double>>)")
+    keyed = []
+    for brand_id, feats in sorted(candidates):
+        score = " + ".join(f"{features}[{j}] * {_double(x)}" for j, x in enumerate(feats))
+        keyed.append(f"named_struct('neg_score', 0.0D - ({score}), "
+                     f"'brand_id', CAST({int(brand_id)} AS INT), 'score', ({score}) + 0.0D)")
+    return "sort_array(array(" + ", ".join(keyed) + "))"
+
+
 def rank_arrays(customer_factors: DataFrame, candidates: DataFrame,
                 id_col: str = "cust_id") -> DataFrame:
     """One row per customer with a vector: cust_id and ``ranked``, an array of
-    (brand_id, score) best first."""
+    (brand_id, score) best first (struct fields may carry an extra sort key)."""
     customers = customer_factors.select(F.col(id_col).alias("cust_id"),
                                         F.col("features").cast("array<double>").alias("f"))
-    n = candidates.count()
-    if n <= MAX_INLINE_CANDIDATES:
-        rows = candidates.select("brand_id", "features").collect()
-        literal = _candidate_literal([(r["brand_id"], list(r["features"])) for r in rows])
+    rows = candidates.select("brand_id", "features").limit(MAX_INLINE_CANDIDATES + 1).collect()
+    listed = [(r["brand_id"], list(r["features"])) for r in rows]
+    if len(rows) <= MAX_UNROLLED_CANDIDATES:
+        ranked = F.expr(_unrolled_ranked_sql(listed, "f"))
+        return customers.select("cust_id", ranked.alias("ranked"))
+    if len(rows) <= MAX_INLINE_CANDIDATES:
+        literal = _candidate_literal(listed)
         return customers.select("cust_id", _ranked_column(literal, F.col("f")).alias("ranked"))
     long = _rank_long_by_join(customers, candidates)
     return (long.groupBy("cust_id")
@@ -110,8 +136,7 @@ def rank_long(ranked: DataFrame) -> DataFrame:
 
 def ranked_ids(ranked: DataFrame) -> DataFrame:
     """cust_id and the ranked brand ids, best first."""
-    return ranked.select("cust_id", F.transform("ranked", lambda s: s["brand_id"])
-                         .alias("ranked_ids"))
+    return ranked.select("cust_id", F.col("ranked.brand_id").alias("ranked_ids"))
 
 
 def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:

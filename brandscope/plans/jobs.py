@@ -43,6 +43,17 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_splits(df: DataFrame, path: str) -> DataFrame:
+    """Write interactions with one folder per split and return them read back."""
+    df.write.mode("overwrite").partitionBy("split").parquet(path)
+    return df.sparkSession.read.parquet(path).select("split", "cust_id", "brand_id", "txn")
+
+
+def _write_summary(spark: SparkSession, path: str, values: dict) -> None:
+    spark.createDataFrame([(json.dumps(values, sort_keys=True),)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(path)
+
+
 def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values.values())], schema)
 
@@ -75,10 +86,14 @@ def quarantine_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ================================================================= matrix
 
 def prepare_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage 1: encoded train and validation interactions; dictionaries written beside them."""
-    run = _staged(spark, tables_dir, "prepare_interactions", out_dir)
-    run.run(upto="prepare", resume=False)
-    return run.interactions("prepare")
+    """Encoded train and validation interactions; the quarantine, both dictionaries and the
+    interactions are written, replacing earlier output."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "prepare_interactions", out_dir)
+    flow.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    flow.customers.df.write.mode("overwrite").parquet(f"{path}/customer_dictionary")
+    flow.brands.df.write.mode("overwrite").parquet(f"{path}/brand_dictionary")
+    return _write_splits(flow.encoded, f"{path}/interactions")
 
 
 def pair_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,10 +148,17 @@ def kept_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brand_filter_stage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage 2: interactions of kept brands, both splits; totals report and counts written."""
-    run = _staged(spark, tables_dir, "brand_filter_stage", out_dir)
-    run.run(upto="brand_filter", resume=False)
-    return run.interactions("brand_filter")
+    """Interactions of kept brands, both splits; the brand totals report (one file sorted by
+    brand_id), the filtered interactions and the brand counts are written."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "brand_filter_stage", out_dir)
+    tx.write_delimited(flow.totals, f"{path}/brand_totals_report", ["brand_id", "total_txn"],
+                       single_file=True, sort_by=["brand_id"])
+    result = _write_splits(flow.brand_filtered, f"{path}/interactions")
+    _write_summary(spark, f"{path}/_summary", {
+        "n_brands": flow.totals.count(), "n_kept": flow.kept.count(),
+        "threshold": flow.threshold})
+    return result
 
 
 def brand_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,10 +190,20 @@ def split_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_filter_stage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage 3: the filtered interaction matrix; activity reports and counts written."""
-    run = _staged(spark, tables_dir, "customer_filter_stage", out_dir)
-    run.run(upto="customer_filter", resume=False)
-    return run.interactions("customer_filter")
+    """The filtered interaction matrix; activity reports of all and of selected customers
+    (one sorted file each), the matrix and the customer and row counts are written."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "customer_filter_stage", out_dir)
+    for report, rows in (("customers_all", flow.flags),
+                         ("customers_selected", flow.flags.where("selected"))):
+        tx.write_delimited(rows, f"{path}/{report}_report", ["cust_id", "n_brands"],
+                           single_file=True, sort_by=["cust_id"])
+    result = _write_splits(flow.filtered, f"{path}/interactions")
+    agg = flow.flags.agg(F.count(F.lit(1)).alias("n"), F.count_if("selected").alias("s")).first()
+    _write_summary(spark, f"{path}/_summary", {
+        "n_customers": agg["n"], "n_selected": agg["s"], "n_excluded": agg["n"] - agg["s"],
+        **flow.split_counts(result)})
+    return result
 
 
 def customer_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,27 +315,29 @@ def target_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_target_brands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage 4: every candidate ranked per customer (stand-in factors); lists written."""
-    run = _staged(spark, tables_dir, "rank_target_brands", out_dir)
-    run.run(upto="rank", resume=False)
-    return rk.rank_long(run.read("rank", "rankings"))
+    """Every candidate ranked per customer with the stand-in factors; one ranked list per
+    customer, best first, is written."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "rank_target_brands", out_dir)
+    return rk.rank_long(_write_read(flow.ranked, f"{path}/rankings"))
 
 
 def recommend_targets_from_feeds(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    """From raw feeds to each selected customer's target brands in order, by name."""
-    run = _staged(spark, tables_dir, "recommend_targets_from_feeds", out_dir)
-    run.run(upto="rank", resume=False)
-    from brandscope.plans.stages import stage_dictionary
-    customers = stage_dictionary(run, "customer")
-    targets = run.read("brand_filter", "targets")
-    ranked = run.read("rank", "rankings").join(customers.df, "cust_id", "inner")
+    """From raw feeds to each selected customer's target brands in order, by name.
+
+    Names are attached before the rankings are exploded: the customer dictionary joins one
+    row per customer, and only the fixed-size candidate list is broadcast."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "recommend_targets_from_feeds", out_dir)
+    flow.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    ranked = flow.ranked.join(flow.customers.df, "cust_id", "inner")
     named = (ranked.select("party_id", F.posexplode("ranked").alias("pos", "r"))
              .select("party_id", F.col("r.brand_id").alias("brand_id"),
                      F.col("pos").cast("int").alias("pos"), F.col("r.score").alias("score"))
-             .join(F.broadcast(targets), "brand_id", "inner")
+             .join(F.broadcast(flow.targets), "brand_id", "inner")
              .select("party_id", "brand_name", "pos", "score"))
-    return _write_read(named, run.path("rank", "rankings_by_name"))
+    return _write_read(named, f"{path}/rankings_by_name")
 
 
 def top_k_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,17 +454,21 @@ def history_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def percentile_rank_report(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Stage 5: model and history-baseline mean percentile ranks on the holdout."""
-    run = _staged(spark, tables_dir, "percentile_rank_report", out_dir)
-    run.run(upto="percentile_rank", resume=False)
-    return run.read("percentile_rank", "summary")
+    """Model and history-baseline mean percentile ranks on the holdout; per-customer ranks,
+    baseline ranks and the holdout and train history lists are written."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "percentile_rank_report", out_dir)
+    model = _write_read(flow.model_ranks, f"{path}/customer_ranks")
+    base = _write_read(flow.baseline_ranks, f"{path}/baseline_ranks")
+    ev.history_lists(flow.holdout).write.mode("overwrite").parquet(f"{path}/holdout_lists")
+    ev.history_lists(flow.select_split(flow.filtered, "train")).write.mode("overwrite") \
+        .parquet(f"{path}/train_lists")
+    return ev.rank_summary(model, base)
 
 
-def hit_rate_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage 6: new, repeat and overall hit rates at twelve cutoffs."""
-    run = _staged(spark, tables_dir, "hit_rate_report", out_dir)
-    run.run(upto="hit_rate", resume=False)
-    return run.read("hit_rate", "curve")
+def hit_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, repeat and overall hit rates at twelve cutoffs."""
+    return ev.hit_rate_curve(ev.customer_hit_rates(_flow(spark, tables_dir).cohort()))
 
 
 def resume_staged_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """The recommender flow as one lazily-built object.
 
 ``RecommenderFlow`` composes the operators from raw feeds to evaluation. Each property is
-built once per object, so a job that needs several of them shares one plan. The two
-results reused by many later steps are cut from their lineage in the shared checkpoint
-folder: the encoded interaction matrix and the filtered matrix. Dictionaries are frozen
-by the id assignment itself.
+built once per object, so a job that needs several of them shares one plan. Three results
+reused by many later steps are written once to the shared folder and read back (cutting
+their lineage): both feeds classified in one pass, the encoded interaction matrix and the
+filtered matrix. Dictionaries are frozen by the id assignment itself.
 """
 
 from __future__ import annotations
@@ -45,23 +45,33 @@ class RecommenderFlow:
         return cls(primary, secondary, targets, **params)
 
     # ------------------------------------------------------------ inputs
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Both feeds judged in one pass and written once; everything else reads this."""
+        return cut_lineage(feeds.classified_rows(self.primary_raw, self.secondary_raw))
+
+    @cached_property
+    def wellformed(self) -> DataFrame:
+        return feeds.wellformed_from(self.classified)
+
     @cached_property
     def primary_rows(self) -> DataFrame:
-        return feeds.read_primary_feed(self.primary_raw)
+        return self.wellformed.where(F.col("feed") == "primary").select(
+            "split", "party_id", "brand_name", "txn")
 
     @cached_property
     def secondary_rows(self) -> DataFrame:
-        return feeds.parse_secondary_feed(self.secondary_raw)
+        return self.wellformed.where(F.col("feed") == "secondary").select(
+            "split", "party_id", "brand_name", "txn")
 
     @cached_property
     def rows(self) -> DataFrame:
         """Bag union of well-formed rows of both feeds: split, party_id, brand_name, txn."""
-        return self.primary_rows.unionByName(
-            self.secondary_rows.select("split", "party_id", "brand_name", "txn"))
+        return self.wellformed.select("split", "party_id", "brand_name", "txn")
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return feeds.quarantine_report(self.primary_raw, self.secondary_raw)
+        return feeds.quarantine_from(self.classified)
 
     # ------------------------------------------------------------ matrix
     @cached_property
@@ -94,7 +104,7 @@ class RecommenderFlow:
     @cached_property
     def targets(self) -> DataFrame:
         """Resolved targets: brand_name, brand_id. Small (bounded by the list length)."""
-        return cut_lineage(fl.resolve_targets(self.target_names, self.brands.df))
+        return fl.resolve_targets(self.target_names, self.brands.df)
 
     @cached_property
     def n_targets(self) -> int:

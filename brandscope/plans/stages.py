@@ -115,12 +115,15 @@ class StagedRun:
 
 def _prepare(run: StagedRun) -> None:
     primary_raw, secondary_raw = feeds.load_feeds(run.spark, run.tables_dir)
-    primary = feeds.read_primary_feed(primary_raw)
-    rows = primary.unionByName(feeds.parse_secondary_feed(secondary_raw)
-                               .select("split", "party_id", "brand_name", "txn"))
+    run.write(feeds.classified_rows(primary_raw, secondary_raw), "prepare", "classified")
+    classified = run.read("prepare", "classified")
+    wellformed = feeds.wellformed_from(classified)
+    rows = wellformed.select("split", "party_id", "brand_name", "txn")
+    primary = wellformed.where(F.col("feed") == "primary").select(
+        "split", "party_id", "brand_name", "txn")
     customers = pr.customer_dictionary(primary)
     brands = pr.brand_dictionary(primary)
-    run.write(feeds.quarantine_report(primary_raw, secondary_raw), "prepare", "quarantine")
+    run.write(feeds.quarantine_from(classified), "prepare", "quarantine")
     run.write(customers.df, "prepare", "customer_dictionary")
     run.write(brands.df, "prepare", "brand_dictionary")
     encoded = pr.encode_pairs(pr.pair_totals(rows), customers, brands)

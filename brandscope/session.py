@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,10 +83,15 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+    """Write ``df`` as a Parquet table in the shared folder and return the table read back.
 
     Used where a result is reused by several later jobs, or where a nondeterministic
-    step (range-partition sampling) must be frozen before it is read twice.
+    step (range-partition sampling) must be frozen before it is read twice. One write job
+    (``checkpoint()`` runs the plan twice, once to count and once to save), a columnar
+    result that later scans prune, and files every executor can reach, so the loss of an
+    executor never forces a recomputation of the upstream plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/brandscope/_cut/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -179,3 +179,43 @@ def wellformed_rows(primary_raw: DataFrame, secondary_raw: DataFrame,
 def read_target_list(targets_raw: DataFrame) -> DataFrame:
     """Target names: the non-null brand names of the list (null entries are empty lines)."""
     return targets_raw.where(F.col("brand_name").isNotNull()).select("brand_name")
+
+
+# ----------------------------------------------------------- one-pass classification
+
+def classified_rows(primary_raw: DataFrame, secondary_raw: DataFrame) -> DataFrame:
+    """Every input row and line of both feeds, judged once.
+
+    Columns: feed, split, party_id, brand_name, txn, source_file, line_no, value, reason
+    and extract_ts. ``reason`` is NULL for well-formed input, 'header' for secondary
+    header lines and the quarantine reason otherwise. Source file, line number and text
+    are kept for secondary lines only; for primary rows they are NULL, as in the
+    quarantine layout. Writing this once lets every later step read parsed rows instead of
+    parsing the raw feeds again.
+    """
+    primary = primary_raw.select(
+        F.lit("primary").alias("feed"), "split", "party_id", "brand_name", "txn",
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("string").alias("value"),
+        F.when(~_primary_ok(), F.lit("null_field")).alias("reason"),
+        "extract_ts")
+    judged = classify_secondary(secondary_raw)
+    secondary = judged.select(
+        F.lit("secondary").alias("feed"), "split", "party_id", "brand_name", "txn",
+        "source_file", "line_no", "value",
+        F.when(F.col("is_header"), F.lit("header")).otherwise(F.col("reason")).alias("reason"),
+        "extract_ts")
+    return primary.unionByName(secondary)
+
+
+def wellformed_from(classified: DataFrame) -> DataFrame:
+    """Well-formed rows of a classified frame: feed, split, party_id, brand_name, txn."""
+    return classified.where(F.col("reason").isNull()).select(
+        "feed", "split", "party_id", "brand_name", "txn")
+
+
+def quarantine_from(classified: DataFrame) -> DataFrame:
+    """Rejected rows of a classified frame, in the quarantine layout."""
+    return classified.where(F.col("reason").isNotNull() & (F.col("reason") != "header")) \
+        .select("feed", "split", "source_file", "line_no", "value", "reason")
