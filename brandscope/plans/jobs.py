@@ -285,6 +285,7 @@ def _train(spark, tables_dir, flow: RecommenderFlow, path: str, **als) -> md.Tra
         f"{path}/rejected_ratings")
     trained = md.fit_implicit_als(md.log_ratings(flow.filtered), **settings)
     md.save_model(trained.model, f"{path}/model")
+    settings.update(user_blocks=trained.user_blocks, item_blocks=trained.item_blocks)
     spark.createDataFrame([(json.dumps({"train_seconds": trained.seconds, **settings}),)],
                           "value string").coalesce(1).write.mode("overwrite") \
         .text(f"{path}/training_log")

@@ -186,26 +186,28 @@ def read_target_list(targets_raw: DataFrame) -> DataFrame:
 def classified_rows(primary_raw: DataFrame, secondary_raw: DataFrame) -> DataFrame:
     """Every input row and line of both feeds, judged once.
 
-    Columns: feed, split, party_id, brand_name, txn, source_file, line_no, value, reason
-    and extract_ts. ``reason`` is NULL for well-formed input, 'header' for secondary
-    header lines and the quarantine reason otherwise. Source file, line number and text
-    are kept for secondary lines only; for primary rows they are NULL, as in the
-    quarantine layout. Writing this once lets every later step read parsed rows instead of
-    parsing the raw feeds again.
+    Columns: feed, split, party_id, brand_name, txn, source_file, line_no, value and
+    reason. ``reason`` is NULL for well-formed input, 'header' for secondary header lines
+    and the quarantine reason otherwise. File, line number and raw text are kept only for
+    rejected secondary lines (the quarantine needs them); they are NULL elsewhere, so the
+    written table is about the size of the parsed rows rather than a copy of the raw
+    input. Writing this once lets every later step read parsed rows instead of parsing
+    the raw feeds again.
     """
     primary = primary_raw.select(
         F.lit("primary").alias("feed"), "split", "party_id", "brand_name", "txn",
         F.lit(None).cast("string").alias("source_file"),
         F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("value"),
-        F.when(~_primary_ok(), F.lit("null_field")).alias("reason"),
-        "extract_ts")
+        F.when(~_primary_ok(), F.lit("null_field")).alias("reason"))
     judged = classify_secondary(secondary_raw)
+    rejected = ~F.col("is_header") & F.col("reason").isNotNull()
     secondary = judged.select(
         F.lit("secondary").alias("feed"), "split", "party_id", "brand_name", "txn",
-        "source_file", "line_no", "value",
-        F.when(F.col("is_header"), F.lit("header")).otherwise(F.col("reason")).alias("reason"),
-        "extract_ts")
+        F.when(rejected, F.col("source_file")).alias("source_file"),
+        F.when(rejected, F.col("line_no")).alias("line_no"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(F.col("is_header"), F.lit("header")).otherwise(F.col("reason")).alias("reason"))
     return primary.unionByName(secondary)
 
 
