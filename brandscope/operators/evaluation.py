@@ -269,3 +269,49 @@ def popularity_rank(holdout: DataFrame, filtered: DataFrame, targets: DataFrame,
         F.try_divide(F.avg("pop_pos"), F.lit(float(n_targets))).alias("pct_rank"))
     return per_customer.agg(F.avg("pct_rank").alias("mean_rank"),
                             F.count(F.lit(1)).cast("long").alias("n_customers"))
+
+
+def popularity_drift(filtered: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per resolved target: customers buying it in filtered train and in the holdout, each
+    as a share of all customers of that split, and the change between the two shares."""
+    per_split = restrict_to_targets(filtered, targets).groupBy("brand_id").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(F.col("split") == "valid").alias("n_holdout"))
+    customers = filtered.groupBy("split").agg(F.countDistinct("cust_id").alias("n")).collect()
+    totals = {r["split"]: r["n"] for r in customers}
+    n_train, n_valid = totals.get("train", 0), totals.get("valid", 0)
+    joined = targets.select("brand_id", "brand_name").join(per_split, "brand_id", "left")
+    train_share = F.try_divide(F.coalesce("n_train", F.lit(0)).cast("double"), F.lit(n_train))
+    holdout_share = F.try_divide(F.coalesce("n_holdout", F.lit(0)).cast("double"),
+                                 F.lit(n_valid))
+    return joined.select(
+        "brand_id", "brand_name",
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce("n_holdout", F.lit(0)).cast("long").alias("n_holdout"),
+        train_share.alias("train_share"), holdout_share.alias("holdout_share"),
+        (holdout_share - train_share).alias("share_change"))
+
+
+POPULARITY_BANDS = ((10, "top_10"), (25, "top_11_25"))
+
+
+def hit_rate_by_popularity(labels: DataFrame, filtered: DataFrame,
+                           targets: DataFrame) -> DataFrame:
+    """Hit rates per band of target popularity (rank of the brand's filtered train customer
+    count among the targets: top 10, 11-25, the rest) and cutoff, to see whether the
+    rankings only find popular brands. One small window over the fixed-size target list."""
+    buyers = restrict_to_targets(filtered.where(F.col("split") == "train"), targets) \
+        .groupBy("brand_id").agg(F.count(F.lit(1)).alias("n_buyers"))
+    order = Window.orderBy(F.coalesce("n_buyers", F.lit(0)).desc(), F.col("brand_id").asc())
+    ranked = targets.select("brand_id").join(buyers, "brand_id", "left") \
+        .select("brand_id", F.row_number().over(order).alias("pop_rank"))
+    band = F.when(F.col("pop_rank") <= POPULARITY_BANDS[0][0], POPULARITY_BANDS[0][1]) \
+        .when(F.col("pop_rank") <= POPULARITY_BANDS[1][0], POPULARITY_BANDS[1][1]) \
+        .otherwise("rest")
+    banded = labels.join(F.broadcast(ranked.select("brand_id", band.alias("band"))),
+                         "brand_id", "inner")
+    counts = banded.groupBy("band", "k").agg(
+        F.count(F.lit(1)).alias("n_holdout"), F.count_if("is_hit").alias("n_hit"))
+    return counts.select("band", F.col("k").cast("int"), F.col("n_holdout").cast("long"),
+                         F.col("n_hit").cast("long"),
+                         (F.col("n_hit") / F.col("n_holdout")).alias("hit_rate"))

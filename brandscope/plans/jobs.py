@@ -801,3 +801,18 @@ def stream_dictionary_growth(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Stable customer ids issued as parties first appear in the primary train stream."""
     return _stream_job("stream_dictionary_growth")(spark, tables_dir, out_dir)
+
+
+# ================================================================= diagnostics of our own
+
+def target_popularity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target brand, the share of customers buying it in train and in the holdout."""
+    flow = _flow(spark, tables_dir)
+    return ev.popularity_drift(flow.filtered, flow.targets)
+
+
+def hit_rate_by_brand_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit rates per band of target-brand popularity and cutoff."""
+    flow = _flow(spark, tables_dir)
+    return ev.hit_rate_by_popularity(ev.label_holdout(flow.cohort()), flow.filtered,
+                                     flow.targets)

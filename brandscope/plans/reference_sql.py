@@ -630,6 +630,37 @@ FROM (SELECT party_id, min(extract_ts) AS first_seen FROM prim WHERE split = 'tr
       GROUP BY party_id)"""
 
 
+TARGET_POPULARITY_DRIFT_SQL = _with(*FILTERED) + r"""
+, n AS (
+  SELECT count(DISTINCT cust_id) FILTER (WHERE split = 'train') AS n_train,
+         count(DISTINCT cust_id) FILTER (WHERE split = 'valid') AS n_valid
+  FROM filtered),
+per AS (
+  SELECT brand_id, count(*) FILTER (WHERE split = 'train') AS n_train,
+         count(*) FILTER (WHERE split = 'valid') AS n_holdout
+  FROM filtered WHERE brand_id IN (SELECT brand_id FROM targets) GROUP BY brand_id)
+SELECT t.brand_id, t.brand_name, COALESCE(p.n_train, 0) AS n_train,
+       COALESCE(p.n_holdout, 0) AS n_holdout,
+       COALESCE(p.n_train, 0) / (SELECT n_train FROM n) AS train_share,
+       COALESCE(p.n_holdout, 0) / (SELECT n_valid FROM n) AS holdout_share,
+       COALESCE(p.n_holdout, 0) / (SELECT n_valid FROM n)
+         - COALESCE(p.n_train, 0) / (SELECT n_train FROM n) AS share_change
+FROM targets t LEFT JOIN per p USING (brand_id)"""
+
+HIT_RATE_BY_BRAND_POPULARITY_SQL = _with(*EVALUATED, COHORT) + r"""
+, buyers AS (
+  SELECT t.brand_id, row_number() OVER (ORDER BY COALESCE(b.n, 0) DESC, t.brand_id) AS pop_rank
+  FROM targets t LEFT JOIN (
+    SELECT brand_id, count(*) AS n FROM filtered WHERE split = 'train' GROUP BY brand_id) b
+  USING (brand_id)),
+banded AS (
+  SELECT l.*, CASE WHEN pop_rank <= 10 THEN 'top_10' WHEN pop_rank <= 25 THEN 'top_11_25'
+                   ELSE 'rest' END AS band
+  FROM lab l JOIN buyers USING (brand_id))
+SELECT band, k, count(*) AS n_holdout, count(*) FILTER (WHERE is_hit) AS n_hit,
+       CAST(count(*) FILTER (WHERE is_hit) AS DOUBLE) / count(*) AS hit_rate
+FROM banded GROUP BY band, k"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_primary_feed": READ_PRIMARY_FEED_SQL,
     "parse_secondary_feed": PARSE_SECONDARY_FEED_SQL,
@@ -700,4 +731,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_brand_totals_upsert": STREAM_BRAND_TOTALS_UPSERT_SQL,
     "stream_late_row_monitor": STREAM_LATE_ROW_MONITOR_SQL,
     "stream_dictionary_growth": STREAM_DICTIONARY_GROWTH_SQL,
+    "target_popularity_drift": TARGET_POPULARITY_DRIFT_SQL,
+    "hit_rate_by_brand_popularity": HIT_RATE_BY_BRAND_POPULARITY_SQL,
 }
