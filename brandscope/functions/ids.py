@@ -26,6 +26,9 @@ _SEQ = "__seq"
 # Largest literal offset table we are willing to inline into a plan (one entry per
 # range partition).
 MAX_PARTITIONS = 100_000
+# When the row count is known in advance, at most this many rows share a range partition
+# (one partition needs no sampling job to find range bounds).
+ROWS_PER_RANGE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,18 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int = 1,
-                num_partitions: int | None = None, size_col: str | None = None) -> Numbered:
+                num_partitions: int | None = None, size_col: str | None = None,
+                known_rows: int | None = None) -> Numbered:
     """Number the rows of ``df`` ``start, start+1, ...`` in ascending order of ``order_cols``.
 
     ``order_cols`` should identify rows uniquely (add a tie-breaker otherwise), so that
     the numbering is repeatable. ``size_col`` names a string column whose total byte size
-    is reported, which callers use to decide whether the result may be broadcast.
+    is reported, which callers use to decide whether the result may be broadcast. With
+    ``known_rows`` the partition count follows the row count (``ROWS_PER_RANGE`` each).
     """
     parts = min(_partitions(df, num_partitions), MAX_PARTITIONS)
+    if known_rows is not None:
+        parts = max(1, min(parts, -(-known_rows // ROWS_PER_RANGE)))
     staged = (df.repartitionByRange(parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PID, F.spark_partition_id())
@@ -95,13 +102,15 @@ def number_keys(df: DataFrame, key: str, id_col: str, start: int = 1,
                        size_col=key if string_key else None)
 
 
-def kth_smallest(df: DataFrame, value_col: str, tie_col: str, ranks: list[int]) -> dict[int, float]:
+def kth_smallest(df: DataFrame, value_col: str, tie_col: str, ranks: list[int],
+                 known_rows: int | None = None) -> dict[int, float]:
     """Exact order statistics: the value at each 1-based rank in ascending ``value_col``.
 
     Distributed sort plus offsets (see ``number_rows``); only the requested rows reach the
     driver. ``tie_col`` breaks ties so that range partitions split equal values.
     """
-    numbered = number_rows(df.select(value_col, tie_col), [value_col, tie_col], "__rank")
+    numbered = number_rows(df.select(value_col, tie_col), [value_col, tie_col], "__rank",
+                           known_rows=known_rows)
     wanted = sorted({r for r in ranks if 1 <= r <= numbered.count})
     if not wanted:
         return {}

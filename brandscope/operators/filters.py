@@ -50,7 +50,7 @@ def brand_thresholds(totals: DataFrame, quantiles: list[float]) -> dict[float, f
     if n == 0:
         return {q: None for q in quantiles}
     ranks = {q: quantile_rank(q, n) for q in quantiles}
-    values = kth_smallest(totals, "total_txn", "brand_id", list(ranks.values()))
+    values = kth_smallest(totals, "total_txn", "brand_id", list(ranks.values()), known_rows=n)
     return {q: values.get(r) for q, r in ranks.items()}
 
 
