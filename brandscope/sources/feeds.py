@@ -111,7 +111,7 @@ def classify_secondary(secondary_raw: DataFrame) -> DataFrame:
     """
     fields = F.split(F.col("value"), ",", -1)
     first = F.substring_index(F.col("value"), ",", 1)
-    third = F.element_at(fields, 3)
+    third = F.try_element_at(fields, F.lit(3))
     three = F.size(fields) == 3
     is_header = first == F.lit(HEADER_TOKEN)
     reason = (F.when(is_header, F.lit(None).cast("string"))
@@ -122,8 +122,8 @@ def classify_secondary(secondary_raw: DataFrame) -> DataFrame:
         "*",
         is_header.alias("is_header"),
         reason.alias("reason"),
-        F.when(good, F.element_at(fields, 1)).alias("party_id"),
-        F.when(good, F.element_at(fields, 2)).alias("brand_name"),
+        F.when(good, F.try_element_at(fields, F.lit(1))).alias("party_id"),
+        F.when(good, F.try_element_at(fields, F.lit(2))).alias("brand_name"),
         F.when(good, parse_count(third)).alias("txn"),
     )
 
