@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandscope.functions.ids import Numbered, number_keys
+from brandscope.functions.ids import Numbered, number_keys, number_rows
 from brandscope.operators.joins import bounded_broadcast
 
 
@@ -51,6 +51,32 @@ def brand_dictionary(primary_rows: DataFrame) -> Dictionary:
     return Dictionary.of(number_keys(train, "brand_name", "brand_id"))
 
 
+def dictionaries(primary_rows: DataFrame) -> tuple[Dictionary, Dictionary]:
+    """Customer and brand dictionaries from one numbering pass.
+
+    The distinct (kind, key) pairs of the primary train rows are numbered together, brands
+    (kind 0) before parties (kind 1), so a brand's number is its id and a party's id is its
+    number minus the brand count. Ids are the same as numbering each dictionary on its
+    own: dense from 1, in binary order of the key.
+    """
+    train = primary_rows.where(F.col("split") == "train")
+    keys = (train.select(F.lit(0).alias("kind"), F.col("brand_name").alias("key"))
+            .unionByName(train.select(F.lit(1).alias("kind"), F.col("party_id").alias("key")))
+            .where(F.col("key").isNotNull()).distinct())
+    numbered = number_rows(keys, ["kind", "key"], "n")
+    stats = {r["kind"]: r for r in numbered.df.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.octet_length("key")).alias("bytes")).collect()}
+    n_brands = stats[0]["rows"] if 0 in stats else 0
+    brands = numbered.df.where(F.col("kind") == 0).select(
+        F.col("key").alias("brand_name"), F.col("n").alias("brand_id"))
+    customers = numbered.df.where(F.col("kind") == 1).select(
+        F.col("key").alias("party_id"), (F.col("n") - F.lit(n_brands)).alias("cust_id"))
+    size = {k: (int(r["rows"]), int(r["bytes"] or 0)) for k, r in stats.items()}
+    return (Dictionary(customers, *size.get(1, (0, 0))),
+            Dictionary(brands, *size.get(0, (0, 0))))
+
+
 def encode_pairs(pairs: DataFrame, customers: Dictionary, brands: Dictionary) -> DataFrame:
     """Replace names by ids; pairs whose party or brand has no id are dropped.
 

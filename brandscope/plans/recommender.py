@@ -79,12 +79,16 @@ class RecommenderFlow:
         return pr.pair_totals(self.rows)
 
     @cached_property
+    def _dictionaries(self) -> tuple[pr.Dictionary, pr.Dictionary]:
+        return pr.dictionaries(self.primary_rows)
+
+    @property
     def customers(self) -> pr.Dictionary:
-        return pr.customer_dictionary(self.primary_rows)
+        return self._dictionaries[0]
 
-    @cached_property
+    @property
     def brands(self) -> pr.Dictionary:
-        return pr.brand_dictionary(self.primary_rows)
+        return self._dictionaries[1]
 
     @cached_property
     def encoded(self) -> DataFrame:

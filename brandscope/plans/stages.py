@@ -121,8 +121,7 @@ def _prepare(run: StagedRun) -> None:
     rows = wellformed.select("split", "party_id", "brand_name", "txn")
     primary = wellformed.where(F.col("feed") == "primary").select(
         "split", "party_id", "brand_name", "txn")
-    customers = pr.customer_dictionary(primary)
-    brands = pr.brand_dictionary(primary)
+    customers, brands = pr.dictionaries(primary)
     run.write(feeds.quarantine_from(classified), "prepare", "quarantine")
     run.write(customers.df, "prepare", "customer_dictionary")
     run.write(brands.df, "prepare", "brand_dictionary")
