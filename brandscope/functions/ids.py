@@ -56,11 +56,16 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int =
     is reported, which callers use to decide whether the result may be broadcast. With
     ``known_rows`` the partition count follows the row count (``ROWS_PER_RANGE`` each).
     """
-    parts = min(_partitions(df, num_partitions), MAX_PARTITIONS)
-    if known_rows is not None:
-        parts = max(1, min(parts, -(-known_rows // ROWS_PER_RANGE)))
-    staged = (df.repartitionByRange(parts, *order_cols)
-              .sortWithinPartitions(*order_cols)
+    if num_partitions is None and known_rows is None:
+        # Adaptive execution sizes the range partitions from the data (it only merges
+        # neighbouring ranges, so the partitions stay in key order).
+        ranged = df.repartitionByRange(*order_cols)
+    else:
+        parts = min(_partitions(df, num_partitions), MAX_PARTITIONS)
+        if known_rows is not None:
+            parts = max(1, min(parts, -(-known_rows // ROWS_PER_RANGE)))
+        ranged = df.repartitionByRange(parts, *order_cols)
+    staged = (ranged.sortWithinPartitions(*order_cols)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

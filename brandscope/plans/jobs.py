@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brandscope.functions.columns import HIT_RATE_CUTOFFS
 from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
 from brandscope.operators import model as md
 from brandscope.operators import quality as qa
 from brandscope.operators import ranking as rk
 from brandscope.operators import sketches as sk
-from brandscope.operators.joins import bounded_broadcast
 from brandscope.plans.recommender import RecommenderFlow
 from brandscope.plans.stages import StagedRun
 from brandscope.session import job_dir

@@ -42,11 +42,15 @@ def build_session(master: str | None = None, app_name: str = "brandscope",
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; it also becomes the checkpoint dir.
 
-    Raises when the session names no such folder: writing to a machine-local folder would
-    silently break on a cluster.
+    On a cluster the setting is required: writing to a machine-local folder would silently
+    break when executors run on other machines. A local-mode session (one machine) without
+    the setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -56,8 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
+                               "executor can reach")
+        import tempfile
+        configured = _LOCAL_FALLBACK.setdefault(sc.applicationId,
+                                                tempfile.mkdtemp(prefix="brandscope-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -13,8 +13,9 @@ def test_ids_are_dense_and_follow_binary_order_under_any_partitioning(spark):
            [f"PA{n:010d}" for n in random.Random(7).sample(range(10**9), 300)]
     df = spark.createDataFrame([(k,) for k in keys * 3], "name string")
     expected = {k: i + 1 for i, k in enumerate(sorted(set(keys), key=lambda s: s.encode()))}
-    for parts in (1, 3, 8, 50):
-        numbered = number_keys(df.repartition(parts), "name", "id", num_partitions=parts)
+    for parts in (1, 3, 8, 50, None):
+        source = df.repartition(parts or 5)
+        numbered = number_keys(source, "name", "id", num_partitions=parts)
         got = {r["name"]: r["id"] for r in numbered.df.collect()}
         assert got == expected
         assert numbered.count == len(expected)
