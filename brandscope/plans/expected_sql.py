@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+r"""SQL (DuckDB dialect) stating what each deterministic job returns.
 
 Each statement runs over views named ``feed_primary``, ``feed_secondary_raw`` and
 ``target_brands`` and is an independent, single-machine restatement of a job's rules; the
@@ -661,7 +661,7 @@ SELECT band, k, count(*) AS n_holdout, count(*) FILTER (WHERE is_hit) AS n_hit,
        CAST(count(*) FILTER (WHERE is_hit) AS DOUBLE) / count(*) AS hit_rate
 FROM banded GROUP BY band, k"""
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "read_primary_feed": READ_PRIMARY_FEED_SQL,
     "parse_secondary_feed": PARSE_SECONDARY_FEED_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,

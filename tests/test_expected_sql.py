@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns what the statement returns, on the small
+"""Every job with an expected-result statement returns what the statement returns, on the small
 tables and on the tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from brandscope.plans import jobs
-from brandscope.plans.reference_sql import REFERENCE_SQL
+from brandscope.plans.expected_sql import EXPECTED_SQL
 from compare import diff_rows
 
 TABLES = ("feed_primary", "feed_secondary_raw", "target_brands")
@@ -31,12 +31,12 @@ def _check(spark, folder, name, out_dir):
     job = getattr(jobs, name)
     kwargs = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
     got = job(spark, folder, **kwargs).collect()
-    expected = _connection(folder).execute(REFERENCE_SQL[name]).fetchall()
+    expected = _connection(folder).execute(EXPECTED_SQL[name]).fetchall()
     problems = diff_rows(got, expected)
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_small_tables(spark, small_tables, name, out_dir):
     _check(spark, small_tables, name, out_dir)
 

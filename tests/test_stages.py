@@ -22,9 +22,9 @@ def _snapshot(run):
 
 
 def test_restart_after_a_stop_matches_an_uninterrupted_run(spark, small_tables):
-    reference = StagedRun(spark, small_tables, tempfile.mkdtemp(prefix="staged-ref-"))
-    assert reference.run() == list(STAGES)
-    expected = _snapshot(reference)
+    uninterrupted = StagedRun(spark, small_tables, tempfile.mkdtemp(prefix="staged-full-"))
+    assert uninterrupted.run() == list(STAGES)
+    expected = _snapshot(uninterrupted)
 
     stopped = StagedRun(spark, small_tables, tempfile.mkdtemp(prefix="staged-stop-"))
     stopped.run(upto="customer_filter")
