@@ -115,3 +115,20 @@ def test_target_without_vector_is_unranked_and_a_miss(spark):
     cohort = ev.evaluation_cohort(flow.filtered, flow.targets, ranked)
     at3 = ev.hit_rate_curve(ev.customer_hit_rates(cohort, [3])).first()
     assert at3["new_rate"] == pytest.approx(0.75)
+
+
+def test_empty_target_list_and_empty_holdout(spark):
+    primary, secondary, _ = hw.frames(spark)
+    no_targets = spark.createDataFrame([(1, None), (2, "Unknown Brand")],
+                                       "entry_no int, brand_name string")
+    flow = RecommenderFlow(primary.where("split = 'train'"), secondary, no_targets,
+                           customer_threshold=1)
+    flow.__dict__["threshold"] = 3.0
+    assert flow.n_targets == 0
+    assert flow.holdout.count() == 0
+    ranked = flow.ranked.collect()
+    assert ranked and all(r["ranked"] == [] for r in ranked)
+    summary = ev.rank_summary(flow.model_ranks, flow.baseline_ranks).first()
+    assert summary["n_customers"] == 0 and summary["mean_rank"] is None
+    curve = ev.hit_rate_curve(ev.customer_hit_rates(flow.cohort())).collect()
+    assert curve == []
