@@ -33,11 +33,13 @@ ROWS_PER_RANGE = 2_000_000
 
 @dataclass(frozen=True)
 class Numbered:
-    """A numbered frame together with its row count and the summed size of its string keys."""
+    """A numbered frame together with its row count and the summed size of its string keys
+    (and, when asked for, both per value of a grouping column)."""
 
     df: DataFrame
     count: int
     key_bytes: int
+    by_group: dict | None = None
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -48,7 +50,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int = 1,
                 num_partitions: int | None = None, size_col: str | None = None,
-                known_rows: int | None = None) -> Numbered:
+                known_rows: int | None = None, group_col: str | None = None) -> Numbered:
     """Number the rows of ``df`` ``start, start+1, ...`` in ascending order of ``order_cols``.
 
     ``order_cols`` should identify rows uniquely (add a tie-breaker otherwise), so that
@@ -72,9 +74,16 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int =
     staged = cut_lineage(staged)
 
     size_expr = (F.sum(F.octet_length(F.col(size_col))) if size_col else F.lit(0))
-    stats = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"),
-                                     size_expr.alias("bytes")).collect()
-    counts = {row[_PID]: row["n"] for row in stats}
+    keys = [_PID] + ([group_col] if group_col else [])
+    stats = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                      size_expr.alias("bytes")).collect()
+    counts: dict = {}
+    by_group: dict = {}
+    for row in stats:
+        counts[row[_PID]] = counts.get(row[_PID], 0) + row["n"]
+        if group_col:
+            rows, size = by_group.get(row[group_col], (0, 0))
+            by_group[row[group_col]] = (rows + row["n"], size + int(row["bytes"] or 0))
     key_bytes = int(sum((row["bytes"] or 0) for row in stats))
     n_parts = (max(counts) + 1) if counts else 0
     offsets, running = [], start
@@ -91,7 +100,7 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int =
         base = F.lit(start).cast("long")
     numbered = staged.select(*[F.col(c) for c in df.columns],
                              (base + local).cast("int").alias(id_col))
-    return Numbered(numbered, total, key_bytes)
+    return Numbered(numbered, total, key_bytes, by_group if group_col else None)
 
 
 def number_keys(df: DataFrame, key: str, id_col: str, start: int = 1,

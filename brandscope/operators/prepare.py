@@ -63,16 +63,13 @@ def dictionaries(primary_rows: DataFrame) -> tuple[Dictionary, Dictionary]:
     keys = (train.select(F.lit(0).alias("kind"), F.col("brand_name").alias("key"))
             .unionByName(train.select(F.lit(1).alias("kind"), F.col("party_id").alias("key")))
             .where(F.col("key").isNotNull()).distinct())
-    numbered = number_rows(keys, ["kind", "key"], "n")
-    stats = {r["kind"]: r for r in numbered.df.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.octet_length("key")).alias("bytes")).collect()}
-    n_brands = stats[0]["rows"] if 0 in stats else 0
+    numbered = number_rows(keys, ["kind", "key"], "n", size_col="key", group_col="kind")
+    size = numbered.by_group
+    n_brands = size.get(0, (0, 0))[0]
     brands = numbered.df.where(F.col("kind") == 0).select(
         F.col("key").alias("brand_name"), F.col("n").alias("brand_id"))
     customers = numbered.df.where(F.col("kind") == 1).select(
         F.col("key").alias("party_id"), (F.col("n") - F.lit(n_brands)).alias("cust_id"))
-    size = {k: (int(r["rows"]), int(r["bytes"] or 0)) for k, r in stats.items()}
     return (Dictionary(customers, *size.get(1, (0, 0))),
             Dictionary(brands, *size.get(0, (0, 0))))
 
