@@ -29,8 +29,9 @@ from brandscope.session import cut_lineage
 
 MATCH_BYTES = 400
 ANCHOR_BYTES = 64
-# Segments are compared in runs of about this many bytes, whole anchors at a time.
-BATCH_BYTES = 4_000_000
+# Segments are compared in runs of about this many bytes, whole anchors at a time. Places in a
+# run this long fit into 21 bits, which keeps its sorting fast.
+BATCH_BYTES = 1_900_000
 
 
 def _window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -79,24 +80,34 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "anchor long, content long, doc_id long, key binary, start long, end long")
 
 
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Rank of each non-negative value, equal for equal values, from 1."""
+    bits = len(values).bit_length()
+    rank = np.empty(len(values), np.int64)
+    if len(values) and int(values.max()) < 1 << (63 - bits):
+        # Sorting the values with their places packed in is much faster than an argsort.
+        packed = np.sort(values << bits | np.arange(len(values)))
+        order, values = packed & ((1 << bits) - 1), packed >> bits
+    else:
+        order = np.argsort(values)
+        values = values[order]
+    rank[order] = np.cumsum(np.diff(values, prepend=-1) != 0)
+    return rank
+
+
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of the ``length`` bytes from each place in sorted order; equal bytes, equal rank.
 
-    Places are sorted by 4 bytes, then by twice as many each time with the ranks so far.
+    Places are ranked by 4 bytes, then by twice as many each time with the ranks so far.
     """
     padded = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.int64)
-    rank = padded[:-4] << 24 | padded[1:-3] << 16 | padded[2:-2] << 8 | padded[3:-1]
-    known = 4
-    while True:
-        order = np.argsort(rank)
-        rising = np.diff(rank[order], prepend=-1) != 0
-        rank = np.empty(len(rank), np.int64)
-        rank[order] = np.cumsum(rising)
-        if known == length:
-            return rank
+    rank = _dense_ranks(padded[:-4] << 24 | padded[1:-3] << 16 | padded[2:-2] << 8 | padded[3:-1])
+    known, bits = 4, len(data).bit_length()
+    while known < length:
         step = min(known, length - known)
-        rank = rank << 32 | np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)])
+        rank = _dense_ranks(rank << bits | np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)]))
         known += step
+    return rank
 
 
 def repeated_places(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
