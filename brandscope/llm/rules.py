@@ -162,7 +162,7 @@ def learn(labelled: DataFrame) -> list[Rule]:
     quantiles = [F.percentile_approx(F.when(~F.col("good") == bad, F.col(f"f{i}")), shares, 1000)
                  for i in range(len(FEATURES)) for bad in (True, False)]
     cuts = rows.agg(*quantiles).first()
-    if None in cuts:
+    if None in tuple(cuts):
         return []
     steps = [(name, sorted({*cuts[2 * i], *cuts[2 * i + 1]})) for i, name in enumerate(FEATURES)]
     # A value's slot is the number of thresholds below it.
