@@ -196,9 +196,12 @@ def customer_hit_rates(cohort: DataFrame, cutoffs=HIT_RATE_CUTOFFS,
         .alias("all_rate"))
 
 
-def hit_rate_curve(rates: DataFrame) -> DataFrame:
-    """One row per cutoff: each rate averaged over the customers where it is defined."""
-    return (rates.groupBy("k").agg(
+def hit_rate_curve(rates: DataFrame, cutoffs=()) -> DataFrame:
+    """One row per cutoff: each rate averaged over the customers where it is defined.
+
+    Each of ``cutoffs`` has a row even when no customer has rates for it."""
+    wanted = rates.sparkSession.createDataFrame([(int(k),) for k in cutoffs], "k int")
+    return (rates.unionByName(wanted, allowMissingColumns=True).groupBy("k").agg(
         F.avg("new_rate").alias("new_rate"),
         F.avg("repeat_rate").alias("repeat_rate"),
         F.avg("all_rate").alias("all_rate"),

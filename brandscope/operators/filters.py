@@ -115,18 +115,19 @@ class CoreFilterResult:
 
 
 def iterate_core_filter(encoded: DataFrame, threshold: float | None, targets: DataFrame,
-                        n_brands: int, customer_threshold: int = DEFAULT_CUSTOMER_THRESHOLD,
-                        max_rounds: int = 100) -> CoreFilterResult:
+                        n_brands: int, customer_threshold: int = DEFAULT_CUSTOMER_THRESHOLD
+                        ) -> CoreFilterResult:
     """Repeat the brand filter (fixed threshold, recomputed totals) and the customer filter
     until a round removes nothing. Each round's result is checkpointed so the plan does not
-    grow with the number of rounds; a round's row count decides whether to stop.
+    grow with the number of rounds; a round's row count decides whether to stop. Every round
+    but the last removes rows, so this ends however many rounds it takes.
     """
     from brandscope.session import cut_lineage
 
     current = cut_lineage(encoded.select("split", "cust_id", "brand_id", "txn"))
     size = current.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         totals = brand_totals(current)
         kept = kept_brands(totals, threshold, targets)
@@ -136,9 +137,8 @@ def iterate_core_filter(encoded: DataFrame, threshold: float | None, targets: Da
         new_size = nxt.count()
         current = nxt
         if new_size == size:
-            break
+            return CoreFilterResult(current, rounds)
         size = new_size
-    return CoreFilterResult(current, rounds)
 
 
 def threshold_sensitivity(encoded: DataFrame, totals: DataFrame, targets: DataFrame,

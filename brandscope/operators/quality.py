@@ -186,9 +186,11 @@ def top_brands_by_customers(pairs: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def matrix_stats(stage: str, interactions: DataFrame) -> DataFrame:
-    """Rows, distinct customers and brands, txn and density per split of one matrix."""
-    stats = interactions.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    """Rows, distinct customers and brands, txn and density per split of one matrix. Both
+    splits have a row, also when they are empty."""
+    splits = interactions.sparkSession.createDataFrame([("train",), ("valid",)], "split string")
+    stats = interactions.unionByName(splits, allowMissingColumns=True).groupBy("split").agg(
+        F.count("cust_id").alias("n_rows"),
         F.countDistinct("cust_id").alias("n_customers"),
         F.countDistinct("brand_id").alias("n_brands"),
         F.sum("txn").alias("total_txn"))

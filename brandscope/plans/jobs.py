@@ -467,7 +467,8 @@ def percentile_rank_report(spark: SparkSession, tables_dir: str,
 
 def hit_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New, repeat and overall hit rates at twelve cutoffs."""
-    return ev.hit_rate_curve(ev.customer_hit_rates(_flow(spark, tables_dir).cohort()))
+    return ev.hit_rate_curve(ev.customer_hit_rates(_flow(spark, tables_dir).cohort()),
+                             ev.HIT_RATE_CUTOFFS)
 
 
 def resume_staged_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -495,13 +496,13 @@ def customer_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hit_rate_curve_unguarded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit-rate curve whose overall rate also counts customers with only new brands."""
     cohort = _flow(spark, tables_dir).cohort()
-    return ev.hit_rate_curve(ev.customer_hit_rates(cohort, require_repeat=False))
+    return ev.hit_rate_curve(ev.customer_hit_rates(cohort, require_repeat=False), ev.HIT_RATE_CUTOFFS)
 
 
 def hit_rate_curve_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit-rate curve whose cohort includes customers without a train target."""
     cohort = _flow(spark, tables_dir).cohort(require_history=False)
-    return ev.hit_rate_curve(ev.customer_hit_rates(cohort))
+    return ev.hit_rate_curve(ev.customer_hit_rates(cohort), ev.HIT_RATE_CUTOFFS)
 
 
 def per_brand_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -674,7 +675,8 @@ def full_recommender_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     ranks = _write_read(ranks, f"{path}/customer_ranks")
     base = _write_read(flow.baseline_ranks, f"{path}/baseline_ranks")
     summary = ev.rank_summary(ranks, base).first()
-    curve = _write_read(ev.hit_rate_curve(ev.customer_hit_rates(cohort)), f"{path}/hit_rates")
+    curve = _write_read(ev.hit_rate_curve(ev.customer_hit_rates(cohort), ev.HIT_RATE_CUTOFFS),
+                        f"{path}/hit_rates")
     pct = spark.createDataFrame(
         [("mean_rank", None, summary["mean_rank"], summary["n_customers"]),
          ("baseline_mean_rank", None, summary["baseline_mean_rank"], summary["n_customers"])],

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
 from brandscope.operators import prepare as pr
 from brandscope.operators import ranking as rk
-from brandscope.session import cut_lineage
+from brandscope.session import cut_lineage, is_missing_path
 from brandscope.sources import feeds
 
 
@@ -40,7 +41,9 @@ class RecommenderFlow:
         primary, secondary = feeds.load_feeds(spark, tables_dir)
         try:
             targets = feeds.load_table(spark, tables_dir, feeds.TARGET_TABLE)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             targets = None
         return cls(primary, secondary, targets, **params)
 

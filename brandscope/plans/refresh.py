@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from brandscope.functions.ids import number_keys
 from brandscope.operators import prepare as pr
+from brandscope.session import is_missing_path
 from brandscope.sources import feeds
 from brandscope.sources.versioned import VersionedTable, additive_merge
 from brandscope.streaming.ingest import PAIR_TOTALS_SCHEMA
@@ -53,8 +54,10 @@ class RefreshState:
     def _ledger_rows(self) -> list:
         try:
             return self.spark.read.parquet(self._ledger).collect()
-        except AnalysisException:
-            return []
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return []
+            raise
 
     def version(self) -> int | None:
         rows = self._ledger_rows()

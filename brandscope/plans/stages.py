@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
 from brandscope.operators import prepare as pr
 from brandscope.operators import ranking as rk
+from brandscope.session import absolute_path, is_missing_path
 from brandscope.sources import feeds
 from brandscope.sources import text as tx
 
@@ -74,8 +75,18 @@ class StagedRun:
         return json.loads(self.spark.read.text(self.path(stage, "_summary")).first()["value"])
 
     # ----------------------------------------------------------- markers
+    @cached_property
+    def input_state(self) -> str:
+        """Changes whenever an input file is added, removed, replaced or touched; reads only
+        the files' listing, not their content."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+            .option("pathGlobFilter", "*.parquet").load(self.tables_dir)
+        state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+            "path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return f"{absolute_path(self.tables_dir)} {state[0]} {state[1]}"
+
     def fingerprint(self, stage: str) -> str:
-        payload = json.dumps({"tables": os.path.abspath(self.tables_dir), "stage": stage,
+        payload = json.dumps({"tables": self.input_state, "stage": stage,
                               "params": self.params.__dict__, "version": _VERSION},
                              sort_keys=True, default=list)
         return hashlib.sha1(payload.encode("utf-8")).hexdigest()
@@ -90,8 +101,10 @@ class StagedRun:
     def is_finished(self, stage: str) -> bool:
         try:
             row = self.spark.read.text(self._marker(stage)).first()
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return False
+            raise
         return row is not None and row["value"] == self.fingerprint(stage)
 
     def run(self, upto: str = STAGES[-1], resume: bool = True) -> list[str]:
@@ -225,7 +238,8 @@ def _hit_rate(run: StagedRun) -> None:
     cohort = ev.evaluation_cohort(filtered, targets, ranked_ids)
     rates = ev.customer_hit_rates(cohort, run.params.cutoffs)
     run.write(rates, "hit_rate", "customer_rates")
-    run.write(ev.hit_rate_curve(run.read("hit_rate", "customer_rates")), "hit_rate", "curve")
+    run.write(ev.hit_rate_curve(run.read("hit_rate", "customer_rates"), run.params.cutoffs),
+              "hit_rate", "curve")
 
 
 STAGE_FUNCTIONS = {"prepare": _prepare, "brand_filter": _brand_filter,

@@ -11,6 +11,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -42,6 +43,17 @@ def build_session(master: str | None = None, app_name: str = "brandscope",
     return builder.getOrCreate()
 
 
+def absolute_path(path: str) -> str:
+    """One spelling for each folder; an address with a scheme doesn't depend on the working
+    directory and stays as it is."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
@@ -85,7 +97,7 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None
     """
     if out_dir:
         return f"{out_dir.rstrip('/')}/{job}"
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(absolute_path(tables_dir).encode("utf-8")).hexdigest()[:12]
     label = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return f"{shared_dir(spark)}/brandscope/{label}-{digest}/{job}"
 

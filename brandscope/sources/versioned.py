@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brandscope.session import is_missing_path
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -32,8 +34,10 @@ class VersionedTable:
     def current_version(self) -> int | None:
         try:
             row = self.spark.read.parquet(self._log).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
         return None if row is None else row[0]
 
     def read(self) -> DataFrame:

@@ -22,11 +22,11 @@ from brandscope.sources.versioned import VersionedTable, additive_merge
 
 def feed_stream(spark: SparkSession, landing_dir: str, table: str,
                 files_per_trigger: int = 1) -> DataFrame:
-    """A stream of one feed's extract files landing in ``landing_dir``."""
+    """A stream of one feed's extracts landing in ``landing_dir``, as single files or as the
+    folders of part files that Spark writes."""
     return (spark.readStream.schema(feeds.SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+            .parquet(f"{landing_dir.rstrip('/')}/{table}*"))
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink) -> None:

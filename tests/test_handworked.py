@@ -130,5 +130,6 @@ def test_empty_target_list_and_empty_holdout(spark):
     assert ranked and all(r["ranked"] == [] for r in ranked)
     summary = ev.rank_summary(flow.model_ranks, flow.baseline_ranks).first()
     assert summary["n_customers"] == 0 and summary["mean_rank"] is None
-    curve = ev.hit_rate_curve(ev.customer_hit_rates(flow.cohort())).collect()
-    assert curve == []
+    curve = ev.hit_rate_curve(ev.customer_hit_rates(flow.cohort()), ev.HIT_RATE_CUTOFFS).collect()
+    assert sorted(r["k"] for r in curve) == sorted(ev.HIT_RATE_CUTOFFS)
+    assert {tuple(r)[1:] for r in curve} == {(None, None, None, 0, 0, 0)}

@@ -4,6 +4,7 @@ an uninterrupted run row for row."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -49,3 +50,14 @@ def test_rerun_replaces_rather_than_appends(spark, small_tables):
     run.run(upto="prepare", resume=False)
     assert run.interactions("prepare").count() == first
     assert os.path.isdir(run.path("prepare", "interactions"))
+
+
+def test_replaced_input_is_noticed(spark, small_tables):
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="staged-input-")
+    for name in ("feed_primary", "feed_secondary_raw", "target_brands"):
+        shutil.copy(os.path.join(small_tables, f"{name}.parquet"), tables)
+    assert StagedRun(spark, tables, out).run(upto="prepare") == ["prepare"]
+    assert StagedRun(spark, tables, out).run(upto="prepare") == []
+    half = spark.read.parquet(os.path.join(small_tables, "feed_primary.parquet")).toPandas()
+    half.head(len(half) // 2).to_parquet(os.path.join(tables, "feed_primary.parquet"), coerce_timestamps="us")
+    assert StagedRun(spark, tables, out).run(upto="prepare") == ["prepare"]

@@ -59,3 +59,12 @@ def test_secondary_ingest_writes_each_line_once(spark, small_tables):
     again = ingest.stream_secondary_ingest(spark, landing, out).collect()
     expected = jobs.parse_secondary_feed(spark, small_tables, out_dir=out).collect()
     assert not diff_rows(again, expected)
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for table in ("feed_primary", "feed_secondary_raw"):
+        spark.read.parquet(os.path.join(small_tables, f"{table}.parquet")).repartition(3) \
+            .write.parquet(os.path.join(landing, f"{table}.parquet"))
+    got = ingest.stream_pair_totals(spark, landing, tempfile.mkdtemp(prefix="stream-out-"))
+    assert not diff_rows(got.collect(), jobs.pair_totals(spark, small_tables).collect())
