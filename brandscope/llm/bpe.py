@@ -36,8 +36,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 LONGER_SPACE = r"[ \n]\s|\s[ \n]|\x00"
 
 # The table of known strings starts anew when it holds so many strings or ids.
-TABLE_STRINGS = 800_000
-TABLE_IDS = 8_000_000
+TABLE_STRINGS = 500_000
+TABLE_IDS = 5_000_000
 
 _NONE = np.iinfo(np.int32).max
 
