@@ -40,20 +40,22 @@ _LENGTH = re.compile(rb"(?im)^Content-Length:\s*([0-9]+)\s*?$")
 _RECORD_ID = re.compile(rb"(?im)^WARC-Record-ID:\s*(\S+)")
 
 
-def base32_sha1(data: Column) -> Column:
-    """SHA-1 as 32 upper-case base32 letters: five hexadecimal digits make four letters."""
-    digits = F.sha1(data)
+def with_digest(rows: DataFrame, data: Column) -> DataFrame:
+    """Add ``digest``, the SHA-1 of ``data`` as 32 upper-case base32 letters: five hexadecimal
+    digits make four letters. The hash is a column of its own, so that it is taken once."""
+    digits = F.col("sha1")
     groups = [F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
-    return F.concat(*(F.substring(F.lit(BASE32), F.shiftright(g, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1))
-                      for g in groups for k in range(4)))
+    letters = F.concat(*(F.substring(F.lit(BASE32), F.shiftright(g, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1))
+                         for g in groups for k in range(4)))
+    return rows.withColumn("sha1", F.sha1(data)).withColumn("digest", letters).drop("sha1")
 
 
 def with_revisits(pages: DataFrame, least: int = MIN_SHARED_BYTES) -> DataFrame:
     """Columns ``page_id, url, payload, bytes, digest, refers_to`` (null for responses)."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"),
-                         F.octet_length(payload).cast("long").alias("bytes"),
-                         base32_sha1(payload.cast("binary")).alias("digest"))
+                         F.octet_length(payload).cast("long").alias("bytes"))
+    pages = with_digest(pages, F.col("payload").cast("binary"))
     # Counts per payload are small next to the pages; only payloads that repeat are joined.
     repeated = pages.where(F.col("bytes") >= least).groupBy("digest") \
         .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages")
@@ -211,11 +213,11 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
     value = lambda name, pattern: F.regexp_extract(header, rf"(?m)^{name}: {pattern}\r?$", 1)
     page = lambda name: F.nullif(value(name, "<urn:page:(-?[0-9]+)>"), F.lit("")).cast("long")
     revisit = value("WARC-Type", "(.*?)") == "revisit"
-    return read_records(spark, f"{folder}/archives").select(
+    return with_digest(read_records(spark, f"{folder}/archives"), F.col("payload")).select(
         page("WARC-Record-ID").alias("page_id"),
         F.when(revisit, value("X-Full-Payload-Length", "([0-9]+)").cast("long"))
         .otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, value("WARC-Payload-Digest", "sha1:(.*?)"))
-        .otherwise(base32_sha1(F.col("payload"))).alias("payload_digest"),
+        .otherwise(F.col("digest")).alias("payload_digest"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"))
