@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandscope.session import cut_lineage, shared_dir
+from brandscope.session import shared_dir
 
 VERSION = "WARC/1.0\r\n"
 END = "\r\n\r\n"
@@ -37,30 +37,27 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 FIXED_DATE = "2025-01-01T00:00:00Z"
 
 _LENGTH = re.compile(rb"(?im)^Content-Length:\s*([0-9]+)\s*?$")
-_RECORD_ID = re.compile(rb"(?im)^WARC-Record-ID:\s*(\S+)")
+_RECORD_ID = re.compile(rb"(?im)^WARC-Record-ID:\s*([^\s\0]+)")
 
 
-def with_digest(rows: DataFrame, data: Column) -> DataFrame:
-    """Add ``digest``, the SHA-1 of ``data`` as 32 upper-case base32 letters: five hexadecimal
-    digits make four letters. The hash is a column of its own, so that it is taken once."""
-    digits = F.col("sha1")
+def base32(digits: Column) -> Column:
+    """A SHA-1 in hexadecimal as 32 upper-case base32 letters: five digits make four letters."""
     groups = [F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
-    letters = F.concat(*(F.substring(F.lit(BASE32), F.shiftright(g, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1))
-                         for g in groups for k in range(4)))
-    return rows.withColumn("sha1", F.sha1(data)).withColumn("digest", letters).drop("sha1")
+    return F.concat(*(F.substring(F.lit(BASE32), F.shiftright(g, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1))
+                      for g in groups for k in range(4)))
 
 
 def with_revisits(pages: DataFrame, least: int = MIN_SHARED_BYTES) -> DataFrame:
-    """Columns ``page_id, url, payload, bytes, digest, refers_to`` (null for responses)."""
+    """Columns ``page_id, url, payload, bytes, sha1, refers_to`` (null for responses)."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"),
-                         F.octet_length(payload).cast("long").alias("bytes"))
-    pages = with_digest(pages, F.col("payload").cast("binary"))
+                         F.octet_length(payload).cast("long").alias("bytes"),
+                         F.sha1(payload.cast("binary")).alias("sha1"))
     # Counts per payload are small next to the pages; only payloads that repeat are joined.
-    repeated = pages.where(F.col("bytes") >= least).groupBy("digest") \
+    repeated = pages.where(F.col("bytes") >= least).groupBy("sha1") \
         .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages")
     refers = F.when((F.col("bytes") >= least) & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    return pages.join(repeated, "digest", "left").withColumn("refers_to", refers).drop("first")
+    return pages.join(repeated, "sha1", "left").withColumn("refers_to", refers).drop("first")
 
 
 def record_text(page: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def record_text(page: DataFrame) -> DataFrame:
         F.lit(VERSION), F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response"), F.lit("\r\n"),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(FIXED_DATE)), line("WARC-Target-URI", address),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("sha1")))),
         line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         line("X-Full-Payload-Length", F.col("bytes").cast("string")),
@@ -168,35 +165,40 @@ def normalise(spark: SparkSession, source: str, folder: str, level: int = 6) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, offset = TaskContext.get().partitionId(), 0
 
-        def members() -> Iterator[tuple]:
+        def lines() -> Iterator[tuple]:
             nonlocal offset
             for header, payload in _stream(batches):
                 packed = member(b"".join((VERSION.encode(), header, payload, END.encode())), level)
                 name = _RECORD_ID.search(header)
-                yield archive, offset, len(packed), name and name[1].decode("utf-8", "replace"), packed
+                # Spark ends every line with the separator: the zero byte that every member ends with.
+                yield "archive", archive, offset, packed[:-1]
+                yield "index", archive, offset, b"%d %d %d %s" % (archive, offset, len(packed), name[1] if name else b"")
                 offset += len(packed)
 
-        for group in _groups(members()):
+        for group in _groups(lines()):
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*group), kinds)],
-                                             ["archive", "offset", "length", "record_id", "member"])
-
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    members = cut_lineage(_pieces(spark, source).mapInArrow(
-        pack, "archive long, offset long, length long, record_id string, member binary"))
-    members.drop("member").write.parquet(f"{folder}/index")
-    # Spark ends every row with the separator: the zero byte that every member ends with.
-    members.repartition("archive").sortWithinPartitions("archive", "offset") \
-        .select("archive", F.expr("substring(member, 1, length(member) - 1)").cast("string").alias("value")) \
-        .write.partitionBy("archive").option("lineSep", "\0").text(f"{folder}/unnamed")
+                                             ["kind", "archive", "offset", "value"])
+
+    # One pass writes both: a task's members go to one file, its lines of the index to another.
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.binary()]
+    _pieces(spark, source).mapInArrow(pack, "kind string, archive long, offset long, value binary") \
+        .sortWithinPartitions("kind", "archive", "offset") \
+        .select("kind", "archive", F.col("value").cast("string")) \
+        .write.partitionBy("kind", "archive").option("lineSep", "\0").text(f"{folder}/unnamed")
     _name_archives(spark, f"{folder}/unnamed", f"{folder}/archives")
+    part = F.split("value", " ", 4)
+    spark.read.option("lineSep", "\0").text(f"{folder}/unnamed/kind=index").select(
+        *(part[i].cast("long").alias(name) for i, name in enumerate(("archive", "offset", "length"))),
+        F.nullif(part[3], F.lit("")).alias("record_id")).write.parquet(f"{folder}/index")
 
 
 def _name_archives(spark: SparkSession, written: str, folder: str) -> None:
     """Give Spark's part files, one for each archive, the names that archives have."""
     paths = spark._jvm.org.apache.hadoop.fs
     files = paths.Path(written).getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(paths.Path(folder))
-    for part in files.globStatus(paths.Path(f"{written}/archive=*/part-*")) or []:
+    for made in (folder, f"{written}/kind=index"):  # without records Spark makes neither
+        files.mkdirs(paths.Path(made))
+    for part in files.globStatus(paths.Path(f"{written}/kind=archive/archive=*/part-*")) or []:
         number = part.getPath().getParent().getName().removeprefix("archive=")
         if not files.rename(part.getPath(), paths.Path(f"{folder}/{number}.warc.gz")):
             raise OSError(f"could not name archive {number} in {folder}")
@@ -213,11 +215,12 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
     value = lambda name, pattern: F.regexp_extract(header, rf"(?m)^{name}: {pattern}\r?$", 1)
     page = lambda name: F.nullif(value(name, "<urn:page:(-?[0-9]+)>"), F.lit("")).cast("long")
     revisit = value("WARC-Type", "(.*?)") == "revisit"
-    return with_digest(read_records(spark, f"{folder}/archives"), F.col("payload")).select(
+    # The hash is a column of its own, so that it is taken once and not for every letter.
+    return read_records(spark, f"{folder}/archives").withColumn("sha1", F.sha1("payload")).select(
         page("WARC-Record-ID").alias("page_id"),
         F.when(revisit, value("X-Full-Payload-Length", "([0-9]+)").cast("long"))
         .otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, value("WARC-Payload-Digest", "sha1:(.*?)"))
-        .otherwise(F.col("digest")).alias("payload_digest"),
+        .otherwise(base32(F.col("sha1"))).alias("payload_digest"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"))
