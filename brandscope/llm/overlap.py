@@ -7,9 +7,11 @@ before their sets are compared. All orders put frequent tokens last and then go
 hashes, so prefixes hold rare tokens.
 
 Equal sets are one node from the start, so exact copies cost nothing. Each prefix token first
-links its documents to one of them, which joins groups of near copies without comparing all
-their pairs; then the pairs that are still apart are compared, so no link is lost. The result
-is one row for each document with the smallest document id it is linked to, directly or not.
+links its documents to the one with the fewest rare tokens, usually the text that the others
+were made from. This joins groups of near copies without comparing all their pairs. Then the
+pairs that are still apart are compared, so no link is lost; most of those in a large group
+are ruled out by their counts of tokens that no other set has. The result is one row for each
+document with the smallest document id it is linked to, directly or not.
 
 Null texts and texts without words have no shingles and link with nothing; a text with fewer
 words than a shingle has one shingle, all its words. Rows with equal texts always link. Rows
@@ -24,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brandscope.llm.arrays import (SubstringHashes, chunks, distinct, lower_ascii, mix, take_runs,
                                    text_bytes, words)
@@ -78,42 +81,48 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
 
 
-def _prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The first tokens of a set under each order: as many as a similar set can't all miss."""
+def _prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[int, list[np.ndarray]]:
+    """The number of rare tokens in a set, and its first tokens under each order, rare ones
+    first: as many as a similar set can't all miss."""
     needed = -(-percent * len(tokens) // 100)
     length = len(tokens) - needed + 1
     if not len(tokens):
-        return [tokens] * ORDERS
+        return 0, [tokens] * ORDERS
     at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
     late = (frequent[at] == tokens) if len(frequent) else np.zeros(len(tokens), bool)
     found = []
     for order in range(ORDERS):
         place = mix(tokens + np.uint64(order)) >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63)
-        found.append(tokens[np.argpartition(place, length - 1)[:length]] if length < len(tokens) else tokens)
-    return found
+        first = np.argpartition(place, length - 1)[:length]
+        found.append(tokens[first[np.argsort(late[first], kind="stable")]])
+    return len(tokens) - int(late.sum()), found
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its number of shingles, a 128-bit name of its set, and the prefixes."""
+    """Per document its number of shingles, how many are rare, a 128-bit name of its set, and
+    the prefixes."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, names, prefixes = [], [], [[] for _ in range(ORDERS)]
+            counts, rare, names, prefixes = [], [], [], [[] for _ in range(ORDERS)]
             for tokens in shingle_sets(batch.column("text"), size):
                 counts.append(len(tokens))
                 names.append(_name(tokens))
-                for own, prefix in zip(prefixes, _prefixes(tokens, frequent.value, percent)):
+                n_rare, found = _prefixes(tokens, frequent.value, percent)
+                rare.append(n_rare)
+                for own, prefix in zip(prefixes, found):
                     own.append(prefix.view(np.int64))
             lists = [pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own))) for own in prefixes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(names, pa.string()), *lists],
-                ["doc_id", "n_shingles", "node", *(f"prefix{i}" for i in range(ORDERS))])
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()),
+                 pa.array(names, pa.string()), *lists],
+                ["doc_id", "n_shingles", "rare", "node", *(f"prefix{i}" for i in range(ORDERS))])
 
     kinds = ", ".join(f"prefix{i} array<long>" for i in range(ORDERS))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(sign, f"doc_id long, n_shingles long, node string, {kinds}")
+        .mapInArrow(sign, f"doc_id long, n_shingles long, rare long, node string, {kinds}")
 
 
 def _name(tokens: np.ndarray) -> str:
@@ -158,24 +167,35 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) ->
     """Per document ``doc_id, n_shingles, component_id``; similar means that the intersection
     has at least ``percent`` percent of the union."""
     signed = cut_lineage(_signatures(docs, size, percent))
-    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles").agg(
+    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles", "rare").agg(
         F.min("doc_id").alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
-    posts = cut_lineage(groups.select("node", "n_shingles", F.explode("prefix0").alias("token")))
-    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("a")).where("n > 1")
+    posts = cut_lineage(groups.select("node", "n_shingles", "rare", F.size("prefix0").alias("length"),
+                                      F.posexplode("prefix0").alias("place", "token")))
+    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node")).alias("centre")) \
+        .where("n > 1").select("token", F.col("centre.node").alias("a"))
     posts = cut_lineage(posts.join(shared, "token"))
 
     stars = posts.where("node != a").select("a", F.col("node").alias("b")).distinct()
     edges = _verified(docs, groups, stars, size, percent)
     roots = components(edges)
-    # What the stars leave apart: all pairs of a token's documents in different components.
-    placed = cut_lineage(posts.join(roots, "node", "left").select(
-        "token", "node", "n_shingles", F.coalesce("root", "node").alias("root")))
-    open_tokens = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    # What the stars leave apart: pairs of a token's documents in different components. Rare
+    # tokens of a prefix that are in no other prefix are missing from every set whose prefix
+    # has all its rare tokens (``full``), so they limit what the two can have in common. Prefixes
+    # with a frequent token are all full: pairs that meet there and at no rare token have only
+    # frequent tokens in common.
+    alone = F.least("rare", "length") - F.count_if(F.col("place") < F.col("rare")).over(Window.partitionBy("node"))
+    missing = F.when(F.col("place") < F.col("rare"), alone).otherwise(F.col("rare"))
+    placed = cut_lineage(posts.withColumn("most", F.col("n_shingles") - missing).join(roots, "node", "left").select(
+        "token", F.struct("node", "n_shingles", "most", (F.col("rare") <= F.col("length")).alias("full"),
+                          F.coalesce("root", "node").alias("root")).alias("x")))
+    open_tokens = placed.groupBy("token").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
     left = placed.join(open_tokens.select("token"), "token")
-    right = left.select("token", F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("root").alias("other"))
-    near = (100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m"))
-    apart = left.join(right, "token").where((F.col("node") < F.col("b")) & (F.col("root") != F.col("other")) & near) \
-        .select(F.col("node").alias("a"), "b").distinct()
+    enough = lambda most: (100 + percent) * F.col(most) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    apart = left.join(left.withColumnRenamed("x", "y"), "token").where(
+        (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+        & enough("x.n_shingles") & enough("y.n_shingles")
+        & (~F.col("y.full") | enough("x.most")) & (~F.col("x.full") | enough("y.most"))) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = _verified(docs, groups, apart, size, percent)
     roots = components(edges.union(more)) if not more.isEmpty() else roots
 
