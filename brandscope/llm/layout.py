@@ -46,6 +46,8 @@ _ROW = (frozenset("tr td th".split()), frozenset(["table"]))
 _ROWS = (frozenset("thead tbody tfoot tr td th caption colgroup".split()), frozenset(["table"]))
 IMPLIED_END = {"li": _ITEM, "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
                "thead": _ROWS, "tbody": _ROWS, "tfoot": _ROWS, "body": (frozenset(["head"]), frozenset())}
+# An open element of the key ends at the first tag that isn't among these, and at the first text.
+HOLDS_ONLY = {"head": frozenset("head title base basefont bgsound link meta script style template noscript noframes".split())}
 _PARAGRAPH = (frozenset(["p"]), frozenset("table td th caption button object".split()))
 _ENDS_PARAGRAPH = BLOCK - frozenset("html body td th tr thead tbody tfoot caption option optgroup legend".split())
 # An end tag doesn't reach beyond these.
@@ -85,6 +87,17 @@ class _Open:
         self.stack.append(element)
         self.count[element.name] += 1
 
+    def make_room(self, name: str = "") -> None:
+        """End the innermost element if it can't hold such an element, or text without a name."""
+        inner = self.stack[-1].name
+        if inner in HOLDS_ONLY and name not in HOLDS_ONLY[inner]:
+            self.close(frozenset([inner]), _SCOPE)
+
+    def write(self, text: str) -> None:
+        if self.stack[-1].name in HOLDS_ONLY and text.strip(" \t\n\r\f"):
+            self.make_room()
+        self.stack[-1].children.append(text)
+
     def close(self, names: frozenset, barriers: frozenset, innermost: bool = False) -> None:
         """End the outermost (or innermost) open element among ``names`` within the nearest
         barrier, and all inside it."""
@@ -116,13 +129,13 @@ def parse(html: str) -> Element:
             at = html.find("<", at + 1) if html.find(">", at) >= 0 else -1
             continue
         if at > done:
-            still_open.stack[-1].children.append(unescape(html[done:at]))
+            still_open.write(unescape(html[done:at]))
         done = tag.end()
         if tag[2]:
             done = _take_tag(html, done, tag[2].lower(), bool(tag[1]), tag[3], still_open)
         at = html.find("<", done)
     if done < len(html):
-        still_open.stack[-1].children.append(unescape(html[done:]))
+        still_open.write(unescape(html[done:]))
     return root
 
 
@@ -132,9 +145,11 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
         return at
     if ends:
         if name == "br":
+            still_open.make_room(name)
             still_open.stack[-1].children.append(Element("br"))
         still_open.close(frozenset([name]), frozenset() if name in _SCOPE else _SCOPE, innermost=True)
         return at
+    still_open.make_room(name)
     if name in _ENDS_PARAGRAPH:
         still_open.close(*_PARAGRAPH)
     if name in IMPLIED_END:

@@ -156,6 +156,13 @@ def test_layout():
         layout.visible_text(broken)
 
 
+def test_content_ends_an_open_head():
+    for page in ("<head><title>T</title><p>Text <b>here</b>", "<html><head>\n<meta charset=utf-8><style>p{}</style>\nText <b>here</b>",
+                 "<head><script>1</script></br>Text here"):
+        assert layout.visible_text(page) == "Text here"
+    assert layout.visible_text("<head><noscript><img>no</noscript><template><p>no</template>\n<title>no</title></head>") == ""
+
+
 def test_statistics_and_rules(spark, docs, nothing):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
