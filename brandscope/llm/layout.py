@@ -41,13 +41,15 @@ BLOCK = SPACED | frozenset("html body address article aside center dd details di
 # A start tag of the key ends an open element of these, unless one of the barriers is nearer.
 _ITEM = (frozenset(["li"]), frozenset("ul ol menu dir".split()))
 _TERM = (frozenset("dt dd".split()), frozenset(["dl"]))
-_CELL = (frozenset("td th".split()), frozenset(["table"]))
-_ROW = (frozenset("tr td th".split()), frozenset(["table"]))
+_CELL = (frozenset("td th caption".split()), frozenset(["table"]))
+_ROW = (frozenset("tr td th caption".split()), frozenset(["table"]))
 _ROWS = (frozenset("thead tbody tfoot tr td th caption colgroup".split()), frozenset(["table"]))
 IMPLIED_END = {"li": _ITEM, "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
-               "thead": _ROWS, "tbody": _ROWS, "tfoot": _ROWS, "body": (frozenset(["head"]), frozenset())}
+               "thead": _ROWS, "tbody": _ROWS, "tfoot": _ROWS, "caption": _ROWS, "colgroup": _ROWS,
+               "body": (frozenset(["head"]), frozenset())}
 # An open element of the key ends at the first tag that isn't among these, and at the first text.
-HOLDS_ONLY = {"head": frozenset("head title base basefont bgsound link meta script style template noscript noframes".split())}
+HOLDS_ONLY = {"head": frozenset("head title base basefont bgsound link meta script style template noscript noframes".split()),
+              "colgroup": frozenset(["col", "template"])}
 _PARAGRAPH = (frozenset(["p"]), frozenset("table td th caption button object".split()))
 _ENDS_PARAGRAPH = BLOCK - frozenset("html body td th tr thead tbody tfoot caption option optgroup legend".split())
 # An end tag doesn't reach beyond these.
@@ -154,6 +156,10 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
         still_open.close(*_PARAGRAPH)
     if name in IMPLIED_END:
         still_open.close(*IMPLIED_END[name])
+    if name in ("td", "th") and still_open.stack[-1].name in ("table", "thead", "tbody", "tfoot"):
+        row = Element("tr")
+        still_open.stack[-1].children.append(row)
+        still_open.push(row)
     element = _element(name, attributes)
     still_open.stack[-1].children.append(element)
     if name in RAW:

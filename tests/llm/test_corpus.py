@@ -163,6 +163,17 @@ def test_content_ends_an_open_head():
     assert layout.visible_text("<head><noscript><img>no</noscript><template><p>no</template>\n<title>no</title></head>") == ""
 
 
+def test_tables_with_tags_left_out_keep_every_word():
+    rows = "aa  b\nc   d"
+    for table, text in (("<td>aa<td>b<tr><td>c<td>d", rows), ("<tbody><th>aa<th>b</tbody><tbody><td>c<td>d", rows),
+                        ("<colgroup><col><col><tr><td>aa<td>b<tr><td>c<td>d", rows),
+                        ("<colgroup><col><tbody><tr><td>aa<td>b<tr><td>c<td>d", rows),
+                        ("<caption>Top<colgroup><col><td>aa<td>b<tr><td>c<td>d", "Top\n" + rows),
+                        ("<caption>Top<tr><td>aa<td>b<tr><td>c<td>d", "Top\n" + rows),
+                        ("<colgroup>Top<tr><td>aa<td>b<tr><td>c<td>d", "Top\n" + rows)):
+        assert layout.visible_text(f"<table>{table}</table>") == text
+
+
 def test_statistics_and_rules(spark, docs, nothing):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
