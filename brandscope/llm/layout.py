@@ -3,8 +3,9 @@
 The page is parsed into elements with the tags that HTML lets authors leave out, and every
 visible character is written: blocks start new lines, paragraphs and headings stand apart,
 list items carry their bullet or number at their depth, table cells are aligned in columns,
-and preformatted text keeps its spaces. Scripts, styles, the head and elements that are
-hidden by attribute or inline style show nothing.
+and preformatted text keeps its spaces. Drawings show their labels, formulas their symbols, and
+selections what is chosen or, as a list box, all options. Scripts, styles, the head and elements
+that are hidden by attribute or inline style show nothing.
 
 A null page stays null; an empty page or one that shows nothing gives an empty text. Broken
 markup never fails: unclosed elements end with their parent or the page, stray end tags are
@@ -33,7 +34,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist "
-                   "object audio video canvas svg math select".split())
+                   "object audio video canvas".split())
+# What drawings and formulas hold without showing it in place.
+HIDDEN_IN = {"svg": frozenset("defs desc metadata symbol clippath mask marker pattern".split()),
+             "math": frozenset("annotation annotation-xml mphantom".split())}
+# A start tag of these ends an open drawing or formula, unless it is in a part that holds HTML.
+_ENDS_FOREIGN = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img "
+                          "li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul "
+                          "var".split())
+_FOREIGN = (frozenset(HIDDEN_IN), frozenset("foreignobject desc annotation-xml mi mo mn ms mtext".split()))
+# Their parts stand above each other or in columns, so the words of one don't run into the next.
+STACKED = frozenset("mfrac mroot munder mover munderover mtable mtr mlabeledtr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCK = SPACED | frozenset("html body address article aside center dd details dialog dir div dt "
                            "fieldset figcaption footer form header hgroup legend li main menu nav "
@@ -43,9 +54,13 @@ _ITEM = (frozenset(["li"]), frozenset("ul ol menu dir".split()))
 _TERM = (frozenset("dt dd".split()), frozenset(["dl"]))
 _CELL = (frozenset("td th caption".split()), frozenset(["table"]))
 _ROW = (frozenset("tr td th caption".split()), frozenset(["table"]))
+_OPTION = (frozenset(["option"]), frozenset("select datalist".split()))
+_GROUP = (frozenset("option optgroup".split()), frozenset("select datalist".split()))
+_SELECT = (frozenset(["select"]), frozenset())
 _ROWS = (frozenset("thead tbody tfoot tr td th caption colgroup".split()), frozenset(["table"]))
 IMPLIED_END = {"li": _ITEM, "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
                "thead": _ROWS, "tbody": _ROWS, "tfoot": _ROWS, "caption": _ROWS, "colgroup": _ROWS,
+               "option": _OPTION, "optgroup": _GROUP, "input": _SELECT, "textarea": _SELECT,
                "body": (frozenset(["head"]), frozenset())}
 # An open element of the key ends at the first tag that isn't among these, and at the first text.
 HOLDS_ONLY = {"head": frozenset("head title base basefont bgsound link meta script style template noscript noframes".split()),
@@ -57,12 +72,12 @@ _SCOPE = frozenset(["table"])
 
 
 class Element:
-    """One element: its name, attributes where they matter, and children (texts or elements)."""
+    """One element: its name, attributes where they matter (all of selections'), and children (texts or elements)."""
 
-    __slots__ = ("name", "hidden", "start", "children")
+    __slots__ = ("name", "hidden", "start", "own", "children")
 
-    def __init__(self, name: str, hidden: bool = False, start: int = 1) -> None:
-        self.name, self.hidden, self.start = name, hidden, start
+    def __init__(self, name: str, hidden: bool = False, start: int = 1, own: dict[str, str] | None = None) -> None:
+        self.name, self.hidden, self.start, self.own = name, hidden, start, own
         self.children: list[str | Element] = []
 
 
@@ -71,12 +86,14 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _element(name: str, source: str) -> Element:
-    if "=" not in source and "hidden" not in source.lower():
+    selection = name in ("select", "optgroup", "option")
+    if "=" not in source and "hidden" not in source.lower() and not selection:
         return Element(name, name in HIDDEN)
     own = _attributes(source)
     hidden = name in HIDDEN or "hidden" in own or bool(_HIDING_STYLE.search(own.get("style", "")))
     start = own.get("start", "") if name == "ol" else ""
-    return Element(name, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+    return Element(name, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1,
+                   own if selection else None)
 
 
 class _Open:
@@ -98,7 +115,13 @@ class _Open:
     def write(self, text: str) -> None:
         if self.stack[-1].name in HOLDS_ONLY and text.strip(" \t\n\r\f"):
             self.make_room()
-        self.stack[-1].children.append(text)
+        # A drawing shows only the text of its labels.
+        if not self.count["svg"] or self.count["text"] or self.count["foreignobject"]:
+            self.stack[-1].children.append(text)
+
+    def foreign(self) -> bool:
+        """Whether a drawing or formula is open."""
+        return self.count["svg"] > 0 or self.count["math"] > 0
 
     def close(self, names: frozenset, barriers: frozenset, innermost: bool = False) -> None:
         """End the outermost (or innermost) open element among ``names`` within the nearest
@@ -130,6 +153,13 @@ def parse(html: str) -> Element:
         if not tag:
             at = html.find("<", at + 1) if html.find(">", at) >= 0 else -1
             continue
+        if still_open.foreign() and html.startswith("<![CDATA[", at):
+            end = html.find("]]>", at)
+            end = len(html) if end < 0 else end
+            still_open.write(unescape(html[done:at]) + html[at + 9:end])
+            done = end + 3
+            at = html.find("<", done)
+            continue
         if at > done:
             still_open.write(unescape(html[done:at]))
         done = tag.end()
@@ -151,6 +181,11 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
             still_open.stack[-1].children.append(Element("br"))
         still_open.close(frozenset([name]), frozenset() if name in _SCOPE else _SCOPE, innermost=True)
         return at
+    if name in _ENDS_FOREIGN and still_open.foreign():
+        still_open.close(*_FOREIGN)
+    if name == "select" and still_open.count[name]:
+        still_open.close(*_SELECT)
+        return at
     still_open.make_room(name)
     if name in _ENDS_PARAGRAPH:
         still_open.close(*_PARAGRAPH)
@@ -161,7 +196,14 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
         still_open.stack[-1].children.append(row)
         still_open.push(row)
     element = _element(name, attributes)
-    still_open.stack[-1].children.append(element)
+    parent = still_open.stack[-1]
+    apart = parent.name in STACKED or name == "text" and still_open.count["svg"]
+    parent.children += [" ", element, " "] if apart else [element]
+    if still_open.foreign() or name in HIDDEN_IN:
+        element.hidden |= any(still_open.count[kind] and name in parts for kind, parts in HIDDEN_IN.items())
+        # Only here does a slash end an element, unless it belongs to a value without quotes.
+        if attributes.endswith("/") and "=" not in re.split(r"[\s\"']", attributes)[-1]:
+            return at
     if name in RAW:
         close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
         raw = html[at:close.start() if close else len(html)]
@@ -252,6 +294,34 @@ def _table(table: Element, depth: int) -> list[str]:
     return lines
 
 
+def _shown(node: Element) -> list[str | Element]:
+    """What an element shows inside: its children, or for a selection what is chosen."""
+    if node.name == "option":
+        return [node.own["label"]] if node.own.get("label") else node.children
+    if node.name == "optgroup":
+        return [node.own.get("label", ""), *node.children]
+    if node.name != "select":
+        return node.children
+    size = node.own.get("size", "")
+    if "multiple" in node.own or re.fullmatch("[0-9]{1,9}", size) and int(size) > 1:
+        return [child for child in node.children if isinstance(child, Element)]
+    chosen, first, stack = None, None, [(child, False) for child in reversed(node.children)]
+    while stack:
+        child, disabled = stack.pop()
+        if isinstance(child, str):
+            continue
+        disabled |= child.name in ("option", "optgroup") and "disabled" in child.own
+        if child.name != "option":
+            stack += [(c, disabled) for c in reversed(child.children)]
+        elif "selected" in child.own:
+            chosen = child
+        elif not first and not disabled:
+            first = child
+    # An option can be hidden in the list that opens and still be the one that is chosen.
+    chosen = chosen or first
+    return [" ", *_shown(chosen), " "] if chosen else []
+
+
 # Deeper elements than this are laid out as plain text in their block.
 MAX_DEPTH = 150
 
@@ -265,7 +335,7 @@ def _plain(element: Element) -> Iterator[str]:
         elif not node.hidden:
             if node.name in BLOCK or node.name == "br":
                 yield " "
-            stack += reversed(node.children)
+            stack += reversed(_shown(node))
 
 
 def _lay_out(page: _Page, nodes: list[str | Element], depth: int) -> None:
@@ -281,7 +351,7 @@ def _lay_out(page: _Page, nodes: list[str | Element], depth: int) -> None:
         elif name == "br":
             page.end_line(always=True)
         elif name not in BLOCK:
-            _lay_out(page, node.children, depth + 1)
+            _lay_out(page, _shown(node), depth + 1)
         else:
             page.end_line()
             page.apart |= name in SPACED
@@ -298,7 +368,7 @@ def _lay_out(page: _Page, nodes: list[str | Element], depth: int) -> None:
                 if lines := _lines(node.children, depth + 1):
                     page.add(["  " + line if line else line for line in lines])
             else:
-                _lay_out(page, node.children, depth + 1)
+                _lay_out(page, _shown(node), depth + 1)
                 page.end_line()
             page.apart |= name in SPACED
 

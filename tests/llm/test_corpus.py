@@ -174,6 +174,19 @@ def test_tables_with_tags_left_out_keep_every_word():
         assert layout.visible_text(f"<table>{table}</table>") == text
 
 
+def test_drawings_formulas_and_selections_show_their_text():
+    for page, text in (
+            ("a <math><semantics><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>no</annotation></semantics></math>.", "a x= 1 2 ."),
+            ("a<svg><title>no</title><desc>no</desc><defs><text>no</text></defs>no<g><text>b</text><text>c<tspan>d</tspan></text></g></svg>e", "a b cd e"),
+            ("<svg><defs/><path d='M0 0'/><text><![CDATA[a<b]]></text></svg><svg/>c", "a<b c"),
+            ("<svg><foreignObject><p>a</p></foreignObject><path><p>b", "a\n\nb"),
+            ("in <select><option>no<option selected>red<option>no</select> or", "in red or"),
+            ("in <select><option disabled>no<optgroup label=no><option>red<option>no</select> or", "in red or"),
+            ("in <select><option hidden selected>Choose<option>no</select>", "in Choose"),
+            ("<select multiple><option>a<option>b</select>c", "a\nb\nc"), ("<select><option>a<select>b", "a b")):
+        assert layout.visible_text(page) == text
+
+
 def test_statistics_and_rules(spark, docs, nothing):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
