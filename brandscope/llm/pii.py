@@ -9,8 +9,9 @@ best pattern that introduces it. Patterns that end up reliable then reveal value
 as an extension or a masked address.
 
 Candidates are words with a digit or "@". Each pattern that counts must introduce at least
-``MIN_SEEDS`` seeds and ``SEED_SHARE`` of all of them, so their number is bounded however large
-the corpus is, and they can be sent to every task.
+``MIN_SEEDS`` different seeds, however large the corpus is. Their number grows with it, so they
+stay in tables; only up to ``AT_ONCE`` reliable ones are sent to every task, and more are joined
+to the texts that have them.
 
 Null and empty texts have no spans. Positions are code points, the end is exclusive.
 """
@@ -18,7 +19,7 @@ Null and empty texts have no spans. Positions are code points, the end is exclus
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ _CONTEXT = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
 _REACH = 60
 
 MIN_SEEDS = 5
-SEED_SHARE = 1e-5
+AT_ONCE = 100_000
 RELIABLE = 0.8
 TURNS = 3
 
@@ -140,43 +141,51 @@ def _pattern_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.concatenate([word, mix(word[:-1] * np.uint64(3) + word[1:])[text[1:] == text[:-1]]])
 
 
-def count_patterns(docs: DataFrame, patterns: list[str]) -> DataFrame:
-    """How often each pattern occurs in the corpus, whatever follows it."""
-    hashes = [_pattern_hashes(*text_bytes(pa.array([p])))[-1] for p in patterns]
-    order = np.argsort(np.array(hashes, np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((np.array(hashes, np.uint64)[order], np.array(patterns)[order]))
+def _pattern_hash(patterns: pa.Array) -> pa.Array:
+    hashes = [_pattern_hashes(*text_bytes(patterns.slice(i, 1)))[-1] for i in range(len(patterns))]
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
+
+
+def count_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add how often each pattern occurs in the corpus, whatever follows it."""
+    hashed = cut_lineage(patterns.withColumn("hash", F.arrow_udf(_pattern_hash, "long")("pattern")))
+    # The first 26 bits of a hash choose one of 2**26 marks, whose size doesn't depend on the
+    # number of patterns. They sort out most other words before the join.
+    marks = hashed.groupBy(F.shiftrightunsigned("hash", 44).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, 38) & 63 as int)))").alias("marks")).toArrow()
+    marked = np.zeros(1 << 20, np.uint64)
+    marked[marks["at"].to_numpy()] = marks["marks"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(marked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, names = shared.value
-        total = np.zeros(len(wanted), np.int64)
+        marked = shared.value
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             for a, b in chunks(offsets):
                 found = _pattern_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                total += np.bincount(at[wanted[at] == found], minlength=len(wanted))
-        yield pa.RecordBatch.from_arrays([pa.array(names.tolist(), pa.string()), pa.array(total)], ["pattern", "n"])
+                bit = marked[found >> np.uint64(44)] >> (found >> np.uint64(38) & np.uint64(63))
+                hashes, times = np.unique(found[(bit & np.uint64(1)).astype(bool)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "n"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "pattern string, n long") \
-        .groupBy("pattern").agg(F.sum("n").alias("occurrences"))
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "hash long, n long") \
+        .groupBy("hash").agg(F.sum("n").alias("occurrences"))
+    return hashed.join(counts, "hash").drop("hash")
 
 
-def learn_patterns(docs: DataFrame) -> dict[str, str]:
-    """Reliable patterns of the corpus and the kind of identifier that each introduces."""
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """Reliable patterns of the corpus and the kind of identifier that each introduces:
+    ``pattern, means``."""
     mentions = F.arrow_udf(_mentions, "array<struct<pattern:string,value:string,kind:string>>")
     edges = cut_lineage(docs.select(F.explode(mentions(F.col("text").cast("string"))).alias("m"))
                         .groupBy("m.pattern", "m.value", "m.kind").agg(F.count(F.lit(1)).alias("times")))
     seeds = edges.where("kind IS NOT NULL")
-    least = max(MIN_SEEDS, SEED_SHARE * (seeds.agg(F.sum("times")).first()[0] or 0))
     # A pattern stands for the kind of most of its seeds.
-    meaning = seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")) \
-        .where(F.col("seeds") >= least).groupBy("pattern") \
-        .agg(F.max(F.struct("seeds", "kind"))["kind"].alias("means")).collect()
-    if not meaning:
-        return {}
-    meaning = docs.sparkSession.createDataFrame(meaning, "pattern string, means string") \
-        .join(count_patterns(docs, [row["pattern"] for row in meaning]), "pattern")
-    edges = cut_lineage(edges.join(meaning, "pattern"))
+    meaning = cut_lineage(seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
+                          .where(F.col("seeds") >= MIN_SEEDS).groupBy("pattern")
+                          .agg(F.max(F.struct("seeds", "kind"))["kind"].alias("means")))
+    if meaning.isEmpty():
+        return meaning
+    edges = cut_lineage(edges.join(count_patterns(docs, meaning), "pattern"))
     seed_trust = F.when(F.col("kind").isNotNull(), (F.col("kind") == F.col("means")).cast("double"))
     reliability = (F.sum(F.col("trust") * F.col("times")) / F.first("occurrences")).alias("reliability")
     patterns = edges.withColumn("trust", F.coalesce(seed_trust, F.lit(0.0))) \
@@ -187,7 +196,7 @@ def learn_patterns(docs: DataFrame) -> dict[str, str]:
         patterns = cut_lineage(edges.join(values, ["value", "means"], "left")
                                .withColumn("trust", F.coalesce(seed_trust, "best", F.lit(0.0)))
                                .groupBy("pattern", "means").agg(reliability))
-    return {row["pattern"]: row["means"] for row in patterns.where(F.col("reliability") >= RELIABLE).collect()}
+    return patterns.where(F.col("reliability") >= RELIABLE).select("pattern", "means")
 
 
 def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[str, int, int, bool]]:
@@ -202,21 +211,46 @@ def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[str, int, int,
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def find_spans(docs: DataFrame, column: str = "spans") -> DataFrame:
+def _with_patterns(docs: DataFrame, column: str, work: Callable[[str | None, dict[str, str]], object],
+                   kind: str, arrow: pa.DataType, at_once: int) -> DataFrame:
+    """Set a column to what ``work`` makes of each text and the reliable patterns in it."""
+    patterns, text = learn_patterns(docs), F.col("text").cast("string")
+    few = patterns.limit(at_once + 1).collect()
+    joined = len(few) > at_once
+    shared = docs.sparkSession.sparkContext.broadcast({} if joined else {row["pattern"]: row["means"] for row in few})
+
+    @F.arrow_udf(kind)
+    def worked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, own in batches:
+            yield pa.array([work(text, dict(known) if known else shared.value)
+                            for text, known in zip(texts.to_pylist(), own.to_pylist())], arrow)
+
+    if not joined:
+        return docs.withColumn(column, worked(text, F.lit(None).cast("map<string,string>")))
+    # Texts with the same hash get the patterns of all of them, which changes no result.
+    introduced = F.arrow_udf(_introduced, "array<string>")
+    known = docs.select(F.xxhash64(text).alias("_text"), F.explode(introduced(text)).alias("pattern")).distinct() \
+        .join(patterns, "pattern").groupBy("_text") \
+        .agg(F.map_from_entries(F.collect_list(F.struct("pattern", "means"))).alias("_known"))
+    return docs.withColumn("_text", F.xxhash64(text)).join(known, "_text", "left") \
+        .withColumn(column, worked(text, "_known")).drop("_text", "_known")
+
+
+def _introduced(texts: pa.Array) -> pa.Array:
+    """The patterns before each text's candidates."""
+    return pa.array([list({p for start, _ in _candidates(text or "", formatted_spans(text or ""))
+                           for p in introductions(text, start)}) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def find_spans(docs: DataFrame, column: str = "spans", at_once: int = AT_ONCE) -> DataFrame:
     """Add the spans of personal data in each whole text: kind, start, end, and whether the
     format alone shows it."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn_patterns(docs))
-
-    @F.arrow_udf(SPANS)
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
-                                   ("end", pa.int32()), ("formatted", pa.bool_())]))
-        for batch in batches:
-            yield pa.array([[dict(zip(("kind", "start", "end", "formatted"), span))
-                             for span in all_spans(text or "", shared.value)]
-                            for text in batch.to_pylist()], kind)
+    def spans(text: str | None, patterns: dict[str, str]) -> list[dict]:
+        return [dict(zip(("kind", "start", "end", "formatted"), span)) for span in all_spans(text or "", patterns)]
 
-    return docs.withColumn(column, spans(F.col("text").cast("string")))
+    arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
+                                ("end", pa.int32()), ("formatted", pa.bool_())]))
+    return _with_patterns(docs, column, spans, SPANS, arrow, at_once)
 
 
 def redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
@@ -229,17 +263,12 @@ def redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def redacted(docs: DataFrame) -> DataFrame:
+def redacted(docs: DataFrame, at_once: int = AT_ONCE) -> DataFrame:
     """The documents with personal data in ``text`` replaced by its kind."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn_patterns(docs))
-
-    @F.arrow_udf("string")
-    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([None if text is None else redact(text, all_spans(text, shared.value))
-                            for text in batch.to_pylist()], pa.string())
+    def clean(text: str | None, patterns: dict[str, str]) -> str | None:
+        return None if text is None else redact(text, all_spans(text, patterns))
 
-    return docs.withColumn("text", clean(F.col("text").cast("string")))
+    return _with_patterns(docs, "text", clean, "string", pa.string(), at_once).select(*docs.columns)
 
 
 def _joined(spans: Column) -> Column:

@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brandscope.llm import bpe, layout, mixing, neighbours, overlap, pii, repeats, rules, toxicity, warc
@@ -147,6 +148,19 @@ def test_patterns_reveal_unknown_identifiers(spark, docs, nothing):
     assert pii.redacted(docs).count() == docs.count() and pii.find_spans(nothing).count() == 0
 
 
+def test_patterns_count_at_any_size_and_number(spark):
+    """All numbers are made up: many copies of a text full of them, and a pattern with few seeds."""
+    known = [(i, f"{prose(i, 9)} my phone number +1 555 010 {1000 + i} {prose(-i, 9)}") for i in range(8)]
+    hidden = (99, "call my phone number ext7731x now, room 12")
+    table = spark.createDataFrame([*known, hidden], "doc_id long, text string")
+    copies = spark.range(1000, 1064).select(F.col("id").alias("doc_id"), F.repeat(F.lit("zig zag +1 555 010 9999 "), 8000).alias("text"))
+    for docs, at_once in ((table.union(copies), pii.AT_ONCE), (table, 0)):
+        spans = pii.find_spans(docs, at_once=at_once).where("doc_id = 99").first()["spans"]
+        assert [(s["kind"], hidden[1][s["start"]:s["end"]]) for s in spans] == [("phone", "ext7731x")]
+    cleaned = pii.redacted(table, at_once=0)
+    assert cleaned.columns == table.columns and sorted(cleaned.collect()) == sorted(pii.redacted(table).collect())
+
+
 def test_layout():
     page = """<title>no</title><p>Hi <b>there</b>,&nbsp;you &amp; me<p>Second<br>line<ul><li>one<li>two<ol start=3><li>x</ol></ul>
       <table><tr><th>Name<th>N<tr><td>Long name<td>1</table><div hidden>no</div><script>"</p>"</script>3 < 4"""
