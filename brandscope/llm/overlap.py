@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -99,8 +99,8 @@ def _prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[i
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its number of shingles, how many are rare, a 128-bit name of its set, and
-    the prefixes."""
+    """Per document its number of shingles, how many are rare, a hash of its text, a 128-bit name
+    of its set, and the prefixes."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,13 +116,17 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             lists = [pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own))) for own in prefixes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()),
                  pa.array(names, pa.string()), *lists],
-                ["doc_id", "n_shingles", "rare", "node", *(f"prefix{i}" for i in range(ORDERS))])
+                ["doc_id", "text_hash", "n_shingles", "rare", "node", *(f"prefix{i}" for i in range(ORDERS))])
 
     kinds = ", ".join(f"prefix{i} array<long>" for i in range(ORDERS))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(sign, f"doc_id long, n_shingles long, rare long, node string, {kinds}")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash")) \
+        .mapInArrow(sign, f"doc_id long, text_hash long, n_shingles long, rare long, node string, {kinds}")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def _name(tokens: np.ndarray) -> str:
@@ -166,9 +170,16 @@ def components(edges: DataFrame) -> DataFrame:
 def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id``; similar means that the intersection
     has at least ``percent`` percent of the union."""
+    return _linked(docs, size, percent) \
+        .select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document ``doc_id, text_hash, n_shingles`` and the ``first`` id and text hash of its
+    group, which is null if the document has no shingles or its group no id."""
     signed = cut_lineage(_signatures(docs, size, percent))
     groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles", "rare").agg(
-        F.min("doc_id").alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
     posts = cut_lineage(groups.select("node", "n_shingles", "rare", F.size("prefix0").alias("length"),
                                       F.posexplode("prefix0").alias("place", "token")))
     shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node")).alias("centre")) \
@@ -200,9 +211,8 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) ->
     roots = components(edges.union(more)) if not more.isEmpty() else roots
 
     named = groups.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = named.join(named.groupBy("root").agg(F.min("least").alias("component")), "root").select("node", "component")
-    return signed.select("doc_id", "n_shingles", "node").join(named, "node", "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    named = named.join(named.groupBy("root").agg(F.min("least").alias("first")), "root").select("node", "first")
+    return signed.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").drop("node")
 
 
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -215,7 +225,7 @@ def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, p
         pairs = pairs.where(F.arrays_overlap(f"a{i}", f"b{i}"))
     pairs = cut_lineage(pairs.select("a", "b", "n_a", "n_b"))
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = groups.select("node", F.col("least").alias("doc_id")).join(nodes, "node").where("doc_id IS NOT NULL")
+    wanted = groups.select("node", F.col("least.doc_id").alias("doc_id")).join(nodes, "node").where("doc_id IS NOT NULL")
     sets = cut_lineage(_sets(docs.select("doc_id", "text"), wanted, size))
     common = F.size(F.array_intersect("s", "t"))
     return cut_lineage(pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a")
@@ -225,10 +235,11 @@ def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, p
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies: the one with the group's smallest id.
-    Documents without an id are kept."""
-    linked = link(docs)
-    copies = linked.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    Documents without an id are kept. Different texts may share an id."""
+    copies = _linked(docs, SHINGLE_WORDS, PERCENT).where("struct(doc_id, text_hash) != first AND doc_id IS NOT NULL") \
+        .select("doc_id", "text_hash").distinct()
+    return docs.withColumn("text_hash", _text_hash()).join(copies, ["doc_id", "text_hash"], "left_anti") \
+        .select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

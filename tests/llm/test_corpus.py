@@ -233,6 +233,13 @@ def test_near_copies_match_brute_force(spark, docs, nothing):
     assert overlap.without_near_copies(docs).columns == docs.columns and overlap.link(nothing).count() == 0
 
 
+def test_only_the_copy_goes_when_texts_share_an_id(spark):
+    copy, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, copy), (5, copy + " end"), (5, other), (7, third), (7, third + " end"), (None, copy)]
+    kept = [tuple(r) for r in overlap.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {(1, copy), (5, other), (None, copy)} <= set(kept) and sum(i == 7 for i, _ in kept) == 1 and len(kept) == 4
+
+
 def test_tokens_match_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
