@@ -3,7 +3,7 @@
 Each text gets a few statistics. From labelled documents, sequential covering learns rules
 one after the other: a rule grows by the threshold that best separates bad from good among
 the rows that earlier rules leave, is pruned on rows kept aside, and is accepted only if it is
-precise there. The result is an ordered conditional expression over the statistics, which
+precise there. Learning ends with the first rule that isn't. The result is an ordered conditional expression over the statistics, which
 Spark evaluates in the same pass that reads the texts; nothing is shuffled.
 
 The rules are learned from at most ``TRAINING_ROWS`` labelled documents (those with the
@@ -45,7 +45,6 @@ FEATURES = {
     "repeated words": "n_repeat_words / n_words",
 }
 THRESHOLDS = 40
-MAX_RULES = 6
 MAX_CONDITIONS = 3
 PRECISION = 0.95
 MIN_COVERED = 10
@@ -170,7 +169,7 @@ def learn(labelled: DataFrame) -> list[Rule]:
     left = cut_lineage(rows.select("*", slots.alias("slots")))
     value = lambda name: F.col(f"f{list(FEATURES).index(name)}")
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while True:
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS:
             condition = _grow(left.where(~F.col("aside") & holds(rule, value)), steps)

@@ -217,6 +217,18 @@ def test_statistics_and_rules(spark, docs, nothing):
     assert rules.learn_from_labels(nothing, table.select("doc_id", "quality").limit(0)) == []
 
 
+def test_rules_cover_every_kind_of_bad_text(spark):
+    usual = {"n_words": 200, "word_chars": 1000, "n_symbols": 20, "n_dup_lines": 2, "n_repeat_words": 20,
+             "n_lines": 20, "n_upper": 40, "n_marks": 10}
+    odd = [(name, factor) for name in ("n_symbols", "n_upper", "n_marks", "n_repeat_words") for factor in (0, 5)]
+    long = lambda counts, times: {name: n * times for name, n in counts.items()}
+    rows = [(long(usual, 1 + i % 60), True) for i in range(600)]
+    rows += [(long(usual | {name: usual[name] * factor}, 1 + i), False) for name, factor in odd for i in range(60)]
+    table = spark.createDataFrame(rows, f"stats struct<{','.join(f'{name}:long' for name in usual)}>, good boolean")
+    learned = rules.learn(table)
+    assert len(learned) == len(odd) and table.where((rules.verdict(learned) == 0) != F.col("good")).isEmpty()
+
+
 def test_near_copies_match_brute_force(spark, docs, nothing):
     base = prose(7, 150).split()
     rows = [(i, " ".join(w if (i * 7 + k) % 97 else f"q{i}" for k, w in enumerate(base))) for i in range(60)]
