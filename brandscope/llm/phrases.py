@@ -34,8 +34,8 @@ COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 TOP = 2000
 TRIE_PHRASES = 1_000_000
-# A task remembers this many phrases that it has already named.
-REMEMBERED = 1_000_000
+# A task has room to remember 2 ** NAMED_BITS phrases that it has already named.
+NAMED_BITS = 22
 # Parts of a language that are cut to the best ``TOP`` before these meet.
 PARTS = 64
 
@@ -132,10 +132,11 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, inner: np.nd
 
 def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """``key, n, lang, phrase, parts`` of frequent phrases; ``parts`` are the hashes of the words."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap(frequent.select("key")))
+    shared, slot = texts.sparkSession.sparkContext.broadcast(bitmap(frequent.select("key"))), np.uint64(64 - NAMED_BITS)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.uint64)
+        # Which phrases the task has named: each in the slot of its hash, if no other one took that.
+        named = np.zeros(2 ** NAMED_BITS, np.uint64)
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for first, found in read_words(batch):
@@ -143,21 +144,18 @@ def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                 keys, rows = [found.langs], [(np.arange(len(found.sizes)), np.zeros(len(found.sizes), np.int64), 0)]
                 for size in range(1, LONGEST + 1):
                     at, key = found.phrases(size)
-                    kept = may_contain(shared.value, key)
+                    kept = np.flatnonzero(may_contain(shared.value, key) & (named[key >> slot] != key))
                     keys.append(key[kept])
                     rows.append((text[at[kept]], at[kept], size))
                 key, index = np.unique(np.concatenate(keys), return_index=True)
-                place = np.minimum(np.searchsorted(known, key), max(0, len(known) - 1))
-                fresh = known[place] != key if len(known) else np.ones(len(key), bool)
-                known = np.union1d(known, key[fresh]) if len(known) < REMEMBERED else key
-                of, at, size = (np.concatenate(c)[index[fresh]] for c in zip(*(
-                    (t, a, np.full(len(a), s)) for t, a, s in rows)))
+                named[key >> slot] = key
+                of, at, size = (np.concatenate(c)[index] for c in zip(*((t, a, np.full(len(a), s)) for t, a, s in rows)))
                 raw = found.data.tobytes()
                 phrases = [b" ".join(raw[found.starts[p]:found.ends[p]] for p in range(a, a + s)).decode(errors="replace")
                            for a, s in zip(at.tolist(), size.tolist())]
                 parts = [found.keys[a:a + s].view(np.int64) for a, s in zip(at.tolist(), size.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[fresh].view(np.int64)), pa.array([langs[first + t] for t in of.tolist()], pa.string()),
+                    [pa.array(key.view(np.int64)), pa.array([langs[first + t] for t in of.tolist()], pa.string()),
                      pa.array(phrases, pa.string()), pa.array(parts, pa.list_(pa.int64()))], ["key", "lang", "phrase", "parts"])
 
     found = texts.mapInArrow(name, "key long, lang string, phrase string, parts array<long>")
@@ -170,55 +168,51 @@ class Trie:
 
     def __init__(self, sequences: np.ndarray, keys: np.ndarray) -> None:
         """``sequences`` has a row of word hashes for each phrase, filled up with zeros; ``keys``
-        are the phrases' names. Every phrase's beginnings must be phrases too."""
+        are the phrases' hashes. A phrase whose beginnings aren't phrases too is left out."""
+        order = np.argsort(keys)
+        sequences, keys = sequences[order], keys[order]
         self.words = np.unique(sequences[sequences != 0])
-        numbers = np.where(sequences == 0, -1, np.searchsorted(self.words, sequences))
-        depth = (sequences != 0).sum(1)
-        room = len(self.words) + 1
-        # Slot 0 is the start; all words follow it, and later levels take slots that are free.
-        self.base, self.check = np.zeros(2 * room, np.int32), np.full(2 * room, -1, np.int32)
-        self.keys = np.zeros(2 * room, np.uint64)
-        slots, self._free = np.zeros(len(sequences), np.int64), 1
-        self.base[0] = 1
-        parents = {(): 0}
+        depth, slots = (sequences != 0).sum(1), np.zeros(len(keys), np.int64)
+        # Slot 0 is the start, and all words follow it. Three in four of the other slots stay
+        # free, so that large families find room. The last slot is never taken.
+        size = len(self.words) + 4 * len(keys) + 2
+        self.base, self.check, self.keys = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.uint64)
         for level in range(1, sequences.shape[1] + 1):
             rows = np.flatnonzero(depth == level)
-            rows = rows[np.lexsort(numbers[rows, :level].T[::-1])]
-            start = np.flatnonzero(np.concatenate([np.ones(min(1, len(rows)), bool), (
-                numbers[rows[1:], :level - 1] != numbers[rows[:-1], :level - 1]).any(1)]))
-            families = np.split(rows, start[1:]) if len(rows) else []
-            for family in sorted(families, key=len, reverse=True):
-                parent = parents.get(tuple(numbers[family[0], :level - 1].tolist()))
-                if parent is None:
-                    continue
-                children = numbers[family, level - 1]
-                if parent:
-                    self.base[parent] = self._place(children)
-                slots[family] = self.base[parent] + children
-                self.check[slots[family]] = parent
-                self.keys[slots[family]] = keys[family]
-            parents = {tuple(numbers[r, :level].tolist()): int(slots[r]) for r in rows if slots[r]}
-
-    def _place(self, children: np.ndarray) -> int:
-        """A base that puts all children in free slots: near the first free slot if one of a few
-        tries fits, else behind everything."""
-        while self.check[self._free] >= 0:
-            self._free += 1
-        for slot in self._free + np.flatnonzero(self.check[self._free:self._free + 200] < 0)[:20]:
-            base = int(slot) - int(children[0])
-            self._grow(base + int(children[-1]))
-            if base + int(children[0]) > 0 and (self.check[base + children] < 0).all():
-                return base
-        taken = len(self.check) - int(np.argmax(self.check[::-1] >= 0))
-        self._grow(taken + int(children[-1]) - int(children[0]))
-        return taken - int(children[0])
-
-    def _grow(self, slot: int) -> None:
-        if slot + 2 > len(self.check):
-            more = max(slot + 2 - len(self.check), len(self.check) // 2)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
-            self.keys = np.concatenate([self.keys, np.zeros(more, np.uint64)])
+            parents = np.zeros(len(rows), np.int64)
+            if level > 1:
+                beginning = phrase_key([sequences[rows, k] for k in range(level - 1)])
+                row = np.minimum(np.searchsorted(keys, beginning), len(keys) - 1)
+                known = (keys[row] == beginning) & (slots[row] > 0)
+                rows, parents = rows[known], slots[row[known]]
+            children = np.searchsorted(self.words, sequences[rows, level - 1])
+            order = np.lexsort((children, parents))
+            rows, parents, children = rows[order], parents[order], children[order]
+            if level == 1:
+                self.base[0] = 1
+            else:
+                self._place(parents, children)
+            slots[rows] = self.base[parents] + children
+            self.check[slots[rows]] = parents
+            self.keys[slots[rows]] = keys[rows]
+
+    def _place(self, parents: np.ndarray, children: np.ndarray) -> None:
+        """Give each parent a base that puts all its children in free slots, large families first."""
+        first = np.flatnonzero(np.diff(parents, prepend=-1))
+        sizes = np.diff(first, append=len(parents))
+        rng = np.random.default_rng(len(parents))
+        for family in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
+            own = children[first[family]:first[family] + sizes[family]]
+            while True:
+                bases = rng.integers(1 - own[0], len(self.check) - 1 - own[-1], 32)
+                fits = np.flatnonzero((self.check[bases[:, None] + own] < 0).all(1))
+                if len(fits):
+                    break
+            self.base[parents[first[family]]] = bases[fits[0]]
+            self.check[bases[fits[0]] + own] = parents[first[family]]
+        single = first[sizes == 1]
+        free = np.flatnonzero(self.check[1:-1] < 0)[:len(single)] + 1
+        self.base[parents[single]] = free - children[single]
 
     def count(self, found: Words, into: np.ndarray) -> None:
         """Add to ``into`` how often each state is reached from any position of the texts."""
