@@ -33,7 +33,7 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 TOP = 2000
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 # A task has room to remember 2 ** NAMED_BITS phrases that it has already named.
 NAMED_BITS = 22
 # Parts of a language that are cut to the best ``TOP`` before these meet.
@@ -163,8 +163,10 @@ def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 class Trie:
-    """A double-array trie of word sequences. A state is a slot; the word with number w leads from
-    state s to slot ``base[s] + w``, if ``check`` there says s."""
+    """A double-array trie of word sequences. A state is a slot; the digit d leads from state s to
+    slot ``base[s] + d``, if ``check`` there says s. Words have numbers, and a phrase's first word
+    has the slot of its number. Each further word is written as two digits, so that all that can
+    follow a state lies close together and the slots fill up well."""
 
     def __init__(self, sequences: np.ndarray, keys: np.ndarray) -> None:
         """``sequences`` has a row of word hashes for each phrase, filled up with zeros; ``keys``
@@ -172,61 +174,73 @@ class Trie:
         order = np.argsort(keys)
         sequences, keys = sequences[order], keys[order]
         self.words = np.unique(sequences[sequences != 0])
-        depth, slots = (sequences != 0).sum(1), np.zeros(len(keys), np.int64)
-        # Slot 0 is the start, and all words follow it. Three in four of the other slots stay
-        # free, so that large families find room. The last slot is never taken.
-        size = len(self.words) + 4 * len(keys) + 2
-        self.base, self.check, self.keys = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.uint64)
+        self.radix = int(len(self.words) ** 0.5) + 1
+        depth, slots = (sequences != 0).sum(1), np.full(len(keys), -1, np.int64)
+        self._end = len(self.words)
+        self.base, self.check = np.zeros(self._end + 1, np.int32), np.full(self._end + 1, -1, np.int32)
         for level in range(1, sequences.shape[1] + 1):
             rows = np.flatnonzero(depth == level)
-            parents = np.zeros(len(rows), np.int64)
-            if level > 1:
-                beginning = phrase_key([sequences[rows, k] for k in range(level - 1)])
-                row = np.minimum(np.searchsorted(keys, beginning), len(keys) - 1)
-                known = (keys[row] == beginning) & (slots[row] > 0)
-                rows, parents = rows[known], slots[row[known]]
-            children = np.searchsorted(self.words, sequences[rows, level - 1])
-            order = np.lexsort((children, parents))
-            rows, parents, children = rows[order], parents[order], children[order]
+            number = np.searchsorted(self.words, sequences[rows, level - 1])
             if level == 1:
-                self.base[0] = 1
-            else:
-                self._place(parents, children)
-            slots[rows] = self.base[parents] + children
-            self.check[slots[rows]] = parents
-            self.keys[slots[rows]] = keys[rows]
-
-    def _place(self, parents: np.ndarray, children: np.ndarray) -> None:
-        """Give each parent a base that puts all its children in free slots, large families first."""
+                slots[rows] = number
+                continue
+            beginning = phrase_key([sequences[rows, k] for k in range(level - 1)])
+            row = np.minimum(np.searchsorted(keys, beginning), len(keys) - 1)
+            known = (keys[row] == beginning) & (slots[row] >= 0)
+            halfway = self._add(slots[row[known]], number[known] // self.radix)
+            slots[rows[known]] = self._add(halfway, number[known] % self.radix)
+        self.keys = np.zeros(len(self.check), np.uint64)
+        self.keys[slots[slots >= 0]] = keys[slots >= 0]
+
+    def _add(self, parents: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Slots for steps from ``parents`` by ``digits``; equal steps share one. Large families
+        come first: in free slots that one of a few tries finds, else behind everything."""
+        steps, index = np.unique(parents * self.radix + digits, return_inverse=True)
+        parents, digits = steps // self.radix, steps % self.radix
         first = np.flatnonzero(np.diff(parents, prepend=-1))
         sizes = np.diff(first, append=len(parents))
-        rng = np.random.default_rng(len(parents))
+        rng, low = np.random.default_rng(len(steps)), len(self.words)
         for family in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
-            own = children[first[family]:first[family] + sizes[family]]
-            while True:
-                bases = rng.integers(1 - own[0], len(self.check) - 1 - own[-1], 32)
-                fits = np.flatnonzero((self.check[bases[:, None] + own] < 0).all(1))
-                if len(fits):
-                    break
-            self.base[parents[first[family]]] = bases[fits[0]]
-            self.check[bases[fits[0]] + own] = parents[first[family]]
+            own = digits[first[family]:first[family] + sizes[family]]
+            self._reserve(self._end + self.radix)
+            bases = rng.integers(low, self._end + 1, 32) - own[0]
+            fits = (self.check[bases[:, None] + own] < 0).all(1)
+            base = bases[np.argmax(fits)] if fits.any() else self._end - own[0]
+            self.base[parents[first[family]]] = base
+            self.check[base + own] = parents[first[family]]
+            self._end = max(self._end, int(base + own[-1]) + 1)
         single = first[sizes == 1]
-        free = np.flatnonzero(self.check[1:-1] < 0)[:len(single)] + 1
-        self.base[parents[single]] = free - children[single]
+        self._reserve(self._end + len(single))
+        free = np.flatnonzero(self.check[low:-1] < 0)[:len(single)] + low
+        self.base[parents[single]] = free - digits[single]
+        self.check[free] = parents[single]
+        self._end = max(self._end, int(free.max(initial=0)) + 1)
+        return (self.base[parents] + digits)[index]
+
+    def _reserve(self, slots: int) -> None:
+        """Room for ``slots`` slots and one more that always stays free."""
+        if slots >= len(self.check):
+            more = slots + 1 - len(self.check) + len(self.check) // 2
+            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
 
     def count(self, found: Words, into: np.ndarray) -> None:
         """Add to ``into`` how often each state is reached from any position of the texts."""
         number = np.minimum(np.searchsorted(self.words, found.keys), len(self.words) - 1)
         known = self.words[number] == found.keys
-        at, state = np.arange(len(number)), np.zeros(len(number), np.int64)
-        for step in range(LONGEST):
+        digits = np.divmod(number, self.radix)
+        at = np.flatnonzero(known)
+        state = number[at]
+        into += np.bincount(state, minlength=len(into))
+        for step in range(1, LONGEST):
             on = found.follow[at] >= step
             at, state = at[on], state[on]
             on = known[at + step]
             at, state = at[on], state[on]
-            onward = np.clip(self.base[state] + number[at + step], 0, len(self.check) - 1)
-            on = self.check[onward] == state
-            at, state = at[on], onward[on]
+            for digit in digits:
+                onward = np.clip(self.base[state] + digit[at + step], 0, len(self.check) - 1)
+                on = self.check[onward] == state
+                at, state = at[on], onward[on]
             into += np.bincount(state, minlength=len(into))
 
 
@@ -238,11 +252,12 @@ def _counted(texts: DataFrame, named: DataFrame, phrases: int) -> DataFrame:
     found = []
     for number in range(tries):
         rows = named.where((F.size("parts") > 0) & (shard == number)).select(
-            "key", *(F.coalesce(F.get("parts", F.lit(k)), F.lit(0)).alias(f"w{k}") for k in range(LONGEST))).toPandas()
-        if rows.empty:
+            "key", *(F.coalesce(F.get("parts", F.lit(k)), F.lit(0)).alias(f"w{k}") for k in range(LONGEST))).toArrow()
+        if not rows.num_rows:
             continue
-        table = rows.to_numpy(np.int64).view(np.uint64)
-        shared = texts.sparkSession.sparkContext.broadcast(Trie(table[:, 1:], table[:, 0]))
+        keys, *parts = (column.to_numpy().view(np.uint64) for column in rows.columns)
+        shared = texts.sparkSession.sparkContext.broadcast(Trie(np.stack(parts, axis=1), keys))
+        del rows, keys, parts
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
@@ -254,6 +269,7 @@ def _counted(texts: DataFrame, named: DataFrame, phrases: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(trie.keys[seen].view(np.int64)), pa.array(into[seen])], ["key", "n"])
 
         found.append(cut_lineage(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))))
+        shared.unpersist()
     counts = texts.sparkSession.createDataFrame([], "key long, f long")
     for part in found:
         counts = counts.union(part)
