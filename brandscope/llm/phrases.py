@@ -36,6 +36,8 @@ TOP = 2000
 TRIE_PHRASES = 500_000
 # A task has room to remember 2 ** NAMED_BITS phrases that it has already named.
 NAMED_BITS = 22
+# One in so many texts is asked for names first.
+NAMING_SHARE = 8
 # Parts of a language that are cut to the best ``TOP`` before these meet.
 PARTS = 64
 
@@ -158,8 +160,8 @@ def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                     [pa.array(key.view(np.int64)), pa.array([langs[first + t] for t in of.tolist()], pa.string()),
                      pa.array(phrases, pa.string()), pa.array(parts, pa.list_(pa.int64()))], ["key", "lang", "phrase", "parts"])
 
-    found = texts.mapInArrow(name, "key long, lang string, phrase string, parts array<long>")
-    return cut_lineage(found.join(frequent, "key").dropDuplicates(["key"]))
+    found = texts.mapInArrow(name, "key long, lang string, phrase string, parts array<long>").dropDuplicates(["key"])
+    return cut_lineage(found.join(frequent, "key"))
 
 
 class Trie:
@@ -312,7 +314,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     single = _frequent(texts, (1,), least)
     double = _frequent(texts, (2,), least, bitmap(single.select("key")))
     longer = _frequent(texts, tuple(range(3, LONGEST + 1)), least, bitmap(double.select("key")))
-    named = _named(texts, single.union(double).union(longer))
+    # A few texts name most frequent phrases, so that not every task has to name them all.
+    frequent = single.union(double).union(longer)
+    common = _named(texts.where(F.pmod(F.xxhash64("text"), F.lit(NAMING_SHARE)) == 0), frequent)
+    named = common.union(_named(texts, frequent.join(common, "key", "left_anti")))
     phrases = cut_lineage(named.join(_counted(texts, named, named.count()), "key").where(F.col("f") >= least)
                           .select("lang", "phrase", F.split("phrase", " ").alias("words"), "f"))
     totals = named.where(F.size("parts") == 0).select("lang", "n")
