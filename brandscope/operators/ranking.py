@@ -1,11 +1,9 @@
 """Scoring and ranking the target brands for every modelled customer.
 
-The candidates are the resolved targets that have a factor vector. The target list is
-fixed-size and does not grow with the data, so after a checked count the candidates are
-inlined into the plan as one literal array: each customer row is scored against all of
-them and sorted inside the row, with no join and no shuffle of customer-brand pairs.
-Beyond the size limit the same ranking is computed by an equi-join on candidate blocks
-and a per-customer window.
+The candidates are the resolved targets that have a factor vector. Every customer's list holds all
+of them, so they always fit where one row does: a subquery gathers them into one array, and each
+customer row is scored against it and sorted in place. No customer-brand pairs are joined or
+shuffled, and the plan is the same for any number of candidates.
 
 Order: descending score, ties by ascending brand_id. Nothing is cut off and brands the
 customer already bought stay in.
@@ -15,23 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from brandscope.functions.columns import dot, standin_brand_factors, standin_customer_factors
-
-# Largest candidate set scored by unrolled arithmetic (one generated expression per
-# candidate, all inside whole-stage code generation).
-MAX_UNROLLED_CANDIDATES = 512
-# Largest candidate set inlined into the plan as a literal array.
-MAX_INLINE_CANDIDATES = 20_000
-# Candidate blocks used by the join-based path for larger candidate sets.
-CANDIDATE_BLOCKS = 64
-
-RANKED_TYPE = T.ArrayType(T.StructType([
-    T.StructField("brand_id", T.IntegerType()),
-    T.StructField("score", T.DoubleType()),
-]))
+from brandscope.functions.columns import standin_brand_factors, standin_customer_factors
 
 
 def standin_factors(filtered: DataFrame, rank: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -51,86 +34,31 @@ def target_factors(brand_factors: DataFrame, targets: DataFrame) -> DataFrame:
         .select("brand_id", F.col("features").cast("array<double>").alias("features"))
 
 
-def _candidate_literal(candidates: list[tuple[int, list[float]]]) -> Column:
-    element = "struct<brand_id:int,features:array<double>>"
-    if not candidates:
-        return F.array().cast(f"array<{element}>")
-    return F.array(*[
-        F.struct(F.lit(int(bid)).cast("int").alias("brand_id"),
-                 F.array(*[F.lit(float(x)) for x in feats]).cast("array<double>")
-                 .alias("features"))
-        for bid, feats in sorted(candidates)])
-
-
-def _ranked_column(candidates: Column, features: Column) -> Column:
-    """Array of (brand_id, score), best first, for one customer's vector."""
-    keyed = F.transform(candidates, lambda c: F.named_struct(
-        F.lit("neg_score"), F.lit(0.0) - dot(c["features"], features),
-        F.lit("brand_id"), c["brand_id"]))
-    ordered = F.array_sort(keyed)
-    return F.transform(ordered, lambda s: F.named_struct(
-        F.lit("brand_id"), s["brand_id"], F.lit("score"), F.lit(0.0) - s["neg_score"]))
-
-
-def _double(x: float) -> str:
-    return f"CAST('{float(x)!r}' AS DOUBLE)"
-
-
-def _unrolled_ranked_sql(candidates: list[tuple[int, list[float]]], features: str) -> str:
-    """The same ranking as ``_ranked_column`` written as plain arithmetic: one dot product
-    per candidate over the customer's vector, then ``sort_array`` of (-score, brand_id,
-    score) structs. No lambda functions, so the whole projection is code-generated; the
-    expression is handed to Spark as one SQL string and parsed on the JVM side."""
-    if not candidates:
-        return ("CAST(array() AS array<struct<neg_score:double,brand_id:int,"
-                "score:double>>)")
-    keyed = []
-    for brand_id, feats in sorted(candidates):
-        score = " + ".join(f"{features}[{j}] * {_double(x)}" for j, x in enumerate(feats))
-        keyed.append(f"named_struct('neg_score', 0.0D - ({score}), "
-                     f"'brand_id', CAST({int(brand_id)} AS INT), 'score', ({score}) + 0.0D)")
-    return "sort_array(array(" + ", ".join(keyed) + "))"
-
-
 def rank_arrays(customer_factors: DataFrame, candidates: DataFrame,
                 id_col: str = "cust_id") -> DataFrame:
-    """One row per customer with a vector: cust_id and ``ranked``, an array of
-    (brand_id, score) best first (struct fields may carry an extra sort key)."""
-    customers = customer_factors.select(F.col(id_col).alias("cust_id"),
-                                        F.col("features").cast("array<double>").alias("f"))
-    rows = candidates.select("brand_id", "features").limit(MAX_INLINE_CANDIDATES + 1).collect()
-    listed = [(r["brand_id"], list(r["features"])) for r in rows]
-    if len(rows) <= MAX_UNROLLED_CANDIDATES:
-        ranked = F.expr(_unrolled_ranked_sql(listed, "f"))
-        return customers.select("cust_id", ranked.alias("ranked"))
-    if len(rows) <= MAX_INLINE_CANDIDATES:
-        literal = _candidate_literal(listed)
-        return customers.select("cust_id", _ranked_column(literal, F.col("f")).alias("ranked"))
-    long = _rank_long_by_join(customers, candidates)
-    return (long.groupBy("cust_id")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "brand_id", "score"))).alias("r"))
-            .select("cust_id", F.transform("r", lambda s: F.named_struct(
-                F.lit("brand_id"), s["brand_id"], F.lit("score"), s["score"])).alias("ranked")))
-
-
-def _rank_long_by_join(customers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Ranking for candidate sets too large to inline: replicate each customer once per
-    candidate block, equi-join on the block, and number each customer's rows."""
-    blocks = CANDIDATE_BLOCKS
-    cands = candidates.select("brand_id", F.col("features").alias("g"),
-                              F.pmod(F.col("brand_id"), F.lit(blocks)).alias("_blk"))
-    custs = customers.select("cust_id", "f", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-                             .alias("_blk"))
-    scored = custs.join(cands, "_blk").select("cust_id", "brand_id", dot("f", "g").alias("score"))
-    order = Window.partitionBy("cust_id").orderBy(F.col("score").desc(), F.col("brand_id"))
-    return scored.select("cust_id", "brand_id", "score",
-                         (F.row_number().over(order) - 1).cast("int").alias("pos"))
-
-
-def rank_long(ranked: DataFrame) -> DataFrame:
-    """Long form of ``rank_arrays``: one row per (cust_id, brand_id) with score and pos."""
-    return ranked.select("cust_id", F.posexplode("ranked").alias("pos", "r")).select(
-        "cust_id", F.col("r.brand_id").alias("brand_id"), F.col("r.score").alias("score"),
+    """One row per customer with a vector: ``id_col`` and ``ranked``, an array of
+    (brand_id, score) best first."""
+    first = candidates.select(F.size("features")).first()
+    listed = candidates.select(F.struct("brand_id", F.col("features").cast("array<double>").alias("g")).alias("c")) \
+        .agg(F.collect_list("c").alias("all")).scalar()
+
+    def scored(candidate: Column) -> Column:
+        score = F.lit(0.0)
+        for j in range(first[0] if first else 0):
+            score = score + F.col("f")[j] * candidate["g"][j]
+        return F.struct((-score).alias("less"), candidate["brand_id"].alias("brand_id"), score.alias("score"))
+
+    customers = customer_factors.select(id_col, F.col("features").cast("array<double>").alias("f"), listed.alias("all"))
+    ordered = customers.select(id_col, F.sort_array(F.transform("all", scored)).alias("r"))
+    return ordered.select(id_col, F.arrays_zip("r.brand_id", "r.score")
+                          .cast("array<struct<brand_id: int, score: double>>").alias("ranked"))
+
+
+def rank_long(ranked: DataFrame, id_col: str = "cust_id") -> DataFrame:
+    """Long form of ``rank_arrays``: one row per customer and brand with score and pos."""
+    # The outer form keeps Spark from scoring twice, once to look for empty lists.
+    return ranked.select(id_col, F.posexplode_outer("ranked").alias("pos", "r")).where("r IS NOT NULL").select(
+        id_col, F.col("r.brand_id").alias("brand_id"), F.col("r.score").alias("score"),
         F.col("pos").cast("int").alias("pos"))
 
 

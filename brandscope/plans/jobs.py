@@ -283,7 +283,6 @@ def _train(spark, tables_dir, flow: RecommenderFlow, path: str, **als) -> md.Tra
         f"{path}/rejected_ratings")
     trained = md.fit_implicit_als(md.log_ratings(flow.filtered), **settings)
     md.save_model(trained.model, f"{path}/model")
-    settings.update(user_blocks=trained.user_blocks, item_blocks=trained.item_blocks)
     spark.createDataFrame([(json.dumps({"train_seconds": trained.seconds, **settings}),)],
                           "value string").coalesce(1).write.mode("overwrite") \
         .text(f"{path}/training_log")
@@ -331,9 +330,7 @@ def recommend_targets_from_feeds(spark: SparkSession, tables_dir: str,
     path = job_dir(spark, tables_dir, "recommend_targets_from_feeds", out_dir)
     flow.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
     ranked = flow.ranked.join(flow.customers.df, "cust_id", "inner")
-    named = (ranked.select("party_id", F.posexplode("ranked").alias("pos", "r"))
-             .select("party_id", F.col("r.brand_id").alias("brand_id"),
-                     F.col("pos").cast("int").alias("pos"), F.col("r.score").alias("score"))
+    named = (rk.rank_long(ranked, "party_id")
              .join(F.broadcast(flow.targets), "brand_id", "inner")
              .select("party_id", "brand_name", "pos", "score"))
     return _write_read(named, f"{path}/rankings_by_name")
