@@ -80,6 +80,10 @@ def normal_name(name: Column) -> Column:
     return F.lower(collapsed)
 
 
+# Bands of the number of kept train brands, from few to many.
+ACTIVITY_BANDS = ("4-5", "6-9", "10-19", "20+")
+
+
 def activity_band(n_brands: Column) -> Column:
     """Band of a customer's number of kept train brands."""
     return (F.when(n_brands >= 20, "20+")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brandscope.functions.columns import HIT_RATE_CUTOFFS, activity_band
+from brandscope.functions.columns import ACTIVITY_BANDS, HIT_RATE_CUTOFFS, activity_band
 
 
 def _train(filtered: DataFrame) -> DataFrame:
@@ -318,3 +318,17 @@ def hit_rate_by_popularity(labels: DataFrame, filtered: DataFrame,
     return counts.select("band", F.col("k").cast("int"), F.col("n_holdout").cast("long"),
                          F.col("n_hit").cast("long"),
                          (F.col("n_hit") / F.col("n_holdout")).alias("hit_rate"))
+
+
+def new_hits_by_activity(labels: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per band of customer activity the hits among new holdout targets, from ``labels`` at one
+    cutoff: cohort customers, those with a new target, the new targets, the hits among them, and
+    the customers' mean rate. Every band has a row."""
+    customers = labels.groupBy("cust_id").agg(
+        F.count_if(~F.col("is_repeat")).alias("new"), F.count_if(~F.col("is_repeat") & F.col("is_hit")).alias("hit"))
+    bands = labels.sparkSession.createDataFrame([(b,) for b in ACTIVITY_BANDS], "band string")
+    return customers.join(flags.select("cust_id", activity_band(F.col("n_brands")).alias("band")), "cust_id") \
+        .unionByName(bands, allowMissingColumns=True).groupBy("band").agg(
+            F.count("cust_id").alias("n_customers"), F.count_if(F.col("new") > 0).alias("n_with_new"),
+            F.coalesce(F.sum("new"), F.lit(0)).alias("n_new"), F.coalesce(F.sum("hit"), F.lit(0)).alias("n_hit"),
+            F.avg(F.try_divide("hit", "new")).alias("new_rate"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandscope.functions.columns import normal_name
 from brandscope.functions.ids import Numbered, number_keys, number_rows
 from brandscope.operators.joins import bounded_broadcast
 
@@ -103,3 +104,28 @@ def unencodable_pairs(pairs: DataFrame, customers: Dictionary, brands: Dictionar
               .when(F.col("_kb").isNull(), "unknown_brand"))
     return (flagged.where(F.col("_kp").isNull() | F.col("_kb").isNull())
             .select("split", "party_id", "brand_name", "txn", reason.alias("reason")))
+
+
+def canonical_names(rows: DataFrame) -> DataFrame:
+    """``brand_name, norm_name, canonical``: every spelling with its normal form and the spelling
+    that most rows of that form have, ties by binary order."""
+    spellings = rows.groupBy("brand_name").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("norm_name", normal_name(F.col("brand_name")))
+    usual = spellings.groupBy("norm_name").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "brand_name")).alias("first"))
+    return spellings.join(usual, "norm_name").select(
+        "brand_name", "norm_name", F.col("first.brand_name").alias("canonical"))
+
+
+def with_canonical_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """``rows`` with every brand under its canonical name."""
+    return rows.join(names.select("brand_name", "canonical"), "brand_name") \
+        .select(*(F.col("canonical").alias(c) if c == "brand_name" else F.col(c) for c in rows.columns))
+
+
+def canonical_targets(targets_raw: DataFrame, names: DataFrame) -> DataFrame:
+    """The target list under canonical names; names whose normal form is in no feed stay."""
+    forms = names.select("norm_name", "canonical").distinct()
+    return targets_raw.withColumn("norm_name", normal_name(F.col("brand_name"))).join(forms, "norm_name", "left") \
+        .select(*(F.coalesce("canonical", "brand_name").alias(c) if c == "brand_name" else F.col(c)
+                  for c in targets_raw.columns))

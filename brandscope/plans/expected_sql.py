@@ -661,6 +661,85 @@ SELECT band, k, count(*) AS n_holdout, count(*) FILTER (WHERE is_hit) AS n_hit,
        CAST(count(*) FILTER (WHERE is_hit) AS DOUBLE) / count(*) AS hit_rate
 FROM banded GROUP BY band, k"""
 
+CAMPAIGN_AUDIENCE_SQL = _with(*RANKED) + r"""
+SELECT brand_name, party_id, pos, score FROM (
+  SELECT b.brand_name, c.party_id, s.score,
+         CAST(row_number() OVER (PARTITION BY s.brand_id ORDER BY s.score DESC, s.cust_id) - 1
+              AS INTEGER) AS pos
+  FROM scored s JOIN brand_dict b USING (brand_id) JOIN cust_dict c USING (cust_id)
+  WHERE NOT EXISTS (SELECT 1 FROM filtered f WHERE f.split = 'train'
+                    AND f.cust_id = s.cust_id AND f.brand_id = s.brand_id))
+WHERE pos < 1000"""
+
+TARGET_CO_PURCHASES_SQL = _with(*FILTERED) + r""",
+tr AS (SELECT cust_id, brand_id, brand_name FROM filtered JOIN brand_dict USING (brand_id)
+       WHERE split = 'train'),
+buyers AS (SELECT brand_id, count(*) AS n FROM tr GROUP BY brand_id)
+SELECT a.brand_name AS target_name, b.brand_name, any_value(x.n) AS n_target,
+       any_value(y.n) AS n_brand, count(*) AS n_both,
+       count(*) * CAST((SELECT count(DISTINCT cust_id) FROM tr) AS DOUBLE)
+         / (any_value(x.n) * any_value(y.n)) AS lift
+FROM tr a JOIN tr b ON a.cust_id = b.cust_id AND a.brand_id <> b.brand_id
+JOIN buyers x ON x.brand_id = a.brand_id JOIN buyers y ON y.brand_id = b.brand_id
+WHERE a.brand_id IN (SELECT brand_id FROM targets)
+GROUP BY a.brand_name, b.brand_name"""
+
+NEW_BRAND_HIT_RATE_BY_ACTIVITY_SQL = _with(*EVALUATED, COHORT) + r""",
+per_customer AS (
+  SELECT cust_id, count(*) FILTER (WHERE NOT is_repeat) AS n_new,
+         count(*) FILTER (WHERE NOT is_repeat AND is_hit) AS n_hit
+  FROM lab WHERE k = 10 GROUP BY cust_id),
+banded AS (
+  SELECT p.*, CASE WHEN n_brands >= 20 THEN '20+' WHEN n_brands >= 10 THEN '10-19'
+                   WHEN n_brands >= 6 THEN '6-9' ELSE '4-5' END AS band
+  FROM per_customer p JOIN flags USING (cust_id))
+SELECT b.band, count(cust_id) AS n_customers, count(*) FILTER (WHERE n_new > 0) AS n_with_new,
+       coalesce(sum(n_new), 0) AS n_new, coalesce(sum(n_hit), 0) AS n_hit,
+       avg(n_hit / n_new) FILTER (WHERE n_new > 0) AS new_rate
+FROM (SELECT unnest(['4-5', '6-9', '10-19', '20+']) AS band) b LEFT JOIN banded USING (band)
+GROUP BY b.band"""
+
+# The run over canonical names is the ordinary run with every name replaced first.
+_NORMAL = r"lower(regexp_replace(regexp_replace({}, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+CANONICAL = rf"""spellings AS (
+  SELECT brand_name, {_NORMAL.format("brand_name")} AS norm_name, count(*) AS n
+  FROM raw_rows_all GROUP BY brand_name),
+canonical AS (
+  SELECT norm_name, first(brand_name ORDER BY n DESC, brand_name) AS name
+  FROM spellings GROUP BY norm_name)"""
+
+
+def _matrix_sizes(suffix: str, merged: bool) -> str:
+    pieces = [*FILTERED]
+    if merged:
+        rename = (f"coalesce((SELECT name FROM canonical c WHERE c.norm_name = "
+                  f"{_NORMAL.format('t.brand_name')}), t.brand_name)")
+        raw = _with(PRIMARY_ROWS, SECONDARY_LINES, ALL_ROWS.replace("rows_all", "raw_rows_all"), CANONICAL)
+        pieces[0] = f"""prim AS (
+  {raw} SELECT t.* REPLACE ({rename} AS brand_name) FROM prim t)"""
+        pieces[1] = f"""sec AS (
+  {raw} SELECT t.* REPLACE ({rename} AS brand_name) FROM sec t)"""
+        pieces[FILTERED.index(TARGETS)] = TARGETS.replace(
+            "SELECT brand_name FROM target_brands WHERE brand_name IS NOT NULL",
+            f"{raw} SELECT {rename} FROM target_brands t WHERE t.brand_name IS NOT NULL")
+    return _with(*pieces) + f"""
+SELECT g.stage, s.split, count(cust_id) AS n_rows_{suffix},
+       count(DISTINCT cust_id) AS n_customers_{suffix}, count(DISTINCT brand_id) AS n_brands_{suffix},
+       coalesce(sum(txn), 0) AS total_txn_{suffix}
+FROM (SELECT unnest(['encoded', 'brand_filtered', 'filtered']) AS stage) g
+CROSS JOIN (SELECT unnest(['train', 'valid']) AS split) s
+LEFT JOIN (SELECT 'encoded' AS stage, * FROM encoded
+           UNION ALL SELECT 'brand_filtered', * FROM bf
+           UNION ALL SELECT 'filtered', * FROM filtered) m
+  ON m.stage = g.stage AND m.split = s.split
+GROUP BY g.stage, s.split"""
+
+
+BRAND_VARIANT_MERGE_SQL = f"""
+SELECT stage, split, n_rows_before, n_rows_after, n_customers_before, n_customers_after,
+       n_brands_before, n_brands_after, total_txn_before, total_txn_after
+FROM ({_matrix_sizes("before", False)}) JOIN ({_matrix_sizes("after", True)}) USING (stage, split)"""
+
 EXPECTED_SQL: dict[str, str] = {
     "read_primary_feed": READ_PRIMARY_FEED_SQL,
     "parse_secondary_feed": PARSE_SECONDARY_FEED_SQL,
@@ -733,4 +812,8 @@ EXPECTED_SQL: dict[str, str] = {
     "stream_dictionary_growth": STREAM_DICTIONARY_GROWTH_SQL,
     "target_popularity_drift": TARGET_POPULARITY_DRIFT_SQL,
     "hit_rate_by_brand_popularity": HIT_RATE_BY_BRAND_POPULARITY_SQL,
+    "campaign_audience": CAMPAIGN_AUDIENCE_SQL,
+    "target_co_purchases": TARGET_CO_PURCHASES_SQL,
+    "new_brand_hit_rate_by_activity": NEW_BRAND_HIT_RATE_BY_ACTIVITY_SQL,
+    "brand_variant_merge": BRAND_VARIANT_MERGE_SQL,
 }

@@ -11,21 +11,27 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brandscope.functions.columns import ntz
+from brandscope.operators import campaigns as cp
 from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
+from brandscope.operators import foldin as fi
 from brandscope.operators import model as md
+from brandscope.operators import prepare as pr
 from brandscope.operators import quality as qa
 from brandscope.operators import ranking as rk
 from brandscope.operators import sketches as sk
 from brandscope.plans.recommender import RecommenderFlow
-from brandscope.plans.stages import StagedRun
-from brandscope.session import job_dir
+from brandscope.plans.stages import StagedRun, StageParams
+from brandscope.session import cut_lineage, is_missing_path, job_dir
 from brandscope.sources import feeds
 from brandscope.sources import text as tx
+from brandscope.sources import textfeeds as tf
 
 
 def _flow(spark: SparkSession, tables_dir: str) -> RecommenderFlow:
@@ -294,6 +300,9 @@ def train_implicit_model(spark: SparkSession, tables_dir: str, out_dir: str | No
     flow = _flow(spark, tables_dir)
     path = job_dir(spark, tables_dir, "train_implicit_model", out_dir)
     trained = _train(spark, tables_dir, flow, path)
+    # Factors are stored by id; with the dictionaries the model stays readable when feeds change.
+    flow.customers.df.write.mode("overwrite").parquet(f"{path}/customer_dictionary")
+    flow.brands.df.write.mode("overwrite").parquet(f"{path}/brand_dictionary")
     return md.factor_table(trained.model)
 
 
@@ -742,6 +751,157 @@ def model_quality_vs_random(spark: SparkSession, tables_dir: str,
                         .otherwise(F.col("mean_rank") < F.lit(model["m"])).alias("beats_model"))
 
 
+def _saved_dictionaries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame] | None:
+    try:
+        return (spark.read.parquet(f"{path}/customer_dictionary"),
+                spark.read.parquet(f"{path}/brand_dictionary"))
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
+
+
+def recommend_to_unmodelled_customers(spark: SparkSession, tables_dir: str,
+                                      out_dir: str | None = None) -> DataFrame:
+    """Ranked target brands for every party without a vector in the saved model, by name.
+
+    Their vectors are solved from their purchases in both splits against the model's brand vectors;
+    the model is read and not changed. If ``train_implicit_model`` hasn't saved one yet, it does so
+    first. One ranked list per party is written."""
+    saved = job_dir(spark, tables_dir, "train_implicit_model", out_dir)
+    if _saved_dictionaries(spark, saved) is None:
+        train_implicit_model(spark, tables_dir, out_dir)
+    customers, brands = _saved_dictionaries(spark, saved)
+    model = md.load_model(f"{saved}/model")
+    flow = _flow(spark, tables_dir)
+    known = md.customer_factors(model).join(customers, "cust_id").select("party_id")
+    purchases = flow.rows.groupBy("party_id", "brand_name").agg(F.sum("txn").alias("txn")) \
+        .join(brands, "brand_name").join(known, "party_id", "left_anti")
+    folded = fi.fold_in(purchases, md.brand_factors(model), reg_param=md.DEFAULT_ALS["reg_param"],
+                        alpha=md.DEFAULT_ALS["alpha"])
+    targets = fl.resolve_targets(flow.target_names, brands)
+    ranked = rk.rank_arrays(folded, rk.target_factors(md.brand_factors(model), targets), "party_id")
+    path = job_dir(spark, tables_dir, "recommend_to_unmodelled_customers", out_dir)
+    return rk.rank_long(_write_read(ranked, f"{path}/rankings"), "party_id") \
+        .join(targets, "brand_id").select("party_id", "brand_name", "score", "pos")
+
+
+def resume_trained_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       params: StageParams | None = None) -> DataFrame:
+    """All seven stages with a trained model, skipping those that an earlier run finished with the
+    same input and settings. Returns the hit-rate curve."""
+    run = StagedRun(spark, tables_dir, job_dir(spark, tables_dir, "resume_trained_run", out_dir),
+                    params or StageParams(model=md.DEFAULT_ALS))
+    run.run(resume=True)
+    return run.read("hit_rate", "curve")
+
+
+BACKTEST_CUTS = [f"2025-{month:02}-01" for month in range(7, 13)]
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per monthly cut: a model trained on what had landed before it, scored on what landed in the
+    month after it, next to plain popularity. Each cut's model and rankings are written.
+
+    The feeds are added up once by landing month; every cut reads these partial totals."""
+    primary, secondary = feeds.load_feeds(spark, tables_dir)
+    monthly = cut_lineage(feeds.wellformed_rows(primary, secondary, with_meta=True).groupBy(
+        "feed", F.date_trunc("month", "extract_ts").cast("date").alias("month"), "party_id", "brand_name")
+        .agg(F.sum("txn").alias("txn")))
+    targets_raw = feeds.load_table(spark, tables_dir, feeds.TARGET_TABLE)
+    results = []
+    for cut in BACKTEST_CUTS:
+        path = f"{job_dir(spark, tables_dir, 'rolling_backtest', out_dir)}/cut={cut}"
+        day = F.lit(cut).cast("date")
+        rows = monthly.where(F.col("month") <= day).select(
+            "feed", F.when(F.col("month") < day, "train").otherwise("valid").alias("split"),
+            "party_id", "brand_name", "txn")
+        flow = RecommenderFlow.from_rows(rows, targets_raw)
+        ratings = md.log_ratings(flow.filtered)
+        mean_rank = None
+        if not ratings.isEmpty():
+            model = md.fit_implicit_als(ratings, **md.DEFAULT_ALS).model
+            md.save_model(model, f"{path}/model")
+            candidates = rk.target_factors(md.brand_factors(model), flow.targets)
+            ranked = _write_read(rk.rank_arrays(md.customer_factors(model), candidates), f"{path}/rankings")
+            positions = ev.holdout_positions(flow.holdout, rk.ranked_ids(ranked))
+            mean_rank = ev.customer_percentile_rank(positions, flow.n_targets).agg(F.avg("pct_rank")).first()[0]
+        popular = ev.popularity_rank(flow.holdout, flow.filtered, flow.targets, flow.n_targets).first()
+        results.append((cut, flow.split_counts(flow.filtered)["train"], flow.holdout.count(), mean_rank,
+                        popular["mean_rank"]))
+    return spark.createDataFrame(results, "cut string, n_train long, n_holdout long, mean_rank double, "
+                                          "popularity_rank double").withColumn("cut", F.col("cut").cast("date"))
+
+
+# ================================================================= campaigns
+
+def campaign_audience(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each candidate brand the thousand customers with the highest scores who don't buy it
+    yet, best first; one audience per brand is written."""
+    flow = _flow(spark, tables_dir)
+    chosen = cp.audiences(flow.standin[0], flow.candidates, cp.bought_targets(flow.filtered, flow.targets))
+    named = chosen.join(flow.targets, "brand_id").join(flow.customers.df, "cust_id") \
+        .select("brand_name", "party_id", F.col("pos").cast("int"), "score")
+    path = job_dir(spark, tables_dir, "campaign_audience", out_dir)
+    return _write_read(named, f"{path}/audiences")
+
+
+def target_co_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target brand the brands that its customers buy too, with the lift over chance."""
+    flow = _flow(spark, tables_dir)
+    pairs = cp.co_purchases(flow.filtered, flow.targets)
+    names = flow.targets.select(F.col("brand_id").alias("target_id"), F.col("brand_name").alias("target_name"))
+    return flow.named(pairs.join(names, "target_id")).select(
+        "target_name", "brand_name", "n_target", "n_brand", "n_both", "lift")
+
+
+def new_brand_hit_rate_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New-brand hit rate among the first ten recommendations, per band of customer activity."""
+    flow = _flow(spark, tables_dir)
+    return ev.new_hits_by_activity(ev.label_holdout(flow.cohort(), [10]), flow.flags)
+
+
+def brand_variant_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Size of the matrix at each stage before and after spellings that differ only in case or
+    spacing are given one name; the mapping, dictionaries and merged interactions are written."""
+    path = job_dir(spark, tables_dir, "brand_variant_merge", out_dir)
+    before = _flow(spark, tables_dir)
+    names = _write_read(pr.canonical_names(before.rows), f"{path}/brand_names")
+    merged = pr.with_canonical_names(before.wellformed, names)
+    after = RecommenderFlow.from_rows(cut_lineage(merged), pr.canonical_targets(before.targets_raw, names))
+    after.customers.df.write.mode("overwrite").parquet(f"{path}/customer_dictionary")
+    after.brands.df.write.mode("overwrite").parquet(f"{path}/brand_dictionary")
+    _write_splits(after.filtered, f"{path}/interactions")
+
+    def sizes(flow: RecommenderFlow, suffix: str) -> DataFrame:
+        stats = qa.matrix_stats("encoded", flow.encoded) \
+            .unionByName(qa.matrix_stats("brand_filtered", flow.brand_filtered)) \
+            .unionByName(qa.matrix_stats("filtered", flow.filtered))
+        columns = ("n_rows", "n_customers", "n_brands", "total_txn")
+        return stats.select("stage", "split", *(F.coalesce(c, F.lit(0)).alias(f"{c}_{suffix}") for c in columns))
+
+    both = sizes(before, "before").join(sizes(after, "after"), ["stage", "split"])
+    return both.select("stage", "split", *(f"{c}_{when}" for c in ("n_rows", "n_customers", "n_brands", "total_txn")
+                                           for when in ("before", "after")))
+
+
+def matrix_from_extracts(spark: SparkSession, extracts_dir: str, targets_raw: DataFrame, out_dir: str,
+                         sep: str = ",", **thresholds) -> DataFrame:
+    """The filtered matrix by name, from text files in ``primary/train``, ``primary/valid``,
+    ``secondary/train`` and ``secondary/valid`` below ``extracts_dir``. ``thresholds`` are those of
+    ``RecommenderFlow``. Malformed lines, dictionaries and the encoded matrix are written."""
+    primary, secondary = (
+        read(f"{extracts_dir}/{feed}/train", "train").unionByName(read(f"{extracts_dir}/{feed}/valid", "valid"))
+        for feed, read in (("primary", lambda path, split: tf.read_primary_text(spark, path, split, sep)),
+                           ("secondary", lambda path, split: tf.read_secondary_text(spark, path, split))))
+    flow = RecommenderFlow(primary, secondary, targets_raw, sep=sep, **thresholds)
+    flow.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    flow.customers.df.write.mode("overwrite").parquet(f"{out_dir}/customer_dictionary")
+    flow.brands.df.write.mode("overwrite").parquet(f"{out_dir}/brand_dictionary")
+    matrix = _write_splits(flow.filtered, f"{out_dir}/interactions")
+    return flow.named(matrix.join(flow.customers.df, "cust_id")).select("split", "party_id", "brand_name", "txn")
+
+
 # ================================================================= incremental and streaming
 
 REFRESH_CUTOFF = "2025-10-01 00:00:00"
@@ -751,7 +911,6 @@ def incremental_feed_refresh(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Load the rows landed before 1 October 2025, then merge everything landed later into
     the existing totals and dictionaries (existing ids kept, new keys appended)."""
-    from brandscope.functions.columns import ntz
     from brandscope.plans.refresh import RefreshState
 
     primary, secondary = feeds.load_feeds(spark, tables_dir)

@@ -29,12 +29,25 @@ class RecommenderFlow:
     def __init__(self, primary_raw: DataFrame, secondary_raw: DataFrame,
                  targets_raw: DataFrame | None = None,
                  brand_quantile: float = fl.DEFAULT_BRAND_QUANTILE,
-                 customer_threshold: int = fl.DEFAULT_CUSTOMER_THRESHOLD):
+                 customer_threshold: int = fl.DEFAULT_CUSTOMER_THRESHOLD,
+                 brand_total: float | None = None, sep: str = ","):
+        """``brand_total`` is an absolute threshold for a brand's train total; without it the
+        threshold follows from ``brand_quantile``. ``sep`` separates the fields of secondary lines."""
         self.primary_raw = primary_raw
         self.secondary_raw = secondary_raw
         self.targets_raw = targets_raw
         self.brand_quantile = brand_quantile
         self.customer_threshold = customer_threshold
+        self.brand_total = brand_total
+        self.sep = sep
+
+    @classmethod
+    def from_rows(cls, wellformed: DataFrame, targets_raw: DataFrame | None = None,
+                  **params) -> "RecommenderFlow":
+        """A flow over rows that are already parsed: feed, split, party_id, brand_name, txn."""
+        flow = cls(None, None, targets_raw, **params)
+        flow.wellformed = wellformed
+        return flow
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **params) -> "RecommenderFlow":
@@ -51,7 +64,7 @@ class RecommenderFlow:
     @cached_property
     def classified(self) -> DataFrame:
         """Both feeds judged in one pass and written once; everything else reads this."""
-        return cut_lineage(feeds.classified_rows(self.primary_raw, self.secondary_raw))
+        return cut_lineage(feeds.classified_rows(self.primary_raw, self.secondary_raw, self.sep))
 
     @cached_property
     def wellformed(self) -> DataFrame:
@@ -123,7 +136,8 @@ class RecommenderFlow:
 
     @cached_property
     def threshold(self) -> float | None:
-        return fl.brand_threshold(self.totals, self.brand_quantile)
+        return fl.brand_threshold(self.totals, self.brand_quantile) if self.brand_total is None \
+            else self.brand_total
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -163,13 +177,19 @@ class RecommenderFlow:
         return rk.ranked_ids(self.ranked)
 
     # ------------------------------------------------------------ evaluation
+    @cached_property
+    def holdout_ranked_ids(self) -> DataFrame:
+        """Rankings of the customers that have a holdout row; nobody else is scored."""
+        judged = self.standin[0].join(self.holdout.select("cust_id"), "cust_id", "left_semi")
+        return rk.ranked_ids(rk.rank_arrays(judged, self.candidates))
+
     @cached_property
     def holdout(self) -> DataFrame:
         return ev.holdout_target_rows(self.filtered, self.targets)
 
     @cached_property
     def positions(self) -> DataFrame:
-        return ev.holdout_positions(self.holdout, self.ranked_ids)
+        return ev.holdout_positions(self.holdout, self.holdout_ranked_ids)
 
     @cached_property
     def model_ranks(self) -> DataFrame:
@@ -184,7 +204,7 @@ class RecommenderFlow:
         return ev.customer_baseline_rank(self.baseline_positions, self.n_targets)
 
     def cohort(self, require_history: bool = True) -> DataFrame:
-        return ev.evaluation_cohort(self.filtered, self.targets, self.ranked_ids,
+        return ev.evaluation_cohort(self.filtered, self.targets, self.holdout_ranked_ids,
                                     require_history)
 
     def brand_names(self) -> DataFrame:

@@ -1,12 +1,14 @@
 """The staged recommender run: every stage reads the previous stages' written outputs and
 writes its own, so a stopped run can restart where it stopped.
 
-Stages, in order: prepare, brand_filter, customer_filter, rank, percentile_rank,
-hit_rate. A stage is finished only when all its outputs are written and its marker
-records the run's fingerprint (input folder and parameters). A restart skips finished
-stages; a stage that was stopped is rerun and its outputs are replaced (never appended).
-When a stage reruns, the markers of all later stages are invalidated first. Ids are
-assigned in key order, so a rerun reproduces every output row for row.
+Stages, in order: prepare, brand_filter, customer_filter, train, rank, percentile_rank and
+hit_rate; without model settings nothing is trained and the rankings use stand-in factors. A stage
+is finished only when all its outputs are written and its marker records a fingerprint of the input
+tables, the settings that the stage uses and the stages that it builds on. A restart skips finished
+stages; a stage that was stopped is rerun and its outputs are replaced (never appended). A changed
+setting thus reruns the stages that depend on it and no others. Before a stage runs, the markers of
+all stages that depend on it are invalidated. Ids are assigned in key order, so a rerun reproduces
+every output row for row.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
+from brandscope.operators import model as md
 from brandscope.operators import prepare as pr
 from brandscope.operators import ranking as rk
 from brandscope.session import absolute_path, is_missing_path
@@ -29,16 +32,29 @@ from brandscope.sources import feeds
 from brandscope.sources import text as tx
 
 STAGES = ("prepare", "brand_filter", "customer_filter", "rank", "percentile_rank", "hit_rate")
-_VERSION = "1"
+TRAINED_STAGES = STAGES[:3] + ("train",) + STAGES[3:]
+# The stages that each stage builds on, and the settings that it uses.
+NEEDS = {"prepare": (), "brand_filter": ("prepare",), "customer_filter": ("brand_filter",),
+         "train": ("customer_filter",), "rank": ("customer_filter", "train"),
+         "percentile_rank": ("rank",), "hit_rate": ("rank",)}
+SETTINGS = {"brand_filter": ("brand_quantile", "brand_total", "sep"),
+            "customer_filter": ("customer_threshold", "sep"), "train": ("model",),
+            "hit_rate": ("cutoffs",)}
+_VERSION = "2"
 _RUNNING = "running"
 
 
 @dataclass(frozen=True)
 class StageParams:
+    """Settings of a run. ``brand_total`` is an absolute threshold that replaces the one derived
+    from ``brand_quantile``; ``model`` holds settings of the trained model, as in ``DEFAULT_ALS``."""
+
     brand_quantile: float = fl.DEFAULT_BRAND_QUANTILE
+    brand_total: float | None = None
     customer_threshold: int = fl.DEFAULT_CUSTOMER_THRESHOLD
     cutoffs: tuple[int, ...] = field(default=tuple(ev.HIT_RATE_CUTOFFS))
     sep: str = tx.DEFAULT_SEP
+    model: dict | None = None
 
 
 class StagedRun:
@@ -85,10 +101,21 @@ class StagedRun:
             "path", "length", "modificationTime").cast("decimal(38,0)"))).first()
         return f"{absolute_path(self.tables_dir)} {state[0]} {state[1]}"
 
+    @property
+    def stages(self) -> tuple[str, ...]:
+        return STAGES if self.params.model is None else TRAINED_STAGES
+
+    def needs(self, stage: str) -> set[str]:
+        """All stages that a stage builds on, directly or not."""
+        direct = {s for s in NEEDS[stage] if s in self.stages}
+        return direct.union(*map(self.needs, direct))
+
     def fingerprint(self, stage: str) -> str:
+        used = {name: getattr(self.params, name) for s in {stage} | self.needs(stage)
+                for name in SETTINGS.get(s, ())}
         payload = json.dumps({"tables": self.input_state, "stage": stage,
-                              "params": self.params.__dict__, "version": _VERSION},
-                             sort_keys=True, default=list)
+                              "trained": self.params.model is not None, "settings": used,
+                              "version": _VERSION}, sort_keys=True, default=list)
         return hashlib.sha1(payload.encode("utf-8")).hexdigest()
 
     def _marker(self, stage: str) -> str:
@@ -111,13 +138,12 @@ class StagedRun:
         """Run stages up to ``upto``; with ``resume`` skip finished ones. Returns the stages
         that actually ran."""
         ran = []
-        last = STAGES.index(upto)
-        for i, stage in enumerate(STAGES[:last + 1]):
-            if resume and not ran and self.is_finished(stage):
+        for stage in self.stages[:self.stages.index(upto) + 1]:
+            if resume and not self.needs(stage) & set(ran) and self.is_finished(stage):
                 continue
-            for later in STAGES[i:]:
-                if later == stage or self.is_finished(later):
-                    self._set_marker(later, _RUNNING)
+            for other in self.stages:
+                if other == stage or (stage in self.needs(other) and self.is_finished(other)):
+                    self._set_marker(other, _RUNNING)
             STAGE_FUNCTIONS[stage](self)
             self._set_marker(stage, self.fingerprint(stage))
             ran.append(stage)
@@ -165,7 +191,9 @@ def _brand_filter(run: StagedRun) -> None:
     totals = fl.brand_totals(encoded)
     run.write(totals, "brand_filter", "brand_totals")
     totals = run.read("brand_filter", "brand_totals")
-    threshold = fl.brand_threshold(totals, run.params.brand_quantile)
+    threshold = run.params.brand_total
+    if threshold is None:
+        threshold = fl.brand_threshold(totals, run.params.brand_quantile)
     tx.write_delimited(totals, run.path("brand_filter", "brand_totals_report"),
                        ["brand_id", "total_txn"], run.params.sep, single_file=True,
                        sort_by=["brand_id"])
@@ -202,10 +230,21 @@ def _customer_filter(run: StagedRun) -> None:
         "n_train": counts["train"], "n_valid": counts["valid"]})
 
 
-def _rank(run: StagedRun) -> None:
+def _train(run: StagedRun) -> None:
     filtered = run.interactions("customer_filter")
+    run.write(md.unloggable_interactions(filtered), "train", "rejected_ratings")
+    trained = md.fit_implicit_als(md.log_ratings(filtered), **run.params.model)
+    md.save_model(trained.model, run.path("train", "model"))
+    run.write_summary("train", {"train_seconds": trained.seconds, **run.params.model})
+
+
+def _rank(run: StagedRun) -> None:
     targets = run.read("brand_filter", "targets")
-    customers, brands = rk.standin_factors(filtered)
+    if run.params.model is None:
+        customers, brands = rk.standin_factors(run.interactions("customer_filter"))
+    else:
+        model = md.load_model(run.path("train", "model"))
+        customers, brands = md.customer_factors(model), md.brand_factors(model)
     candidates = rk.target_factors(brands, targets)
     run.write(candidates, "rank", "candidates")
     ranked = rk.rank_arrays(customers, run.read("rank", "candidates"))
@@ -243,7 +282,7 @@ def _hit_rate(run: StagedRun) -> None:
 
 
 STAGE_FUNCTIONS = {"prepare": _prepare, "brand_filter": _brand_filter,
-                   "customer_filter": _customer_filter, "rank": _rank,
+                   "customer_filter": _customer_filter, "train": _train, "rank": _rank,
                    "percentile_rank": _percentile_rank, "hit_rate": _hit_rate}
 
 

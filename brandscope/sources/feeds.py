@@ -103,14 +103,14 @@ def primary_rejects(primary_raw: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- secondary feed
 
-def classify_secondary(secondary_raw: DataFrame) -> DataFrame:
+def classify_secondary(secondary_raw: DataFrame, sep: str = ",") -> DataFrame:
     """Every secondary line with its parsed fields and outcome.
 
     Adds ``is_header``, ``reason`` ('field_count', 'bad_count' or NULL), and for
     well-formed lines ``party_id``, ``brand_name`` and ``txn``.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    first = F.substring_index(F.col("value"), ",", 1)
+    fields = F.split(F.col("value"), rf"\Q{sep}\E", -1)
+    first = F.substring_index(F.col("value"), sep, 1)
     third = F.try_element_at(fields, F.lit(3))
     three = F.size(fields) == 3
     is_header = first == F.lit(HEADER_TOKEN)
@@ -183,7 +183,7 @@ def read_target_list(targets_raw: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- one-pass classification
 
-def classified_rows(primary_raw: DataFrame, secondary_raw: DataFrame) -> DataFrame:
+def classified_rows(primary_raw: DataFrame, secondary_raw: DataFrame, sep: str = ",") -> DataFrame:
     """Every input row and line of both feeds, judged once.
 
     Columns: feed, split, party_id, brand_name, txn, source_file, line_no, value and
@@ -200,7 +200,7 @@ def classified_rows(primary_raw: DataFrame, secondary_raw: DataFrame) -> DataFra
         F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("value"),
         F.when(~_primary_ok(), F.lit("null_field")).alias("reason"))
-    judged = classify_secondary(secondary_raw)
+    judged = classify_secondary(secondary_raw, sep)
     rejected = ~F.col("is_header") & F.col("reason").isNotNull()
     secondary = judged.select(
         F.lit("secondary").alias("feed"), "split", "party_id", "brand_name", "txn",

@@ -2,25 +2,26 @@
 Parquet tables, so every operator and job runs unchanged on text input.
 
 * Primary extract files: lines ``party_id<sep>mcc<sep>brand_name<sep>txn`` with no
-  header. A line that does not split into four fields, or whose count does not parse,
+  header; further fields are ignored. A line with fewer fields, or whose count does not parse,
   keeps NULL in the missing fields and is quarantined like any incomplete row.
 * Secondary extract files: kept as raw lines (``source_file, line_no, value``) for the
   secondary parser, which handles headers and malformed lines.
 * Target list: lines ``entry<sep>brand_name``; an empty line is an entry with no name.
 
-The file name and its modification time (the landing time, as wall-clock time of the
-session time zone, which ``build_session`` sets to UTC) come from the file source's
-``_metadata`` column. Line numbers are exact: each file is read as one value and split
-into lines inside its own task, so a single file must fit one task (text extracts are
-delivered as many moderate files, one per network and month).
+A line feed, a carriage return or both end a line. The file name and its modification time (the
+landing time, as wall-clock time of the session time zone, which ``build_session`` sets to UTC)
+come from the file source's ``_metadata`` column. Large files are read in many splits: a split's
+first line number is one more than the number of lines in the splits before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brandscope.functions.columns import parse_count
+from brandscope.session import cut_lineage
 from brandscope.sources.feeds import PRIMARY_SCHEMA, SECONDARY_SCHEMA, TARGET_SCHEMA
 
 
@@ -29,31 +30,32 @@ def _quote(sep: str) -> str:
 
 
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, extract_ts, line_no, value) for every line of every file; the line
-    feed is removed, a carriage return is kept, and the empty tail after a final line feed
-    is not a line."""
-    files = spark.read.text(path, wholetext=True).select(
-        "value", F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("extract_ts"))
-    lines = files.select("source_file", "extract_ts",
-                         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "value"),
-                         F.size(F.split(F.col("value"), "\n", -1)).alias("n"))
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("value") == "")
-    return lines.where(~last_empty).select(
-        "source_file", F.col("extract_ts").cast("timestamp_ntz").alias("extract_ts"),
-        (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    """(source_file, extract_ts, line_no, value) for every line of every file, without its end.
+
+    The lines are written once with their file, split and row number. Row numbers count up
+    within a split, so only the splits' sizes have to be added up, one row for each."""
+    lines = cut_lineage(spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("extract_ts"),
+        F.monotonically_increasing_id().alias("row")))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .select("file", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file", "split"]).select(
+        "source_file", "extract_ts", (F.col("row") + F.col("shift")).alias("line_no"), "value")
 
 
 def read_primary_text(spark: SparkSession, path: str, split: str, sep: str = ",") -> DataFrame:
     """Primary extract files as rows of the ``feed_primary`` layout."""
     lines = _file_lines(spark, path)
     fields = F.split(F.col("value"), _quote(sep), -1)
-    four = F.size(fields) == 4
+    enough = F.size(fields) >= 4
     return lines.select(
-        F.when(four, fields[0]).alias("party_id"),
-        F.when(four, fields[1]).alias("mcc"),
-        F.when(four, fields[2]).alias("brand_name"),
-        F.when(four, parse_count(fields[3])).alias("txn"),
+        F.when(enough, fields[0]).alias("party_id"),
+        F.when(enough, fields[1]).alias("mcc"),
+        F.when(enough, fields[2]).alias("brand_name"),
+        F.when(enough, parse_count(fields[3])).alias("txn"),
         F.lit(split).alias("split"), "extract_ts", "source_file",
     ).select(*[F.col(f.name).cast(f.dataType) for f in PRIMARY_SCHEMA.fields])
 

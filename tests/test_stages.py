@@ -55,7 +55,7 @@ def test_rerun_replaces_rather_than_appends(spark, small_tables):
 def test_replaced_input_is_noticed(spark, small_tables):
     tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="staged-input-")
     for name in ("feed_primary", "feed_secondary_raw", "target_brands"):
-        shutil.copy(os.path.join(small_tables, f"{name}.parquet"), tables)
+        shutil.copyfile(os.path.join(small_tables, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
     assert StagedRun(spark, tables, out).run(upto="prepare") == ["prepare"]
     assert StagedRun(spark, tables, out).run(upto="prepare") == []
     half = spark.read.parquet(os.path.join(small_tables, "feed_primary.parquet")).toPandas()

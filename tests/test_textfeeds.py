@@ -32,7 +32,7 @@ def test_text_feeds_match_the_table_layout(spark):
     targets = textfeeds.read_target_text(spark, f"{root}/targets.txt")
 
     lines = {r["line_no"]: r["value"] for r in secondary.where("split = 'train'").collect()}
-    assert lines == {i + 1: v + "\r" for i, v in enumerate(hw.SECONDARY_TRAIN)}
+    assert lines == dict(enumerate(hw.SECONDARY_TRAIN, 1))
     assert [r["brand_name"] for r in targets.orderBy("entry_no").collect()] == \
         ["A", "B", None, "C", "C", "Y"]
 
@@ -46,3 +46,23 @@ def test_text_feeds_match_the_table_layout(spark):
         sorted(map(tuple, from_tables.filtered.collect()))
     assert sorted(map(tuple, from_text.targets.collect())) == \
         sorted(map(tuple, from_tables.targets.collect()))
+
+
+def test_lines_keep_their_numbers_however_a_file_is_split(spark):
+    root = tempfile.mkdtemp(prefix="textlines-")
+    lines = [f"PA{i},5411,Brand {i % 7},{i}" + ",more,fields" * (i % 3) for i in range(500)]
+    with open(os.path.join(root, "mixed.dat"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("".join(line + ("\n", "\r\n", "\r")[i % 3] for i, line in enumerate(lines)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for size in ("1g", "700b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found.append(sorted((r["line_no"], r["value"]) for r in
+                                textfeeds.read_secondary_text(spark, root, "train").collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert found[0] == found[1] == [(i + 1, line) for i, line in enumerate(lines)]
+    primary = textfeeds.read_primary_text(spark, root, "train").collect()
+    assert {(r["party_id"], r["brand_name"], r["txn"]) for r in primary} == \
+        {(f"PA{i}", f"Brand {i % 7}", float(i)) for i in range(500)}
