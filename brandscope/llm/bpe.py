@@ -13,6 +13,7 @@ result is replaced.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -39,6 +40,9 @@ LONGER_SPACE = r"[ \n]\s|\s[ \n]|\x00"
 TABLE_STRINGS = 500_000
 TABLE_IDS = 5_000_000
 
+# Texts are digested in runs of about so many letters.
+RUN_LETTERS = 2_000_000
+
 _NONE = np.iinfo(np.int32).max
 
 
@@ -238,13 +242,47 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "de
     return df.withColumn(text, decoded(F.col(ids)))
 
 
+def _runs(column: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a column in runs of about ``RUN_LETTERS`` letters, a longer text alone."""
+    run, letters = [], 0
+    for value in column:
+        run.append(value.as_py())
+        letters += len(run[-1] or "")
+        if letters > RUN_LETTERS:
+            yield run
+            run, letters = [], 0
+    if run:
+        yield run
+
+
+def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each text: digests of its ids, joined by
+    commas, and of what these stand for. Texts are encoded and decoded in the same place, a few
+    megabytes at a time, and neither ids nor decoded texts leave it."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_definition(docs.sparkSession, tokenizer_file))
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _tokenizer(shared.value)
+        for batch in batches:
+            sizes, of_ids, of_texts = [], [], []
+            for texts in _runs(batch.column("text")):
+                ids, counts = bpe.encode(texts)
+                sizes += counts.tolist()
+                own = np.split(ids, np.cumsum(counts)[:-1])
+                of_ids += [sha(",".join(map(str, one.tolist())).encode()) for one in own]
+                of_texts += [sha(text.encode()) for text in bpe.decode(ids, counts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+        .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the decoded text, to
     compare two tokenizations of a corpus without keeping either. The tokenizer is
     ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names unless a file is given."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, tokenizer_file), tokenizer_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return digests(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file)

@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from brandscope.llm.arrays import (SubstringHashes, chunks, distinct, lower_ascii, mix, take_runs,
                                    text_bytes, words)
+from brandscope.llm.bitmaps import bitmap, may_contain
 from brandscope.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -180,8 +181,7 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     signed = cut_lineage(_signatures(docs, size, percent))
     groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles", "rare").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
-    posts = cut_lineage(groups.select("node", "n_shingles", "rare", F.size("prefix0").alias("length"),
-                                      F.posexplode("prefix0").alias("place", "token")))
+    posts = _posts(groups)
     shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node")).alias("centre")) \
         .where("n > 1").select("token", F.col("centre.node").alias("a"))
     posts = cut_lineage(posts.join(shared, "token"))
@@ -215,6 +215,27 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return signed.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").drop("node")
 
 
+def _posts(groups: DataFrame) -> DataFrame:
+    """A row for each prefix token that several sets may have, with its place. Most tokens are in
+    one set only: they are counted by themselves and don't take the rest of the row along."""
+    often = groups.select(F.explode("prefix0").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = groups.sparkSession.sparkContext.broadcast(bitmap(often.select("token")))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, sizes = batch.column("prefix0").flatten(), batch.column("prefix0").value_lengths().to_numpy()
+            kept = np.flatnonzero(may_contain(shared.value, tokens.to_numpy().view(np.uint64)))
+            row = np.repeat(np.arange(len(sizes)), sizes)[kept]
+            place = kept - (np.cumsum(sizes, dtype=np.int64) - sizes)[row]
+            own = batch.select(["node", "n_shingles", "rare"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(sizes[row].astype(np.int32)), pa.array(place.astype(np.int32)), tokens.take(pa.array(kept))],
+                ["node", "n_shingles", "rare", "length", "place", "token"])
+
+    return cut_lineage(groups.select("node", "n_shingles", "rare", "prefix0").mapInArrow(
+        spread, "node string, n_shingles long, rare long, length int, place int, token long"))
+
+
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that share a prefix token under the other orders too and are similar."""
     side = lambda name: groups.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),

@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -260,6 +261,18 @@ def test_tokens_match_the_tokenizers_library(docs):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_token_digests_match_the_tokenizers_library(docs, nothing, monkeypatch):
+    monkeypatch.setattr(bpe, "RUN_LETTERS", 2000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    reference, expected = Tokenizer.from_file(path), []
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in docs.collect():
+        ids = reference.encode(row["text"] or "", add_special_tokens=False).ids
+        expected.append((row["doc_id"], len(ids), sha(",".join(map(str, ids))), sha(reference.decode(ids, skip_special_tokens=False))))
+    assert Counter(tuple(r) for r in bpe.digests(docs, path).collect()) == Counter(expected)
+    assert bpe.digests(nothing, path).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
     rows = [(i, prose(i, 60) + (" you zorkhead" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(900)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
