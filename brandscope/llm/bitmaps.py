@@ -7,7 +7,10 @@ the exact step that follows; it never loses one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,14 @@ def may_contain(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the set."""
     slot = hashes >> _SHIFT
     return (found[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
+
+def possible_members(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``column`` may be among ``hashes``, found without a shuffle of the rows."""
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap(hashes))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(shared.value, batch.column(column).to_numpy().view(np.uint64))))
+
+    return rows.mapInArrow(keep, rows.schema)

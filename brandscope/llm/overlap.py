@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from brandscope.llm.arrays import (SubstringHashes, chunks, distinct, lower_ascii, mix, take_runs,
                                    text_bytes, words)
-from brandscope.llm.bitmaps import bitmap, may_contain
+from brandscope.llm.bitmaps import bitmap, may_contain, possible_members
 from brandscope.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -182,11 +182,12 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles", "rare").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
     posts = _posts(groups)
-    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node")).alias("centre")) \
-        .where("n > 1").select("token", F.col("centre.node").alias("a"))
+    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node", "n_shingles")).alias("centre")) \
+        .where("n > 1").select("token", F.col("centre.node").alias("a"), F.col("centre.n_shingles").alias("n_a"))
     posts = cut_lineage(posts.join(shared, "token"))
 
-    stars = posts.where("node != a").select("a", F.col("node").alias("b")).distinct()
+    alike = 100 * F.least("n_shingles", "n_a") >= percent * F.greatest("n_shingles", "n_a")
+    stars = posts.where((F.col("node") != F.col("a")) & alike).select("a", F.col("node").alias("b")).distinct()
     edges = _verified(docs, groups, stars, size, percent)
     roots = components(edges)
     # What the stars leave apart: pairs of a token's documents in different components. Rare
@@ -238,7 +239,11 @@ def _posts(groups: DataFrame) -> DataFrame:
 
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that share a prefix token under the other orders too and are similar."""
-    side = lambda name: groups.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+    pairs = cut_lineage(pairs)
+    # Prefixes are long, so only those of sets in a pair are shuffled.
+    met = possible_members(groups.withColumn("hash", F.xxhash64("node")), "hash",
+                           pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("hash")))
+    side = lambda name: met.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                       *(F.col(f"prefix{i}").alias(f"{name}{i}") for i in range(1, ORDERS)))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b") \
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
