@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,11 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None
     return f"{shared_dir(spark)}/brandscope/{label}-{digest}/{job}"
 
 
+# Spark's setting to delete a query's shuffle files when the query ends.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CUT_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the table read back.
 
@@ -109,9 +115,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     step (range-partition sampling) must be frozen before it is read twice. One write job
     (``checkpoint()`` runs the plan twice, once to count and once to save), a columnar
     result that later scans prune, and files every executor can reach, so the loss of an
-    executor never forces a recomputation of the upstream plan.
+    executor never forces a recomputation of the upstream plan. Nothing reads the job's
+    shuffle files again, so they go as soon as the table is written.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/brandscope/_cut/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    table = spark.read.parquet(path)
+    _CUT_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``cut_lineage`` returned, once no result still to be computed reads
+    them. Any other DataFrame, also one made from such a table, is refused with a KeyError."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_CUT_TABLES.pop(table))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
