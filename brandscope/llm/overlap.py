@@ -26,12 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from brandscope.llm.arrays import (SubstringHashes, chunks, distinct, lower_ascii, mix, take_runs,
                                    text_bytes, words)
 from brandscope.llm.bitmaps import bitmap, may_contain, possible_members
-from brandscope.session import cut_lineage
+from brandscope.session import cut_lineage, release
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -101,7 +102,8 @@ def _prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[i
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its number of shingles, how many are rare, a hash of its text, a 128-bit name
-    of its set, and the prefixes."""
+    of its set, and the prefixes. Only the first order's tokens are looked up by themselves; of
+    the others 32 bits are kept, which can let a pair through to the comparison but drops none."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,18 +114,19 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 names.append(_name(tokens))
                 n_rare, found = _prefixes(tokens, frequent.value, percent)
                 rare.append(n_rare)
-                for own, prefix in zip(prefixes, found):
-                    own.append(prefix.view(np.int64))
+                for own, prefix, kind in zip(prefixes, found, kinds):
+                    own.append(prefix.astype(kind))
             lists = [pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own))) for own in prefixes]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()),
                  pa.array(names, pa.string()), *lists],
-                ["doc_id", "text_hash", "n_shingles", "rare", "node", *(f"prefix{i}" for i in range(ORDERS))])
+                ["doc_id", "text_hash", "n_shingles", "rare", "name", *(f"prefix{i}" for i in range(ORDERS))])
 
-    kinds = ", ".join(f"prefix{i} array<long>" for i in range(ORDERS))
+    kinds = [np.int64] + [np.int32] * (ORDERS - 1)
+    columns = ", ".join(f"prefix{i} array<{'int' if i else 'long'}>" for i in range(ORDERS))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash")) \
-        .mapInArrow(sign, f"doc_id long, text_hash long, n_shingles long, rare long, node string, {kinds}")
+        .mapInArrow(sign, f"doc_id long, text_hash long, n_shingles long, rare long, name string, {columns}")
 
 
 def _text_hash() -> Column:
@@ -136,19 +139,22 @@ def _name(tokens: np.ndarray) -> str:
         return f"{int(tokens.sum(dtype=np.uint64)):x}-{int(mix(tokens ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)):x}-{len(tokens)}"
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the nodes in ``wanted``, made again from one of their documents. Ids
-    may repeat, so each set is named anew."""
+def _with_sets(docs: DataFrame, wanted: DataFrame, size: int, name: str) -> DataFrame:
+    """The rows of ``wanted`` with the whole set of their document, made again from its text,
+    in place of ``doc_id`` and ``text_hash``."""
+    rest = wanted.drop("doc_id", "text_hash").schema
+    columns = [*rest.names, name]
+
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), size)]
             tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
                                               pa.array(np.concatenate([np.empty(0, np.int64), *sets])))
-            names = [_name(s.view(np.uint64)) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), tokens], ["node", "tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], tokens], columns)
 
-    return docs.join(wanted.select("doc_id").distinct(), "doc_id").select(F.col("text").cast("string")) \
-        .mapInArrow(rebuild, "node string, tokens array<long>").dropDuplicates(["node"])
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash"))
+    return texts.join(wanted, ["doc_id", "text_hash"]).select("text", *rest.names) \
+        .mapInArrow(rebuild, StructType([*rest, StructField(name, ArrayType(LongType()))]))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -156,6 +162,7 @@ def components(edges: DataFrame) -> DataFrame:
     both = cut_lineage(edges.select("a", "b").union(edges.select("b", "a")).distinct())
     roots = cut_lineage(both.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("node"), F.least("a", "b").alias("root")))
+    before = roots
     while True:
         # Take the smallest root among neighbours, then that root's own root.
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
@@ -163,8 +170,10 @@ def components(edges: DataFrame) -> DataFrame:
         up = roots.select(F.col("node").alias("at"), F.col("root").alias("further"))
         lower = cut_lineage(lower.join(up, lower["root"] == up["at"], "left")
                             .select("node", "old", F.least("root", "further").alias("root")))
-        roots = lower.select("node", "root")
+        release(before)
+        before, roots = lower, lower.select("node", "root")
         if lower.where("old != root").isEmpty():
+            release(both)
             return roots
 
 
@@ -179,15 +188,22 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``doc_id, text_hash, n_shingles`` and the ``first`` id and text hash of its
     group, which is null if the document has no shingles or its group no id."""
     signed = cut_lineage(_signatures(docs, size, percent))
-    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("node", "n_shingles", "rare").agg(
-        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS))))
-    posts = _posts(groups)
-    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node", "n_shingles")).alias("centre")) \
+    # Each set gets a number: its name would be most of every row made from its tokens.
+    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("name", "n_shingles", "rare").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS)))
+        .withColumn("node", F.monotonically_increasing_id()))
+    members = cut_lineage(signed.select("doc_id", "text_hash", "n_shingles", "name"))
+    release(signed)
+    spread = _posts(groups)
+    shared = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node", "n_shingles")).alias("centre")) \
         .where("n > 1").select("token", F.col("centre.node").alias("a"), F.col("centre.n_shingles").alias("n_a"))
-    posts = cut_lineage(posts.join(shared, "token"))
+    posts = cut_lineage(spread.join(shared, "token"))
+    release(spread)
 
+    # Each set is compared with one text first, the one that most of its tokens lead to.
     alike = 100 * F.least("n_shingles", "n_a") >= percent * F.greatest("n_shingles", "n_a")
-    stars = posts.where((F.col("node") != F.col("a")) & alike).select("a", F.col("node").alias("b")).distinct()
+    stars = posts.where((F.col("node") != F.col("a")) & alike).groupBy("node", "a").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("node").agg(F.max(F.struct("n", "a")).alias("centre")).select("centre.a", F.col("node").alias("b"))
     edges = _verified(docs, groups, stars, size, percent)
     roots = components(edges)
     # What the stars leave apart: pairs of a token's documents in different components. Rare
@@ -195,11 +211,13 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     # has all its rare tokens (``full``), so they limit what the two can have in common. Prefixes
     # with a frequent token are all full: pairs that meet there and at no rare token have only
     # frequent tokens in common.
-    alone = F.least("rare", "length") - F.count_if(F.col("place") < F.col("rare")).over(Window.partitionBy("node"))
+    length = F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1").cast("int")
+    alone = F.least("rare", length) - F.count_if(F.col("place") < F.col("rare")).over(Window.partitionBy("node"))
     missing = F.when(F.col("place") < F.col("rare"), alone).otherwise(F.col("rare"))
     placed = cut_lineage(posts.withColumn("most", F.col("n_shingles") - missing).join(roots, "node", "left").select(
-        "token", F.struct("node", "n_shingles", "most", (F.col("rare") <= F.col("length")).alias("full"),
+        "token", F.struct("node", "n_shingles", "most", (F.col("rare") <= length).alias("full"),
                           F.coalesce("root", "node").alias("root")).alias("x")))
+    release(posts)
     open_tokens = placed.groupBy("token").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
     left = placed.join(open_tokens.select("token"), "token")
     enough = lambda most: (100 + percent) * F.col(most) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
@@ -209,11 +227,14 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
         & (~F.col("y.full") | enough("x.most")) & (~F.col("x.full") | enough("y.most"))) \
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = _verified(docs, groups, apart, size, percent)
+    release(placed)
     roots = components(edges.union(more)) if not more.isEmpty() else roots
 
-    named = groups.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = named.join(named.groupBy("root").agg(F.min("least").alias("first")), "root").select("node", "first")
-    return signed.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").drop("node")
+    named = groups.select("name", "node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = named.join(named.groupBy("root").agg(F.min("least").alias("first")), "root").select("name", "first")
+    linked = cut_lineage(members.join(named, "name", "left").drop("name"))
+    release(groups, members)
+    return linked
 
 
 def _posts(groups: DataFrame) -> DataFrame:
@@ -229,12 +250,11 @@ def _posts(groups: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(sizes)), sizes)[kept]
             place = kept - (np.cumsum(sizes, dtype=np.int64) - sizes)[row]
             own = batch.select(["node", "n_shingles", "rare"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array(sizes[row].astype(np.int32)), pa.array(place.astype(np.int32)), tokens.take(pa.array(kept))],
-                ["node", "n_shingles", "rare", "length", "place", "token"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(place.astype(np.int32)), tokens.take(pa.array(kept))],
+                                             ["node", "n_shingles", "rare", "place", "token"])
 
-    return cut_lineage(groups.select("node", "n_shingles", "rare", "prefix0").mapInArrow(
-        spread, "node string, n_shingles long, rare long, length int, place int, token long"))
+    return cut_lineage(groups.select("node", F.col("n_shingles").cast("int"), F.col("rare").cast("int"), "prefix0").mapInArrow(
+        spread, "node long, n_shingles int, rare int, place int, token long"))
 
 
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -243,20 +263,18 @@ def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, p
     # Prefixes are long, so only those of sets in a pair are shuffled.
     met = possible_members(groups.withColumn("hash", F.xxhash64("node")), "hash",
                            pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("hash")))
-    side = lambda name: met.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                      *(F.col(f"prefix{i}").alias(f"{name}{i}") for i in range(1, ORDERS)))
+    side = lambda name: met.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("least").alias(f"least_{name}"),
+                                   *(F.col(f"prefix{i}").alias(f"{name}{i}") for i in range(1, ORDERS)))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b") \
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     for i in range(1, ORDERS):
         pairs = pairs.where(F.arrays_overlap(f"a{i}", f"b{i}"))
-    pairs = cut_lineage(pairs.select("a", "b", "n_a", "n_b"))
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = groups.select("node", F.col("least.doc_id").alias("doc_id")).join(nodes, "node").where("doc_id IS NOT NULL")
-    sets = cut_lineage(_sets(docs.select("doc_id", "text"), wanted, size))
+    pairs = cut_lineage(pairs.select("a", "b", "n_a", "n_b", "least_a", "least_b"))
+    # Few texts are the first of a pair, so mostly one set travels for each pair.
+    firsts = _with_sets(docs, pairs.select("least_a.*", "a").distinct(), size, "s").dropDuplicates(["a"])
+    seconds = _with_sets(docs, pairs.select("least_b.*", "a", "b", "n_a", "n_b"), size, "t")
     common = F.size(F.array_intersect("s", "t"))
-    return cut_lineage(pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a")
-                       .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("t")), "b")
-                       .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
+    return cut_lineage(seconds.join(firsts, "a").where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
