@@ -4,18 +4,22 @@ The page is parsed into elements with the tags that HTML lets authors leave out,
 visible character is written: blocks start new lines, paragraphs and headings stand apart,
 list items carry their bullet or number at their depth, table cells are aligned in columns,
 and preformatted text keeps its spaces. Drawings show their labels, formulas their symbols, and
-selections what is chosen or, as a list box, all options. Scripts, styles, the head and elements
-that are hidden by attribute or inline style show nothing.
+selections what is chosen or, as a list box, all options, and buttons and text fields their value.
+Scripts, styles, the head and elements that are hidden by attribute or inline style show nothing;
+a visible element inside an invisible one is shown.
 
 A null page stays null; an empty page or one that shows nothing gives an empty text. Broken
 markup never fails: unclosed elements end with their parent or the page, stray end tags are
-ignored, and a "<" that begins no tag is text.
+ignored, and a "<" that begins no tag is text. As in browsers, elements that are nested very deeply
+stand beside each other at the greatest depth: they keep their text, order and lines.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -29,12 +33,18 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:
 _LOOSE_TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# The greatest depth of the tree, and the calls that laying it out may take.
+TREE_DEPTH = 512
+_CALLS = 5 * TREE_DEPTH
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist "
                    "object audio video canvas".split())
+# Kinds of input that show their value.
+SHOWS_VALUE = frozenset("submit reset button text search email url tel number".split())
 # What drawings and formulas hold without showing it in place.
 HIDDEN_IN = {"svg": frozenset("defs desc metadata symbol clippath mask marker pattern".split()),
              "math": frozenset("annotation annotation-xml mphantom".split())}
@@ -74,10 +84,13 @@ _SCOPE = frozenset(["table"])
 class Element:
     """One element: its name, attributes where they matter (all of selections'), and children (texts or elements)."""
 
-    __slots__ = ("name", "hidden", "start", "own", "children")
+    __slots__ = ("name", "hidden", "visible", "start", "span", "own", "children")
 
-    def __init__(self, name: str, hidden: bool = False, start: int = 1, own: dict[str, str] | None = None) -> None:
-        self.name, self.hidden, self.start, self.own = name, hidden, start, own
+    def __init__(self, name: str, hidden: bool = False, own: dict[str, str] | None = None) -> None:
+        self.name, self.hidden, self.own = name, hidden, own
+        # Whether its own text is seen; None until it is known from the parent.
+        self.visible: bool | None = None
+        self.start, self.span = 1, (1, 1)
         self.children: list[str | Element] = []
 
 
@@ -85,15 +98,27 @@ def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): unescape((m[2] or "").strip("\"'")) for m in _ATTRIBUTE.finditer(source)}
 
 
+def _number(own: dict[str, str], name: str, least: int, most: int) -> int:
+    value = own.get(name, "")
+    return min(max(int(value), least), most) if re.fullmatch(r"-?[0-9]{1,9}", value) else 1
+
+
 def _element(name: str, source: str) -> Element:
     selection = name in ("select", "optgroup", "option")
     if "=" not in source and "hidden" not in source.lower() and not selection:
         return Element(name, name in HIDDEN)
     own = _attributes(source)
-    hidden = name in HIDDEN or "hidden" in own or bool(_HIDING_STYLE.search(own.get("style", "")))
-    start = own.get("start", "") if name == "ol" else ""
-    return Element(name, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1,
-                   own if selection else None)
+    style = own.get("style", "")
+    element = Element(name, name in HIDDEN or "hidden" in own or bool(_NO_DISPLAY.search(style)), own if selection else None)
+    if found := _VISIBILITY.findall(style):
+        element.visible = found[-1].lower() == "visible"
+    if name == "ol":
+        element.start = _number(own, "start", -10 ** 9, 10 ** 9)
+    elif name in ("td", "th"):
+        element.span = _number(own, "colspan", 1, 1000), _number(own, "rowspan", 1, 65534)
+    elif name == "input" and own.get("value") and own.get("type", "text").lower() in SHOWS_VALUE:
+        element.children = [" ", own["value"], " "]
+    return element
 
 
 class _Open:
@@ -101,6 +126,7 @@ class _Open:
 
     def __init__(self, root: Element) -> None:
         self.stack, self.count = [root], Counter()
+        root.visible = True
 
     def push(self, element: Element) -> None:
         self.stack.append(element)
@@ -116,7 +142,7 @@ class _Open:
         if self.stack[-1].name in HOLDS_ONLY and text.strip(" \t\n\r\f"):
             self.make_room()
         # A drawing shows only the text of its labels.
-        if not self.count["svg"] or self.count["text"] or self.count["foreignobject"]:
+        if self.stack[-1].visible and (not self.count["svg"] or self.count["text"] or self.count["foreignobject"]):
             self.stack[-1].children.append(text)
 
     def foreign(self) -> bool:
@@ -193,10 +219,20 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
         still_open.close(*IMPLIED_END[name])
     if name in ("td", "th") and still_open.stack[-1].name in ("table", "thead", "tbody", "tfoot"):
         row = Element("tr")
+        row.visible = still_open.stack[-1].visible
         still_open.stack[-1].children.append(row)
         still_open.push(row)
     element = _element(name, attributes)
     parent = still_open.stack[-1]
+    if element.visible is None:
+        element.visible = parent.visible
+    if not element.visible:
+        element.children = []
+        if element.own:
+            element.own.pop("label", None)
+    if len(still_open.stack) > TREE_DEPTH:
+        element.hidden |= parent.hidden
+        parent = still_open.stack[TREE_DEPTH - 1]
     apart = parent.name in STACKED or name == "text" and still_open.count["svg"]
     parent.children += [" ", element, " "] if apart else [element]
     if still_open.foreign() or name in HIDDEN_IN:
@@ -207,7 +243,8 @@ def _take_tag(html: str, at: int, name: str, ends: bool, attributes: str, still_
     if name in RAW:
         close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
         raw = html[at:close.start() if close else len(html)]
-        element.children.append(unescape(raw) if name == "textarea" else raw)
+        if element.visible:
+            element.children.append(unescape(raw) if name == "textarea" else raw)
         return close.end() if close else len(html)
     if name not in VOID:
         still_open.push(element)
@@ -280,17 +317,42 @@ def _outside_cells(table: Element) -> Iterator[str | Element]:
             yield child
 
 
-def _table(table: Element, depth: int) -> list[str]:
-    rows = [[_lines(cell.children, depth + 1) or [""] for cell in row] for row in _rows(table)]
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i:i + 1] = [max([widths[i] if i < len(widths) else 0, *map(_width, cell)])]
+def _table(table: Element) -> list[str]:
+    # Each cell goes to the first column that no earlier cell of its row or from above covers.
+    rows, above = [], []
+    for row in _rows(table):
+        placed, column, at, below = [], 0, 0, [(start, end, left - 1) for start, end, left in above if left > 1]
+        for cell in row:
+            while at < len(above) and above[at][0] <= column:
+                column = max(column, above[at][1])
+                at += 1
+            across, down = cell.span
+            placed.append((column, column + across, _lines(cell.children) or [""]))
+            if down > 1:
+                below.append((column, column + across, down - 1))
+            column += across
+        rows.append(placed)
+        above = sorted(below)
+    # Only columns in which a cell begins take room.
+    columns = sorted({start for row in rows for start, _, _ in row})
+    rows = [[(bisect_left(columns, start), bisect_left(columns, end), lines) for start, end, lines in row] for row in rows]
+    begins = [0] * (len(columns) + 1)
+    cells = sorted(((end, start, max(map(_width, lines))) for row in rows for start, end, lines in row))
+    at = 0
+    for end in range(1, len(begins)):
+        begins[end] = begins[end - 1] + 2
+        while at < len(cells) and cells[at][0] == end:
+            begins[end] = max(begins[end], begins[cells[at][1]] + cells[at][2] + 2)
+            at += 1
     lines = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c + " " * (widths[i] - _width(c)) for i, c in enumerate(cells)).rstrip())
+        for k in range(max((len(cell) for _, _, cell in row), default=0)):
+            line, width = [], 0
+            for start, _, cell in row:
+                if k < len(cell) and cell[k]:
+                    line += [" " * (begins[start] - width), cell[k]]
+                    width = begins[start] + _width(cell[k])
+            lines.append("".join(line).rstrip())
     return lines
 
 
@@ -322,23 +384,26 @@ def _shown(node: Element) -> list[str | Element]:
     return [" ", *_shown(chosen), " "] if chosen else []
 
 
-# Deeper elements than this are laid out as plain text in their block.
-MAX_DEPTH = 150
-
-
-def _plain(element: Element) -> Iterator[str]:
-    stack: list[str | Element] = [element]
+def _preformatted(element: Element) -> str:
+    """The text of an element that keeps its spaces; blocks in it have lines of their own."""
+    parts: list[str] = []
+    stack: list[str | Element | None] = [*reversed(element.children)]
     while stack:
         node = stack.pop()
-        if isinstance(node, str):
-            yield node
+        if node is None:
+            if parts and not parts[-1].endswith("\n"):
+                parts.append("\n")
+        elif isinstance(node, str):
+            parts += [node] if node else []
+        elif node.name == "br":
+            parts.append("\n")
         elif not node.hidden:
-            if node.name in BLOCK or node.name == "br":
-                yield " "
-            stack += reversed(_shown(node))
+            edge = [None] if node.name in BLOCK else []
+            stack += [*edge, *reversed(_shown(node)), *edge]
+    return "".join(parts)
 
 
-def _lay_out(page: _Page, nodes: list[str | Element], depth: int) -> None:
+def _lay_out(page: _Page, nodes: list[str | Element]) -> None:
     for node in nodes:
         if isinstance(node, str):
             page.write(node)
@@ -346,56 +411,59 @@ def _lay_out(page: _Page, nodes: list[str | Element], depth: int) -> None:
         name = node.name
         if node.hidden:
             continue
-        if depth > MAX_DEPTH:
-            page.write("".join(_plain(node)))
-        elif name == "br":
+        if name == "br":
             page.end_line(always=True)
         elif name not in BLOCK:
-            _lay_out(page, _shown(node), depth + 1)
+            _lay_out(page, _shown(node))
         else:
             page.end_line()
             page.apart |= name in SPACED
             if name == "pre":
-                page.add("".join(_plain(node)).strip("\n").split("\n"))
+                page.add(_preformatted(node).strip("\n").split("\n"))
             elif name in ("ul", "ol", "menu", "dir"):
-                _list(page, node, depth)
+                _list(page, node)
             elif name == "table":
-                _lay_out(page, list(_outside_cells(node)), depth + 1)
+                _lay_out(page, list(_outside_cells(node)))
                 page.end_line()
-                if lines := _table(node, depth):
+                if lines := _table(node):
                     page.add(lines)
             elif name in ("dd", "blockquote"):
-                if lines := _lines(node.children, depth + 1):
+                if lines := _lines(node.children):
                     page.add(["  " + line if line else line for line in lines])
             else:
-                _lay_out(page, _shown(node), depth + 1)
+                _lay_out(page, _shown(node))
                 page.end_line()
             page.apart |= name in SPACED
 
 
-def _list(page: _Page, node: Element, depth: int) -> None:
+def _list(page: _Page, node: Element) -> None:
     number = node.start
     for child in node.children:
         if isinstance(child, Element) and child.name == "li" and not child.hidden:
             mark = f"{number}. " if node.name == "ol" else "* "
             number += 1
-            if lines := _lines(child.children, depth + 1):
+            if lines := _lines(child.children):
                 page.end_line()
                 page.add([mark + lines[0], *(" " * len(mark) + line if line else line for line in lines[1:])])
         else:
-            _lay_out(page, [child], depth + 1)
+            _lay_out(page, [child])
     page.end_line()
 
 
-def _lines(nodes: list[str | Element], depth: int) -> list[str]:
+def _lines(nodes: list[str | Element]) -> list[str]:
     page = _Page()
-    _lay_out(page, nodes, depth)
+    _lay_out(page, nodes)
     return page.finish()
 
 
 def visible_text(html: str) -> str:
     """All text that a page shows, with its layout."""
-    return "\n".join(_lines(parse(html).children, 0)).strip("\n")
+    before = sys.getrecursionlimit()
+    sys.setrecursionlimit(before + _CALLS)
+    try:
+        return "\n".join(_lines(parse(html).children)).strip("\n")
+    finally:
+        sys.setrecursionlimit(before)
 
 
 def render(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:

@@ -171,6 +171,28 @@ def test_layout():
         layout.visible_text(broken)
 
 
+def test_layout_holds_at_any_depth():
+    inside = "one<ul><li>two</ul><table><tr><td>a<td>b<tr><td>c<td>d</table>"
+    for depth in (0, 160, 400):
+        assert layout.visible_text("<div>" * depth + inside) == "one\n\n* two\n\na  b\nc  d"
+    deep = layout.visible_text("<ul><li>a" * 3000 + "<p style='display:none'><b>no</b></p><div>b<div>c")
+    assert deep.split() == [w for w in deep.split() if w in ("*", "a", "b", "c")] and deep.count("a") == 3000
+    assert [line.strip() for line in deep.split("\n")][-2:] == ["b", "c"]
+
+
+def test_preformatted_text_visibility_and_values():
+    for page, text in (
+            ("<pre>a<br>b</pre>", "a\nb"), ("x<pre>\n a  b\n  c<div>d</div>e</pre>y", "x\n\n a  b\n  c\nd\ne\n\ny"),
+            ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>", "yes"),
+            ("<div style='display:none'>no<b style='visibility:visible'>no</b></div>", ""),
+            ("<p style='visibility:hidden'><textarea>no</textarea><input value=no><select><option label=no></select></p>a", "a"),
+            ("a<input type=submit value='Send &amp; go'>b<input type=hidden value=no><input type=checkbox value=no>", "a Send & go b"),
+            ("<table><tr><td colspan=2>ab<td>c<tr><td>ddd<td>e<td>f</table>", "ab      c\nddd  e  f"),
+            ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+            ("<table><tr><td colspan=1000>wide text<tr><td>a<td>b</table>", "wide text\na  b")):
+        assert layout.visible_text(page) == text, page
+
+
 def test_content_ends_an_open_head():
     for page in ("<head><title>T</title><p>Text <b>here</b>", "<html><head>\n<meta charset=utf-8><style>p{}</style>\nText <b>here</b>",
                  "<head><script>1</script></br>Text here"):
