@@ -1,12 +1,13 @@
 """Personal data: fixed formats first, then identifiers that only their surroundings give away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their format.
-They are the seeds of a bootstrap over the whole corpus. The words before an identifier
-induce patterns ("phone", "card no"); patterns and the values they introduce form a graph.
-Spark scores it in turns: a pattern is as trustworthy as the share of its occurrences, in the
-whole corpus, that introduce trusted values of one kind, and a value is as trustworthy as the
-best pattern that introduces it. Patterns that end up reliable then reveal values in no known format, such
-as an extension or a masked address.
+They are the seeds of a bootstrap over the whole corpus, together with long random strings, which
+may be keys or passwords but count only where a reliable pattern ("token") introduces them. The
+words before an identifier induce patterns ("phone", "card no"); patterns and the values they
+introduce form a graph. Spark scores it in turns: a pattern is as trustworthy as the share of its
+occurrences, in the whole corpus, that introduce trusted values of one kind, and a value is as
+trustworthy as the best pattern that introduces it. Patterns that end up reliable then reveal
+values in no known format, such as an extension or a masked address.
 
 Candidates are words with a digit or "@". Each pattern that counts must introduce at least
 ``MIN_SEEDS`` different seeds, however large the corpus is. Their number grows with it, so they
@@ -31,6 +32,7 @@ from brandscope.llm.arrays import (PUNCTUATION, SubstringHashes, chunks, lower_a
 from brandscope.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 SPANS = "array<struct<kind:string,start:int,end:int,formatted:boolean>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -42,6 +44,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CANDIDATE = re.compile(r"[^\s]*[0-9@][^\s]*")
+# Letters and digits mixed, too long for a word or a number.
+_RANDOM = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/=-]{20,}")
 _EDGES = "\"'()[]{}<>,;:.!?"
 _CONTEXT = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
 # Words further back than this many characters aren't part of a pattern.
@@ -126,7 +130,7 @@ def _mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for text in batch.to_pylist():
             spans = formatted_spans(text or "")
             known = [(kind_, a, b) for kind_, a, b in spans]
-            known += [(None, a, b) for a, b in _candidates(text or "", spans)]
+            known += [(SECRET if _RANDOM.fullmatch(text, a, b) else None, a, b) for a, b in _candidates(text or "", spans)]
             rows.append([{"pattern": p, "value": text[a:b], "kind": k}
                          for k, a, b in known for p in introductions(text, a)])
         yield pa.array(rows, kind)
@@ -208,7 +212,7 @@ def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[str, int, int,
             kind = next((patterns[p] for p in introductions(text, start) if p in patterns), None)
             if kind:
                 found.append((kind, start, end, False))
-    return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
+    return sorted(found, key=lambda s: ((*KINDS, SECRET).index(s[0]), s[1]))
 
 
 def _with_patterns(docs: DataFrame, column: str, work: Callable[[str | None, dict[str, str]], object],

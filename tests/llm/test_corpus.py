@@ -149,6 +149,17 @@ def test_patterns_reveal_unknown_identifiers(spark, docs, nothing):
     assert pii.redacted(docs).count() == docs.count() and pii.find_spans(nothing).count() == 0
 
 
+def test_random_strings_are_secrets_where_a_pattern_says_so(spark):
+    """All tokens are made up."""
+    secret = lambda i: f"{random.Random(i).getrandbits(160):040x}"
+    rows = [(i, f'{prose(i, 9)} token = "{secret(i)}" {prose(-i, 9)}') for i in range(20)]
+    clean = [(100 + i, f"{prose(i, 9)} {secret(-i - 1)} room {i}") for i in range(3)]
+    texts = dict([*rows, *clean])
+    got = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["spans"]]
+           for r in pii.find_spans(spark.createDataFrame([*rows, *clean], "doc_id long, text string")).collect()}
+    assert got == {i: [("secret", secret(i))] if i < 100 else [] for i in texts}
+
+
 def test_patterns_count_at_any_size_and_number(spark):
     """All numbers are made up: many copies of a text full of them, and a pattern with few seeds."""
     known = [(i, f"{prose(i, 9)} my phone number +1 555 010 {1000 + i} {prose(-i, 9)}") for i in range(8)]
