@@ -216,7 +216,7 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     missing = F.when(F.col("place") < F.col("rare"), alone).otherwise(F.col("rare"))
     placed = cut_lineage(posts.withColumn("most", F.col("n_shingles") - missing).join(roots, "node", "left").select(
         "token", F.struct("node", "n_shingles", "most", (F.col("rare") <= length).alias("full"),
-                          F.coalesce("root", "node").alias("root")).alias("x")))
+                          F.greatest(length - F.col("rare"), F.lit(0)).alias("frequent"), F.coalesce("root", "node").alias("root")).alias("x")))
     release(posts)
     open_tokens = placed.groupBy("token").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
     left = placed.join(open_tokens.select("token"), "token")
@@ -225,7 +225,8 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
         (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
         & enough("x.n_shingles") & enough("y.n_shingles")
         & (~F.col("y.full") | enough("x.most")) & (~F.col("x.full") | enough("y.most"))) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _least_shared(percent).alias("least")) \
+        .agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("a", "b")
     more = _verified(docs, groups, apart, size, percent)
     release(placed)
     roots = components(edges.union(more)) if not more.isEmpty() else roots
@@ -237,6 +238,15 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return linked
 
 
+def _least_shared(percent: int) -> Column:
+    """How many prefix tokens ``x`` and ``y`` have to share to be similar. Of the two prefixes,
+    take the one that ends first in the order: what its set shares with the other one is in both
+    prefixes, or behind its own. Long sets need many shared tokens, so one common passage doesn't
+    bring them together. Rows of frequent tokens may have been ruled out, so all of them count."""
+    return F.expr(f"""ceil({percent} * (x.n_shingles + y.n_shingles) / {100 + percent})
+        - ceil({percent} * greatest(x.n_shingles, y.n_shingles) / 100) + 1 - least(x.frequent, y.frequent)""")
+
+
 def _posts(groups: DataFrame) -> DataFrame:
     """A row for each prefix token that several sets may have, with its place. Most tokens are in
     one set only: they are counted by themselves and don't take the rest of the row along."""
