@@ -1,9 +1,11 @@
-"""Vectors for customers that a trained model doesn't know.
+"""Vectors for customers that a trained model doesn't know, and what a score is made of.
 
 A customer's vector is the solution of a small regularised system over the brands they bought,
 with the model's brand vectors held fixed. This is the step that training itself does for each
 customer, so a folded-in vector can be scored like a trained one and the model stays as it is.
 
+The same system tells how much each purchase adds to the score of a brand.
+
 The sums of each system are ordinary aggregations, partial before the shuffle, so a customer with
 very many brands costs no more memory than others. The systems are solved many at a time.
 """
@@ -16,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brandscope.functions.columns import log_rating
-from brandscope.functions.matrices import vectors
+from brandscope.functions.matrices import candidate_matrix, vectors
 from brandscope.operators.joins import bounded_broadcast
 
 
@@ -36,20 +39,16 @@ def symmetric(upper: np.ndarray, rank: int) -> np.ndarray:
     return whole
 
 
-def fold_in(purchases: DataFrame, brand_factors: DataFrame, id_col: str = "party_id",
-            reg_param: float = 0.1, alpha: float = 1.0) -> DataFrame:
-    """``id_col, features`` from ``purchases`` (``id_col, brand_id, txn``, a row per pair).
-
-    Only counts above zero of brands with a vector take part; customers without any have no row."""
+def _systems(purchases: DataFrame, brand_factors: DataFrame, id_col: str,
+             alpha: float) -> tuple[np.ndarray, DataFrame, DataFrame] | None:
+    """What all customers' systems share, the purchases that count with the vector ``y`` and the
+    confidence ``c`` of each, and their sums per customer. None if no brand has a vector."""
     brands = brand_factors.select("brand_id", F.col("features").cast("array<double>").alias("y"))
     first = brands.first()
-    kind = purchases.schema[id_col].dataType.simpleString()
     if first is None:
-        return purchases.sparkSession.createDataFrame([], f"{id_col} {kind}, features array<double>")
+        return None
     rank = len(first["y"])
     everyone = brands.agg(F.array(*map(F.sum, _products(rank)))).first()[0]
-    gram = symmetric(np.array([everyone]), rank)[0]
-
     size = brands.count()
     bought = purchases.where("txn > 0").join(bounded_broadcast(brands, size, 8 * rank * size), "brand_id") \
         .withColumn("c", F.lit(float(alpha)) * log_rating(F.col("txn")))
@@ -57,16 +56,74 @@ def fold_in(purchases: DataFrame, brand_factors: DataFrame, id_col: str = "party
         F.array(*(F.sum(F.col("c") * product) for product in _products(rank))).alias("b"),
         F.array(*(F.sum((F.col("c") + 1) * F.col("y")[i]) for i in range(rank))).alias("right"),
         F.count(F.lit(1)).cast("double").alias("n"))
+    return symmetric(np.array([everyone]), rank)[0], bought, sums
+
+
+def _left_sides(batch: pa.RecordBatch, gram: np.ndarray, reg_param: float) -> np.ndarray:
+    """The matrix of each customer's system."""
+    rank, n = len(gram), batch.column("n").to_numpy()
+    return gram + symmetric(vectors(batch.column("b")), rank) + reg_param * n[:, None, None] * np.eye(rank)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
+
+
+def fold_in(purchases: DataFrame, brand_factors: DataFrame, id_col: str = "party_id",
+            reg_param: float = 0.1, alpha: float = 1.0) -> DataFrame:
+    """``id_col, features`` from ``purchases`` (``id_col, brand_id, txn``, a row per pair).
+
+    Only counts above zero of brands with a vector take part; customers without any have no row."""
+    schema = f"{id_col} {purchases.schema[id_col].dataType.simpleString()}, features array<double>"
+    systems = _systems(purchases, brand_factors, id_col, alpha)
+    if systems is None:
+        return purchases.sparkSession.createDataFrame([], schema)
+    gram, _, sums = systems
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
+            if batch.num_rows:
+                found = np.linalg.solve(_left_sides(batch, gram, reg_param), vectors(batch.column("right"))[:, :, None])
+                yield pa.RecordBatch.from_arrays([batch.column(id_col), _lists(found[:, :, 0])], [id_col, "features"])
+
+    return sums.mapInArrow(solve, schema)
+
+
+def score_reasons(ranked: DataFrame, purchases: DataFrame, brand_factors: DataFrame, candidates: DataFrame,
+                  places: int = 3, reg_param: float = 0.1, alpha: float = 1.0) -> DataFrame:
+    """The purchases that add most to the score of each ranked brand: ``cust_id, target_id, place,
+    brand_id, contribution, score``, places from 1, equal contributions by brand id.
+
+    ``ranked`` holds a customer's brands to explain, ``candidates`` their vectors; the model's
+    settings are those it was trained with. The contributions of all of a customer's purchases add
+    up to the score. Customers without purchases that count have no row."""
+    systems = _systems(purchases, brand_factors, "cust_id", alpha)
+    if systems is None:
+        return purchases.sparkSession.createDataFrame(
+            [], "cust_id int, target_id int, place int, brand_id int, contribution double, score double")
+    gram, bought, sums = systems
+    ids, targets = candidate_matrix(candidates)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ranked")
+            explained = lists.flatten()
+            if not len(explained):
                 continue
-            n = batch.column("n").to_numpy()
-            left = gram + symmetric(vectors(batch.column("b")), rank) + reg_param * n[:, None, None] * np.eye(rank)
-            found = np.linalg.solve(left, vectors(batch.column("right"))[:, :, None])
-            ends = np.arange(len(n) + 1, dtype=np.int32) * np.int32(rank)
+            target = explained.field("brand_id")
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            vector = targets[np.searchsorted(ids, target.to_numpy())]
+            weights = np.linalg.solve(_left_sides(batch, gram, reg_param)[owner], vector[:, :, None])[:, :, 0]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))], [id_col, "features"])
-
-    return sums.mapInArrow(solve, f"{id_col} {kind}, features array<double>")
+                [batch.column("cust_id").take(pa.array(owner)), target, explained.field("score"), _lists(weights)],
+                ["cust_id", "target_id", "score", "w"])
+
+    weights = ranked.join(sums, "cust_id").select("cust_id", "ranked", "b", "n") \
+        .mapInArrow(weigh, "cust_id int, target_id int, score double, w array<double>")
+    product = sum((F.col("w")[i] * F.col("y")[i] for i in range(1, len(gram))), F.col("w")[0] * F.col("y")[0])
+    order = Window.partitionBy("cust_id", "target_id").orderBy(F.desc("contribution"), "brand_id")
+    return bought.join(weights, "cust_id").withColumn("contribution", (1 + F.col("c")) * product) \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= places) \
+        .select("cust_id", "target_id", "place", "brand_id", "contribution", "score")

@@ -684,6 +684,30 @@ JOIN buyers x ON x.brand_id = a.brand_id JOIN buyers y ON y.brand_id = b.brand_i
 WHERE a.brand_id IN (SELECT brand_id FROM targets)
 GROUP BY a.brand_name, b.brand_name"""
 
+MONTHLY_CUSTOMER_FLOW_SQL = _with(*BASE, TARGETS) + r""",
+dated AS (
+  SELECT party_id, brand_name, txn,
+         CAST(try_strptime(regexp_extract(source_file, '^[^_]*_([0-9]{6})', 1), '%Y%m') AS DATE) AS month
+  FROM rows_all),
+active AS (
+  SELECT party_id, brand_name, month FROM dated
+  WHERE month IS NOT NULL AND brand_name IN (SELECT brand_name FROM targets)
+  GROUP BY ALL HAVING sum(txn) > 0),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM dated),
+told AS (
+  SELECT t.brand_name, m.month, p.party_id, bool_or(a.month = m.month) AS now,
+         bool_or(a.month = m.month - INTERVAL 1 MONTH) AS last, bool_or(a.month < m.month) AS ever
+  FROM targets t CROSS JOIN months m
+  LEFT JOIN (SELECT DISTINCT party_id, brand_name FROM active) p USING (brand_name)
+  LEFT JOIN active a ON a.party_id = p.party_id AND a.brand_name = t.brand_name
+  GROUP BY ALL)
+SELECT brand_name, month, count(*) FILTER (WHERE now) AS n_active,
+       count(*) FILTER (WHERE now AND NOT ever) AS n_new, count(*) FILTER (WHERE now AND last) AS n_kept,
+       count(*) FILTER (WHERE now AND ever AND NOT last) AS n_back,
+       count(*) FILTER (WHERE last AND NOT now) AS n_lost
+FROM told GROUP BY brand_name, month"""
+
 NEW_BRAND_HIT_RATE_BY_ACTIVITY_SQL = _with(*EVALUATED, COHORT) + r""",
 per_customer AS (
   SELECT cust_id, count(*) FILTER (WHERE NOT is_repeat) AS n_new,
@@ -814,6 +838,7 @@ EXPECTED_SQL: dict[str, str] = {
     "hit_rate_by_brand_popularity": HIT_RATE_BY_BRAND_POPULARITY_SQL,
     "campaign_audience": CAMPAIGN_AUDIENCE_SQL,
     "target_co_purchases": TARGET_CO_PURCHASES_SQL,
+    "monthly_customer_flow": MONTHLY_CUSTOMER_FLOW_SQL,
     "new_brand_hit_rate_by_activity": NEW_BRAND_HIT_RATE_BY_ACTIVITY_SQL,
     "brand_variant_merge": BRAND_VARIANT_MERGE_SQL,
 }

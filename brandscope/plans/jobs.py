@@ -21,6 +21,7 @@ from brandscope.operators import campaigns as cp
 from brandscope.operators import evaluation as ev
 from brandscope.operators import filters as fl
 from brandscope.operators import foldin as fi
+from brandscope.operators import lifecycle as lc
 from brandscope.operators import model as md
 from brandscope.operators import prepare as pr
 from brandscope.operators import quality as qa
@@ -364,13 +365,18 @@ def target_audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_with_trained_model(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Rank the candidates with a really trained and saved model."""
-    flow = _flow(spark, tables_dir)
     path = job_dir(spark, tables_dir, "rank_with_trained_model", out_dir)
+    return rk.rank_long(_trained_rankings(spark, tables_dir, _flow(spark, tables_dir), path)[2])
+
+
+def _trained_rankings(spark: SparkSession, tables_dir: str, flow: RecommenderFlow,
+                      path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Train and save a model and its rankings: brand vectors, candidates and ranked lists."""
     _train(spark, tables_dir, flow, path)
     model = md.load_model(f"{path}/model")
     candidates = rk.target_factors(md.brand_factors(model), flow.targets)
     ranked = rk.rank_arrays(md.customer_factors(model), candidates)
-    return rk.rank_long(_write_read(ranked, f"{path}/rankings"))
+    return md.brand_factors(model), candidates, _write_read(ranked, f"{path}/rankings")
 
 
 def ranking_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -855,6 +861,30 @@ def target_co_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
         "target_name", "brand_name", "n_target", "n_brand", "n_both", "lift")
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each customer's ten best target brands the three own purchases that add most to the
+    score, by name. The model, its rankings and the explanations are written."""
+    flow = _flow(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "explain_recommendations", out_dir)
+    brands, candidates, ranked = _trained_rankings(spark, tables_dir, flow, path)
+    reasons = fi.score_reasons(
+        ranked.select("cust_id", F.slice("ranked", 1, 10).alias("ranked")), flow.filtered.where("split = 'train'"), brands, candidates,
+        reg_param=md.DEFAULT_ALS["reg_param"], alpha=md.DEFAULT_ALS["alpha"])
+    names = flow.targets.select(F.col("brand_id").alias("target_id"), F.col("brand_name").alias("target_name"))
+    named = flow.named(reasons.join(names, "target_id").join(flow.customers.df, "cust_id"))
+    return _write_read(named.select("party_id", "target_name", "place", "brand_name", "contribution", "score"), f"{path}/reasons")
+
+
+def monthly_customer_flow(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers that each target brand wins, keeps, wins back and loses, month by month. Rows of
+    files whose name gives no month are set aside."""
+    flow = _flow(spark, tables_dir)
+    rows = feeds.wellformed_rows(flow.primary_raw, flow.secondary_raw, with_meta=True).withColumn("month", lc.file_month())
+    path = job_dir(spark, tables_dir, "monthly_customer_flow", out_dir)
+    rows.where("month IS NULL").drop("month").write.mode("overwrite").parquet(f"{path}/quarantine")
+    return lc.monthly_customer_flow(rows, flow.targets)
+
+
 def new_brand_hit_rate_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-brand hit rate among the first ten recommendations, per band of customer activity."""
     flow = _flow(spark, tables_dir)

@@ -17,7 +17,7 @@ TABLES = ("feed_primary", "feed_secondary_raw", "target_brands")
 ODD_CHECKED = ("pair_totals", "prepare_interactions", "customer_filter_stage",
                "rank_target_brands", "percentile_rank_report", "hit_rate_report",
                "feed_quality_report", "quarantine_report", "duplicate_feed_rows",
-               "brand_name_variants", "incremental_feed_refresh")
+               "brand_name_variants", "incremental_feed_refresh", "monthly_customer_flow")
 
 
 def _connection(folder: str):
