@@ -1,7 +1,8 @@
 """Structured Streaming versions of ingestion and running totals.
 
-Sources are file streams over the folder the extracts land in, one file per trigger, so
-files are taken in landing order. Sinks are ``foreachBatch`` functions that upsert into a
+Sources are file streams over the folder the extracts land in. All files that have landed since
+the last run are one batch, so a run merges into its table once, however many files there are.
+Sinks are ``foreachBatch`` functions that upsert into a
 versioned table with the micro-batch id as the version; together with the query's
 checkpoint (offsets and commits in the shared folder) this makes every job exactly-once
 across restarts: a stopped job resumes from its last committed batch and a replayed batch
@@ -21,12 +22,14 @@ from brandscope.sources.versioned import VersionedTable, additive_merge
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, table: str,
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one feed's extracts landing in ``landing_dir``, as single files or as the
-    folders of part files that Spark writes."""
-    return (spark.readStream.schema(feeds.SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{landing_dir.rstrip('/')}/{table}*"))
+    folders of part files that Spark writes. With ``files_per_trigger`` a batch has at most so
+    many files, and each batch rewrites the table that it is merged into."""
+    stream = spark.readStream.schema(feeds.SCHEMAS[table])
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{landing_dir.rstrip('/')}/{table}*")
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink) -> None:

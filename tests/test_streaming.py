@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from brandscope.plans import jobs
 from brandscope.streaming import ingest
@@ -68,3 +69,15 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables):
             .write.parquet(os.path.join(landing, f"{table}.parquet"))
     got = ingest.stream_pair_totals(spark, landing, tempfile.mkdtemp(prefix="stream-out-"))
     assert not diff_rows(got.collect(), jobs.pair_totals(spark, small_tables).collect())
+
+
+@pytest.mark.parametrize("job, table", [
+    ("stream_dictionary_growth", "customer_dictionary"),
+])
+def test_files_that_landed_together_are_merged_at_once(spark, small_tables, job, table):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    for name in ("feed_primary", "feed_secondary_raw"):
+        spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")).repartition(4) \
+            .write.parquet(os.path.join(landing, f"{name}.parquet"))
+    assert not getattr(ingest, job)(spark, landing, out).isEmpty()
+    assert [name for name in os.listdir(os.path.join(out, table)) if "=" in name] == ["version=0"]
