@@ -73,6 +73,7 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables):
 
 @pytest.mark.parametrize("job, table", [
     ("stream_dictionary_growth", "customer_dictionary"),
+    ("stream_late_row_monitor", "late_rows"),
     ("stream_brand_totals_upsert", "brand_totals"),
     ("stream_pair_totals", "pair_totals"),
 ])
