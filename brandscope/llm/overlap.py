@@ -1,17 +1,16 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
-Two texts link when their sets of shingles are similar enough. A pair that does so must share
-a token among the first few of either set, under any global order of tokens. Candidates are
-found under one order, and have to share such a prefix token under the other orders as well
-before their sets are compared. All orders put frequent tokens last and then go by different
-hashes, so prefixes hold rare tokens.
-
-Equal sets are one node from the start, so exact copies cost nothing. Each prefix token first
-links its documents to the one with the fewest rare tokens, usually the text that the others
-were made from. This joins groups of near copies without comparing all their pairs. Then the
-pairs that are still apart are compared, so no link is lost; most of those in a large group
-are ruled out by their counts of tokens that no other set has. The result is one row for each
-document with the smallest document id it is linked to, directly or not.
+Two texts link when their sets of shingles are similar enough. Hashes deal the shingles of a set
+into parts. Similar sets differ in few shingles, so with more parts than that they have whole parts
+in common. Candidates are found by equal parts: these hold several shingles each, so one common
+passage or a frequent phrase seldom brings two texts together. The parts with the fewest rare
+shingles aren't looked up; there are enough others.
+
+Equal sets are one node from the start, so exact copies cost nothing. Each part first links its
+documents to the one with the fewest rare shingles, usually the text that the others were made
+from. This joins groups of near copies without comparing all their pairs. Then the pairs that are
+still apart are compared, so no link is lost. The result is one row for each document with the
+smallest document id it is linked to, directly or not.
 
 Null texts and texts without words have no shingles and link with nothing; a text with fewer
 words than a shingle has one shingle, all its words. Rows with equal texts always link. Rows
@@ -36,7 +35,8 @@ from brandscope.session import cut_lineage, release
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-ORDERS = 3
+# Share of the parts, beyond those that similar sets must have, that aren't looked up.
+SPARE_PARTS = 0.25
 # Tokens in at least this share of the documents count as frequent. A text has a bounded number
 # of tokens on average, so the frequent ones are bounded however many documents there are.
 FREQUENT_SHARE = 1e-3
@@ -83,50 +83,56 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
 
 
-def _prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[int, list[np.ndarray]]:
-    """The number of rare tokens in a set, and its first tokens under each order, rare ones
-    first: as many as a similar set can't all miss."""
-    needed = -(-percent * len(tokens) // 100)
-    length = len(tokens) - needed + 1
-    if not len(tokens):
-        return 0, [tokens] * ORDERS
-    at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-    late = (frequent[at] == tokens) if len(frequent) else np.zeros(len(tokens), bool)
-    found = []
-    for order in range(ORDERS):
-        place = mix(tokens + np.uint64(order)) >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63)
-        first = np.argpartition(place, length - 1)[:length]
-        found.append(tokens[first[np.argsort(late[first], kind="stable")]])
-    return len(tokens) - int(late.sum()), found
+def band(n: int, percent: int) -> tuple[int, int]:
+    """Number and largest size of the band of set sizes that ``n`` is in. Similar sets are in the
+    same band or in neighbouring ones."""
+    number, most = 0, 100 // percent
+    while most < n:
+        number, most = number + 1, (most + 1) * 100 // percent
+    return number, most
+
+
+def part_keys(tokens: np.ndarray, rare: np.ndarray, most: int, percent: int) -> tuple[np.ndarray, int]:
+    """A hash of each part of a set, those with most ``rare`` tokens first, and how many of them to
+    look up. Two similar sets of at most ``most`` tokens share one of these."""
+    apart = 2 * most * (100 - percent) // (100 + percent)
+    spare = int(np.ceil(SPARE_PARTS * apart))
+    n = apart + 1 + spare
+    part = (mix(tokens + np.uint64(1)) % np.uint64(n)).astype(np.int64)
+    sums = mix(np.arange(n, dtype=np.uint64) + np.uint64(most << 32))
+    np.add.at(sums, part, mix(tokens ^ np.uint64(0x5DEECE66D)))
+    keys = mix(sums)
+    return keys[np.lexsort((keys, -np.bincount(part[rare], minlength=n)))], n - spare
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its number of shingles, how many are rare, a hash of its text, a 128-bit name
-    of its set, and the prefixes. Only the first order's tokens are looked up by themselves; of
-    the others 32 bits are kept, which can let a pair through to the comparison but drops none."""
+    of its set, the band of its size, and its parts as its own band and the next one make them."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, rare, names, prefixes = [], [], [], [[] for _ in range(ORDERS)]
+            rows = []
             for tokens in shingle_sets(batch.column("text"), size):
-                counts.append(len(tokens))
-                names.append(_name(tokens))
-                n_rare, found = _prefixes(tokens, frequent.value, percent)
-                rare.append(n_rare)
-                for own, prefix, kind in zip(prefixes, found, kinds):
-                    own.append(prefix.astype(kind))
-            lists = [pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own))) for own in prefixes]
+                if not len(tokens):
+                    rows.append((0, 0, _name(tokens), 0, tokens, 0, tokens, 0))
+                    continue
+                at = np.minimum(np.searchsorted(frequent.value, tokens), max(len(frequent.value) - 1, 0))
+                rare = frequent.value[at] != tokens if len(frequent.value) else np.ones(len(tokens), bool)
+                number, most = band(len(tokens), percent)
+                rows.append((len(tokens), int(rare.sum()), _name(tokens), number, *part_keys(tokens, rare, most, percent),
+                             *part_keys(tokens, rare, (most + 1) * 100 // percent, percent)))
+            counts, rare, names, bands, own, n_own, after, n_after = zip(*rows) if rows else [()] * 8
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
+                                              pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64))) for keys in (own, after)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()),
-                 pa.array(names, pa.string()), *lists],
-                ["doc_id", "text_hash", "n_shingles", "rare", "name", *(f"prefix{i}" for i in range(ORDERS))])
+                [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(c, pa.int64()) for c in (counts, rare)), pa.array(names, pa.string()),
+                 *(pa.array(c, pa.int32()) for c in (bands, n_own, n_after)), *lists],
+                ["doc_id", "text_hash", "n_shingles", "rare", "name", "band", "n_own", "n_after", "own", "after"])
 
-    kinds = [np.int64] + [np.int32] * (ORDERS - 1)
-    columns = ", ".join(f"prefix{i} array<{'int' if i else 'long'}>" for i in range(ORDERS))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash")) \
-        .mapInArrow(sign, f"doc_id long, text_hash long, n_shingles long, rare long, name string, {columns}")
+        .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, rare long, name string, band int, n_own int, n_after int, "
+                          "own array<long>, after array<long>")
 
 
 def _text_hash() -> Column:
@@ -188,45 +194,35 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``doc_id, text_hash, n_shingles`` and the ``first`` id and text hash of its
     group, which is null if the document has no shingles or its group no id."""
     signed = cut_lineage(_signatures(docs, size, percent))
-    # Each set gets a number: its name would be most of every row made from its tokens.
-    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("name", "n_shingles", "rare").agg(
-        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"), *(F.first(f"prefix{i}").alias(f"prefix{i}") for i in range(ORDERS)))
+    # Each set gets a number: its name would be most of every row made from its parts.
+    groups = cut_lineage(signed.where("n_shingles > 0").groupBy("name", "n_shingles", "rare", "band", "n_own", "n_after").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"),
+        F.first("own").alias("own"), F.first("after").alias("after"))
         .withColumn("node", F.monotonically_increasing_id()))
     members = cut_lineage(signed.select("doc_id", "text_hash", "n_shingles", "name"))
     release(signed)
     spread = _posts(groups)
-    shared = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node", "n_shingles")).alias("centre")) \
-        .where("n > 1").select("token", F.col("centre.node").alias("a"), F.col("centre.n_shingles").alias("n_a"))
-    posts = cut_lineage(spread.join(shared, "token"))
+    shared = spread.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "node", "n_shingles")).alias("centre")) \
+        .where("n > 1").select("key", F.col("centre.node").alias("a"), F.col("centre.n_shingles").alias("n_a"))
+    posts = cut_lineage(spread.join(shared, "key"))
     release(spread)
 
-    # Each set is compared with one text first, the one that most of its tokens lead to.
-    alike = 100 * F.least("n_shingles", "n_a") >= percent * F.greatest("n_shingles", "n_a")
-    stars = posts.where((F.col("node") != F.col("a")) & alike).groupBy("node", "a").agg(F.count(F.lit(1)).alias("n")) \
+    # Each set is compared with one text first, the one that most of its parts lead to.
+    alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    stars = posts.where((F.col("node") != F.col("a")) & alike("n_shingles", "n_a")).groupBy("node", "a").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("node").agg(F.max(F.struct("n", "a")).alias("centre")).select("centre.a", F.col("node").alias("b"))
     edges = _verified(docs, groups, stars, size, percent)
     roots = components(edges)
-    # What the stars leave apart: pairs of a token's documents in different components. Rare
-    # tokens of a prefix that are in no other prefix are missing from every set whose prefix
-    # has all its rare tokens (``full``), so they limit what the two can have in common. Prefixes
-    # with a frequent token are all full: pairs that meet there and at no rare token have only
-    # frequent tokens in common.
-    length = F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1").cast("int")
-    alone = F.least("rare", length) - F.count_if(F.col("place") < F.col("rare")).over(Window.partitionBy("node"))
-    missing = F.when(F.col("place") < F.col("rare"), alone).otherwise(F.col("rare"))
-    placed = cut_lineage(posts.withColumn("most", F.col("n_shingles") - missing).join(roots, "node", "left").select(
-        "token", F.struct("node", "n_shingles", "most", (F.col("rare") <= length).alias("full"),
-                          F.greatest(length - F.col("rare"), F.lit(0)).alias("frequent"), F.coalesce("root", "node").alias("root")).alias("x")))
+    # What the stars leave apart: pairs of a part's documents in different components. At least
+    # one of a pair has the part from its own band.
+    placed = cut_lineage(posts.join(roots, "node", "left").select(
+        "key", F.struct("node", "n_shingles", "is_own", F.coalesce("root", "node").alias("root")).alias("x")))
     release(posts)
-    open_tokens = placed.groupBy("token").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
-    left = placed.join(open_tokens.select("token"), "token")
-    enough = lambda most: (100 + percent) * F.col(most) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    apart = left.join(left.withColumnRenamed("x", "y"), "token").where(
-        (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-        & enough("x.n_shingles") & enough("y.n_shingles")
-        & (~F.col("y.full") | enough("x.most")) & (~F.col("x.full") | enough("y.most"))) \
-        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _least_shared(percent).alias("least")) \
-        .agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("a", "b")
+    open_keys = placed.groupBy("key").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
+    left = placed.join(open_keys.select("key"), "key")
+    apart = left.join(left.withColumnRenamed("x", "y"), "key").where(
+        (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.is_own") | F.col("y.is_own"))
+        & alike("x.n_shingles", "y.n_shingles")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = _verified(docs, groups, apart, size, percent)
     release(placed)
     roots = components(edges.union(more)) if not more.isEmpty() else roots
@@ -238,47 +234,41 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return linked
 
 
-def _least_shared(percent: int) -> Column:
-    """How many prefix tokens ``x`` and ``y`` have to share to be similar. Of the two prefixes,
-    take the one that ends first in the order: what its set shares with the other one is in both
-    prefixes, or behind its own. Long sets need many shared tokens, so one common passage doesn't
-    bring them together. Rows of frequent tokens may have been ruled out, so all of them count."""
-    return F.expr(f"""ceil({percent} * (x.n_shingles + y.n_shingles) / {100 + percent})
-        - ceil({percent} * greatest(x.n_shingles, y.n_shingles) / 100) + 1 - least(x.frequent, y.frequent)""")
-
-
 def _posts(groups: DataFrame) -> DataFrame:
-    """A row for each prefix token that several sets may have, with its place. Most tokens are in
-    one set only: they are counted by themselves and don't take the rest of the row along."""
-    often = groups.select(F.explode("prefix0").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = groups.sparkSession.sparkContext.broadcast(bitmap(often.select("token")))
+    """A row for each part looked up that several sets may have. Most parts are in one set only:
+    they are counted by themselves and don't take the rest of the row along."""
+    looked_up = groups.select("node", F.col("n_shingles").cast("int"), F.col("rare").cast("int"),
+                              F.slice("own", F.lit(1), F.col("n_own")).alias("own"), F.slice("after", F.lit(1), F.col("n_after")).alias("after"))
+    often = looked_up.select(F.explode(F.concat("own", "after")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = groups.sparkSession.sparkContext.broadcast(bitmap(often.select("key")))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, sizes = batch.column("prefix0").flatten(), batch.column("prefix0").value_lengths().to_numpy()
-            kept = np.flatnonzero(may_contain(shared.value, tokens.to_numpy().view(np.uint64)))
-            row = np.repeat(np.arange(len(sizes)), sizes)[kept]
-            place = kept - (np.cumsum(sizes, dtype=np.int64) - sizes)[row]
-            own = batch.select(["node", "n_shingles", "rare"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(place.astype(np.int32)), tokens.take(pa.array(kept))],
-                                             ["node", "n_shingles", "rare", "place", "token"])
+            for name in ("own", "after"):
+                keys, sizes = batch.column(name).flatten(), batch.column(name).value_lengths().to_numpy()
+                kept = np.flatnonzero(may_contain(shared.value, keys.to_numpy().view(np.uint64)))
+                rows = batch.select(["node", "n_shingles", "rare"]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[kept]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(len(kept), name == "own")), keys.take(pa.array(kept))],
+                                                 ["node", "n_shingles", "rare", "is_own", "key"])
 
-    return cut_lineage(groups.select("node", F.col("n_shingles").cast("int"), F.col("rare").cast("int"), "prefix0").mapInArrow(
-        spread, "node long, n_shingles int, rare int, place int, token long"))
+    return cut_lineage(looked_up.mapInArrow(spread, "node long, n_shingles int, rare int, is_own boolean, key long"))
 
 
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that share a prefix token under the other orders too and are similar."""
+    """The pairs that have enough parts in common and are similar."""
     pairs = cut_lineage(pairs)
-    # Prefixes are long, so only those of sets in a pair are shuffled.
+    # Parts are many, so only those of sets in a pair are shuffled.
     met = possible_members(groups.withColumn("hash", F.xxhash64("node")), "hash",
                            pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("hash")))
     side = lambda name: met.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("least").alias(f"least_{name}"),
-                                   *(F.col(f"prefix{i}").alias(f"{name}{i}") for i in range(1, ORDERS)))
+                                   *(F.col(c).alias(f"{c}_{name}") for c in ("band", "own", "after")))
+    # Each shingle that only one of them has spoils one part at most.
+    parts = lambda a, b: F.size(F.array_intersect(a, b)) - F.greatest(F.size(a), F.size(b)) \
+        + F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent) + 1e-9) >= 0
     pairs = pairs.join(side("a"), "a").join(side("b"), "b") \
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    for i in range(1, ORDERS):
-        pairs = pairs.where(F.arrays_overlap(f"a{i}", f"b{i}"))
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        .where(F.when(F.col("band_a") == F.col("band_b"), parts("own_a", "own_b"))
+               .when(F.col("band_a") < F.col("band_b"), parts("after_a", "own_b")).otherwise(parts("own_a", "after_b")))
     pairs = cut_lineage(pairs.select("a", "b", "n_a", "n_b", "least_a", "least_b"))
     # Few texts are the first of a pair, so mostly one set travels for each pair.
     firsts = _with_sets(docs, pairs.select("least_a.*", "a").distinct(), size, "s").dropDuplicates(["a"])

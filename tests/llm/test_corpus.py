@@ -279,6 +279,28 @@ def test_near_copies_match_brute_force(spark, docs, nothing):
     assert overlap.without_near_copies(docs).columns == docs.columns and overlap.link(nothing).count() == 0
 
 
+def test_similar_sets_share_a_part_and_a_common_passage_brings_none_together():
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(0, 2 ** 63, n).astype(np.uint64)
+
+    def looked_up(tokens, percent, most):
+        keys, n = overlap.part_keys(np.sort(tokens), tokens % np.uint64(3) > 0, most, percent)
+        return set(keys[:n].tolist())
+
+    for percent in (80, 90):
+        for n in (*range(2, 40), 300, 1000):
+            common = draw(n)
+            largest = n + n * (100 - percent) // percent       # the most that a similar set can have
+            for more in range(0, largest - n + 1, max(1, (largest - n) // 3)):
+                one, other = common, np.concatenate([common, draw(more)])
+                (low, _), (high, most) = overlap.band(len(one), percent), overlap.band(len(other), percent)
+                assert high - low in (0, 1) and looked_up(one, percent, most) & looked_up(other, percent, most)
+    # 200 texts of 400 shingles with 40 in common: looking up single ones would compare every pair.
+    passage, most = draw(40), overlap.band(400, 90)[1]
+    parts = [looked_up(np.concatenate([passage, draw(360)]), 90, most) for _ in range(200)]
+    assert sum(len(p) for p in parts) - len(set().union(*parts)) < 20
+
+
 def test_only_the_copy_goes_when_texts_share_an_id(spark):
     copy, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(1, copy), (5, copy + " end"), (5, other), (7, third), (7, third + " end"), (None, copy)]
