@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
 
 from brandscope.operators import model as md
 from brandscope.plans.recommender import RecommenderFlow
+from brandscope.session import free_unused
 
 SETTINGS = dict(md.DEFAULT_ALS)
 
@@ -93,3 +95,18 @@ def test_negative_counts_are_rejected_not_nulled(spark):
     assert set(ratings) == {1, 2} and ratings[2] == 0.0
     rejected = {r["brand_id"] for r in md.unloggable_interactions(filtered).collect()}
     assert rejected == {3, 4}
+
+
+def test_files_of_models_nobody_uses_are_freed(spark):
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+    ratings = spark.createDataFrame([(i % 7, i % 5, 1.0) for i in range(35)], "cust_id int, brand_id int, rating double")
+    trained = md.fit_implicit_als(ratings, max_iter=1, user_blocks=2, item_blocks=2)
+    assert cached() - before
+    del trained
+    for _ in range(20):
+        free_unused(spark)
+        if not cached() - before:
+            return
+        time.sleep(0.5)
+    raise AssertionError("factors are still cached")
