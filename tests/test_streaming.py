@@ -73,6 +73,7 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables):
 
 @pytest.mark.parametrize("job, table", [
     ("stream_dictionary_growth", "customer_dictionary"),
+    ("stream_secondary_ingest", "parsed"),
     ("stream_late_row_monitor", "late_rows"),
     ("stream_brand_totals_upsert", "brand_totals"),
     ("stream_pair_totals", "pair_totals"),
@@ -83,4 +84,4 @@ def test_files_that_landed_together_are_merged_at_once(spark, small_tables, job,
         spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")).repartition(4) \
             .write.parquet(os.path.join(landing, f"{name}.parquet"))
     assert not getattr(ingest, job)(spark, landing, out).isEmpty()
-    assert [name for name in os.listdir(os.path.join(out, table)) if "=" in name] == ["version=0"]
+    assert [name.split("=")[1] for name in os.listdir(os.path.join(out, table)) if "=" in name] == ["0"]
