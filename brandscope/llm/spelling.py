@@ -5,6 +5,9 @@ words of that alphabet within one edit of it are few enough to write down, and a
 away has one of them as its own reduced word. A join on the hashes of reduced words finds the
 candidates; the edit distance of the words themselves decides.
 
+All joins are merge joins: each word has many rows around it, so a table that is small on disk would
+be too large to pass through the driver and hold in every executor.
+
 Null and empty texts have no words. Rows count as often as they occur. Long words cost memory in
 proportion to their length, and no word is too long.
 """
@@ -106,7 +109,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     own = cut_lineage(_keyed(vocabulary))
     around = _keyed(vocabulary, bitmap(own.select("key")))
     near = own.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return around.join(near, "key").where((F.col("word") != F.col("near"))
+    return around.join(near.hint("merge"), "key").where((F.col("word") != F.col("near"))
                                           & (F.levenshtein("word", "near", 1) == 1)).drop("key")
 
 
@@ -115,7 +118,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     frequent at every step, so they have an end."""
     roots = cut_lineage(forms.select("word", F.col("form").alias("root")))
     while True:
-        onward = roots.select(F.col("word").alias("at"), F.col("root").alias("further"))
+        onward = roots.select(F.col("word").alias("at"), F.col("root").alias("further")).hint("merge")
         longer = cut_lineage(roots.join(onward, roots["root"] == onward["at"], "left")
                              .select("word", F.coalesce("further", "root").alias("root"), F.col("at").isNotNull().alias("moved")))
         roots = longer.select("word", "root")
@@ -133,10 +136,10 @@ def group_spellings(words: DataFrame, least_length: int = LEAST_LENGTH, least_co
     best = near_words(vocabulary).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     usual = -F.col("best.less") >= ratio * F.col("n")
-    judged = cut_lineage(vocabulary.join(best, "word", "left").select(
+    judged = cut_lineage(vocabulary.join(best.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, -F.col("best.less")).alias("form_n")))
-    return judged.join(_roots(judged.where("form IS NOT NULL")), "word", "left").select(
+    return judged.join(_roots(judged.where("form IS NOT NULL")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

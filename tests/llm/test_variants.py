@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from brandscope.llm import bitmaps, phrases, simhash, spelling
@@ -73,6 +74,14 @@ def test_spelling_variants(docs, nothing):
     assert any(form.values()) and spelling.spelling_variants(nothing).count() == 0
 
 
+def test_word_tables_are_not_sent_to_every_executor(spark, capsys):
+    words = spark.createDataFrame([(w,) for w in ["letter"] * 9 + ["leter"] * 3], "word string")
+    spelling.near_words(words.groupBy("word").agg(F.count("word").alias("n"))).explain()
+    spelling.group_spellings(words).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 2 and "Broadcast" not in plans
+
+
 def test_neighbourhood_is_complete_and_without_repeats():
     values = {int(v): chr(97 + i) for i, v in enumerate(spelling._VALUES)}
     for word in ("a", "aab", "abcdabcd", "ééé"):
