@@ -1,4 +1,5 @@
-"""Physical plans of the jobs keep all work on the JVM: no Python evaluation anywhere."""
+"""Physical plans of the jobs keep all work on the JVM: no Python evaluation anywhere. Groupings of
+whole feeds take more tasks for more rows."""
 
 from __future__ import annotations
 
@@ -7,7 +8,10 @@ import inspect
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from brandscope.operators import joins
+from brandscope.operators import prepare as pr
 from brandscope.plans import jobs
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
@@ -32,3 +36,15 @@ def test_no_python_evaluation(spark, small_tables, name, out_dir):
     plan = _plan(job(spark, small_tables, **kwargs))
     assert not [op for op in PYTHON_OPERATORS if op in plan]
     assert "WholeStageCodegen" in plan or "Scan" in plan
+
+
+def _partitions(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_grouping_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    rows = spark.createDataFrame([("train", f"p{i % 200}", "b", 1.5) for i in range(400)],
+                                 "split string, party_id string, brand_name string, txn double")
+    pairs = pr.pair_totals(rows)
+    assert _partitions(pairs) == 8 and pairs.count() == pairs.where("txn = 3").count() == 200
