@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brandscope.functions.columns import TRAIN_CLOSE, closing_time, normal_name, ntz
-from brandscope.operators.joins import bounded_broadcast
+from brandscope.operators.joins import bounded_broadcast, dealt_by
 from brandscope.operators.prepare import Dictionary
 from brandscope.sources import feeds
 
 PRIMARY_COLUMNS = ["party_id", "mcc", "brand_name", "txn", "split", "extract_ts", "source_file"]
 
 
+def _copies(primary_raw: DataFrame) -> DataFrame:
+    """Every distinct primary row (nulls equal nulls) with ``n_copies``, how often it occurs."""
+    return dealt_by(primary_raw, "party_id", "brand_name", "extract_ts") \
+        .groupBy(*PRIMARY_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
 def feed_quality_report(primary_raw: DataFrame, secondary_raw: DataFrame) -> DataFrame:
     """Per (feed, source_file): input, header, malformed, well-formed and repeated counts and
     the well-formed txn total. Copies are counted by first grouping identical rows (primary:
     all columns; secondary: the line text), so no group is ever collected."""
     ok = (F.col("party_id").isNotNull() & F.col("brand_name").isNotNull()
           & F.col("txn").isNotNull())
-    copies = primary_raw.groupBy(*PRIMARY_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    copies = _copies(primary_raw).withColumnRenamed("n_copies", "c")
     primary = copies.groupBy("source_file").agg(
         F.max("split").alias("split"),
         F.sum("c").alias("n_input"),
@@ -62,8 +68,7 @@ def feed_quality_report(primary_raw: DataFrame, secondary_raw: DataFrame) -> Dat
 
 def duplicate_feed_rows(primary_raw: DataFrame) -> DataFrame:
     """Distinct primary rows delivered at least twice (nulls equal nulls), with n_copies."""
-    return (primary_raw.groupBy(*PRIMARY_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-            .where(F.col("n_copies") >= 2))
+    return _copies(primary_raw).where(F.col("n_copies") >= 2)
 
 
 def late_arrivals(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from brandscope.operators import joins
 from brandscope.operators import prepare as pr
+from brandscope.operators import quality as qa
 from brandscope.plans import jobs
+from brandscope.sources import feeds
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
                     "FlatMapGroupsInPandas", "MapInArrow")
@@ -48,3 +50,10 @@ def test_grouping_takes_more_tasks_for_more_rows(spark, monkeypatch):
                                  "split string, party_id string, brand_name string, txn double")
     pairs = pr.pair_totals(rows)
     assert _partitions(pairs) == 8 and pairs.count() == pairs.where("txn = 3").count() == 200
+
+
+def test_copies_are_found_in_as_many_tasks_as_the_rows_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    rows = spark.createDataFrame([(f"p{i % 200}", *[None] * 6) for i in range(400)], feeds.PRIMARY_SCHEMA)
+    copies = qa.duplicate_feed_rows(rows)
+    assert _partitions(copies) == 8 and copies.count() == copies.where("n_copies = 2").count() == 200
