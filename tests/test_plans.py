@@ -50,6 +50,7 @@ def test_grouping_takes_more_tasks_for_more_rows(spark, monkeypatch):
                                  "split string, party_id string, brand_name string, txn double")
     pairs = pr.pair_totals(rows)
     assert _partitions(pairs) == 8 and pairs.count() == pairs.where("txn = 3").count() == 200
+    assert [tuple(r) for r in qa.top_brands_by_customers(pairs).collect()] == [(1, "b", 200, 600.0)]
 
 
 def test_copies_are_found_in_as_many_tasks_as_the_rows_ask_for(spark, monkeypatch):
