@@ -20,15 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brandscope.functions.columns import parse_count
+from brandscope.functions.columns import escaped, parse_count
 from brandscope.session import cut_lineage
 from brandscope.sources.feeds import PRIMARY_SCHEMA, SECONDARY_SCHEMA, TARGET_SCHEMA
 
 
-def _quote(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, extract_ts, line_no, value) for every line of every file, without its end.
 
@@ -49,7 +45,7 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_primary_text(spark: SparkSession, path: str, split: str, sep: str = ",") -> DataFrame:
     """Primary extract files as rows of the ``feed_primary`` layout."""
     lines = _file_lines(spark, path)
-    fields = F.split(F.col("value"), _quote(sep), -1)
+    fields = F.split(F.col("value"), escaped(sep), -1)
     enough = F.size(fields) >= 4
     return lines.select(
         F.when(enough, fields[0]).alias("party_id"),
@@ -72,7 +68,7 @@ def read_target_text(spark: SparkSession, path: str, sep: str = ";") -> DataFram
     """The target list file as (entry_no, brand_name); the name is the second field and an
     empty line is an entry without a name."""
     lines = _file_lines(spark, path)
-    name = F.try_element_at(F.split(F.col("value"), _quote(sep), -1), F.lit(2))
+    name = F.try_element_at(F.split(F.col("value"), escaped(sep), -1), F.lit(2))
     return lines.select(F.col("line_no").cast("int").alias("entry_no"),
                         F.when(F.col("value") != "", name).alias("brand_name")) \
         .select(*[F.col(f.name).cast(f.dataType) for f in TARGET_SCHEMA.fields])

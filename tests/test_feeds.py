@@ -74,3 +74,12 @@ def test_quarantine_lists_every_rejected_input(spark):
     assert len(secondary_rows) == expected
     kept = feeds.read_primary_feed(primary).collect()
     assert len(kept) == 1 and kept[0]["party_id"] == "PA1"
+
+
+def test_a_line_is_split_and_parsed_once(spark):
+    lines = spark.createDataFrame([("f", 1, "p,b,2", "train", None)], feeds.SECONDARY_SCHEMA)
+    judged = feeds.classify_secondary(lines)
+    # Without local rows the optimised plan still shows the expressions.
+    plan = feeds.classify_secondary(lines.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == plan.count("split(value") == 1 and "RLIKE" not in plan
+    assert judged.first()["txn"] == 2.0
