@@ -29,7 +29,8 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, extract_ts, line_no, value) for every line of every file, without its end.
 
     The lines are written once with their file, split and row number. Row numbers count up
-    within a split, so only the splits' sizes have to be added up, one row for each."""
+    within a split, so only the splits' sizes have to be added up, one row for each. Those few rows
+    go to the lines, so that the text itself isn't shuffled."""
     lines = cut_lineage(spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -38,7 +39,7 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")) \
         .select("file", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
-    return lines.join(splits, ["file", "split"]).select(
+    return lines.join(F.broadcast(splits), ["file", "split"]).select(
         "source_file", "extract_ts", (F.col("row") + F.col("shift")).alias("line_no"), "value")
 
 

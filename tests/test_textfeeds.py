@@ -66,3 +66,14 @@ def test_lines_keep_their_numbers_however_a_file_is_split(spark):
     primary = textfeeds.read_primary_text(spark, root, "train").collect()
     assert {(r["party_id"], r["brand_name"], r["txn"]) for r in primary} == \
         {(f"PA{i}", f"Brand {i % 7}", float(i)) for i in range(500)}
+
+
+def test_lines_are_numbered_without_shuffling_the_text(spark, tmp_path):
+    (tmp_path / "lines").write_text("a\nb\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = textfeeds.read_secondary_text(spark, str(tmp_path / "lines"), "train")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
