@@ -58,3 +58,12 @@ def test_copies_are_found_in_as_many_tasks_as_the_rows_ask_for(spark, monkeypatc
     rows = spark.createDataFrame([(f"p{i % 200}", *[None] * 6) for i in range(400)], feeds.PRIMARY_SCHEMA)
     copies = qa.duplicate_feed_rows(rows)
     assert _partitions(copies) == 8 and copies.count() == copies.where("n_copies = 2").count() == 200
+
+
+def test_summed_pairs_meet_the_customer_dictionary_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    rows = spark.range(400).selectExpr("'train' AS split", "concat('p', id % 200) AS party_id", "'b' AS brand_name", "1.5D AS txn")
+    customers = spark.range(200).selectExpr("concat('p', id) AS party_id", "CAST(id AS INT) AS cust_id")
+    joined = pr.pair_totals(rows).join(customers.hint("merge"), "party_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and joined.count() == 200
