@@ -6,8 +6,9 @@ customer, so a folded-in vector can be scored like a trained one and the model s
 
 The same system tells how much each purchase adds to the score of a brand.
 
-The sums of each system are ordinary aggregations, partial before the shuffle, so a customer with
-very many brands costs no more memory than others. The systems are solved many at a time.
+The sums of each system are ordinary aggregations. They are much wider than a purchase, so callers
+deal the purchases by customer first and the sums aren't shuffled. The systems are solved many at a
+time. Reasons are found from a customer's list of purchases, at most one for each brand.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import types as T
 
 from brandscope.functions.columns import log_rating
 from brandscope.functions.matrices import candidate_matrix, vectors
-from brandscope.operators.joins import bounded_broadcast
+from brandscope.operators.joins import bounded_broadcast, dealt_by
 
 
 def _products(rank: int) -> list[Column]:
@@ -91,39 +92,66 @@ def fold_in(purchases: DataFrame, brand_factors: DataFrame, id_col: str = "party
     return sums.mapInArrow(solve, schema)
 
 
+_REASONS = "cust_id int, target_id int, place int, brand_id int, contribution double, score double"
+# Purchases that are weighed at once, each for one explained brand.
+BLOCK_REASONS = 1_000_000
+
+
+def _customer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same customers in slices of about ``BLOCK_REASONS`` pairs of purchase and explained brand."""
+    for batch in batches:
+        pairs = np.cumsum(batch.column("bought").value_lengths().to_numpy().astype(np.int64)
+                          * batch.column("ranked").value_lengths().to_numpy())
+        starts = np.flatnonzero(np.diff(pairs // BLOCK_REASONS, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def score_reasons(ranked: DataFrame, purchases: DataFrame, brand_factors: DataFrame, candidates: DataFrame,
                   places: int = 3, reg_param: float = 0.1, alpha: float = 1.0) -> DataFrame:
     """The purchases that add most to the score of each ranked brand: ``cust_id, target_id, place,
     brand_id, contribution, score``, places from 1, equal contributions by brand id.
 
     ``ranked`` holds a customer's brands to explain, ``candidates`` their vectors; the model's
-    settings are those it was trained with. The contributions of all of a customer's purchases add
+    settings are those it was trained with. Further columns of ``ranked`` follow each reason, which
+    takes less than joining them to the reasons. The contributions of all of a customer's purchases add
     up to the score. Customers without purchases that count have no row."""
-    systems = _systems(purchases, brand_factors, "cust_id", alpha)
+    further = [c for c in ranked.columns if c not in ("cust_id", "ranked")]
+    schema = T.StructType([*T.StructType.fromDDL(_REASONS), *ranked.select(*further).schema])
+    systems = _systems(dealt_by(purchases, "cust_id"), brand_factors, "cust_id", alpha)
     if systems is None:
-        return purchases.sparkSession.createDataFrame(
-            [], "cust_id int, target_id int, place int, brand_id int, contribution double, score double")
+        return purchases.sparkSession.createDataFrame([], schema)
     gram, bought, sums = systems
     ids, targets = candidate_matrix(candidates)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _customer_blocks(batches):
             lists = batch.column("ranked")
             explained = lists.flatten()
-            if not len(explained):
-                continue
-            target = explained.field("brand_id")
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            vector = targets[np.searchsorted(ids, target.to_numpy())]
+            vector = targets[np.searchsorted(ids, explained.field("brand_id").to_numpy())]
             weights = np.linalg.solve(_left_sides(batch, gram, reg_param)[owner], vector[:, :, None])[:, :, 0]
+
+            # Every explained brand meets all purchases of its customer.
+            own = batch.column("bought").value_lengths().to_numpy().astype(np.int64)
+            purchase = batch.column("bought").flatten()
+            met = own[owner]
+            row = np.repeat(np.arange(len(owner)), met)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(met) - met, met)
+            item = (np.cumsum(own) - own)[owner][row] + nth
+            y = vectors(purchase.field("y"))
+            product = sum(weights[row, i] * y[item, i] for i in range(len(gram)))
+            contribution = (1 + purchase.field("c").to_numpy())[item] * product
+            brand = purchase.field("brand_id").to_numpy()[item]
+            # Sorting keeps each explained brand's purchases together, so ``nth`` is now their place.
+            best = np.lexsort((brand, -contribution, row))[nth < places]
+            of, customer = pa.array(row[best]), pa.array(owner[row[best]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("cust_id").take(pa.array(owner)), target, explained.field("score"), _lists(weights)],
-                ["cust_id", "target_id", "score", "w"])
-
-    weights = ranked.join(sums, "cust_id").select("cust_id", "ranked", "b", "n") \
-        .mapInArrow(weigh, "cust_id int, target_id int, score double, w array<double>")
-    product = sum((F.col("w")[i] * F.col("y")[i] for i in range(1, len(gram))), F.col("w")[0] * F.col("y")[0])
-    order = Window.partitionBy("cust_id", "target_id").orderBy(F.desc("contribution"), "brand_id")
-    return bought.join(weights, "cust_id").withColumn("contribution", (1 + F.col("c")) * product) \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= places) \
-        .select("cust_id", "target_id", "place", "brand_id", "contribution", "score")
+                [batch.column("cust_id").take(customer), explained.field("brand_id").take(of),
+                 pa.array((nth[nth < places] + 1).astype(np.int32)), pa.array(brand[best]), pa.array(contribution[best]),
+                 explained.field("score").take(of), *(batch.column(c).take(customer) for c in further)],
+                schema.names)
+
+    lists = bought.groupBy("cust_id").agg(F.collect_list(F.struct("brand_id", "c", "y")).alias("bought"))
+    return ranked.where(F.size("ranked") > 0).join(sums, "cust_id").join(lists, "cust_id") \
+        .select("cust_id", "ranked", "b", "n", "bought", *further).mapInArrow(explain, schema)

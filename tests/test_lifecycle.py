@@ -67,3 +67,29 @@ def test_no_vectors_no_reasons(spark):
     assert foldin.score_reasons(ranked, purchases, none, none).count() == 0
     some = spark.createDataFrame([(1, [1.0, 2.0])], "brand_id int, features array<double>")
     assert foldin.score_reasons(ranked, purchases, some, some).count() == 0
+
+
+def test_reasons_are_the_same_in_small_blocks_and_keep_further_columns(spark, monkeypatch):
+    vectors = spark.createDataFrame([(b, [b / 10, 1.0 - b / 7]) for b in range(1, 9)], "brand_id int, features array<double>")
+    ranked = spark.createDataFrame([(c, [(2, 0.5), (5, 0.25)][:c % 3], f"p{c}") for c in range(20)],
+                                   "cust_id int, ranked array<struct<brand_id: int, score: double>>, party_id string").coalesce(1)
+    purchases = spark.createDataFrame([(c, b, 1.0 + b) for c in range(20) for b in range(1, 2 + c % 8)],
+                                      "cust_id int, brand_id int, txn double")
+
+    def reasons() -> list:
+        return sorted(map(tuple, foldin.score_reasons(ranked, purchases, vectors, vectors).collect()))
+    whole = reasons()
+    assert len(whole) == sum(c % 3 * min(3, 1 + c % 8) for c in range(20))
+    assert all(r[6] == f"p{r[0]}" for r in whole)
+    monkeypatch.setattr(foldin, "BLOCK_REASONS", 5)
+    assert reasons() == whole
+
+
+def test_reasons_shuffle_purchases_and_not_sums(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0])], "brand_id int, features array<double>")
+    ranked = spark.createDataFrame([(1, [(1, 0.5)])], "cust_id int, ranked array<struct<brand_id: int, score: double>>")
+    purchases = spark.createDataFrame([(1, 1, 2.0)], "cust_id int, brand_id int, txn double")
+    plan = foldin.score_reasons(ranked, purchases, vectors, vectors)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("sum(" in line or "Window" in line for line in plan.splitlines() if "Exchange" in line)
+    assert "Window" not in plan and len(shuffles) <= 3
