@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from brandscope.functions.ids import number_keys
 from brandscope.operators import prepare as pr
+from brandscope.operators.joins import bounded_broadcast
 from brandscope.session import cut_lineage, is_missing_path
 from brandscope.sources import feeds
 
@@ -91,5 +92,8 @@ class RefreshState:
 
     def encoded(self) -> DataFrame:
         """Encoded interactions of the current state: split, cust_id, brand_id, txn."""
-        return (self.pairs().join(self._read("brands"), "brand_name").join(self._read("customers"), "party_id")
+        brands = self._read("brands")
+        size = brands.agg(F.count(F.lit(1)), F.sum(F.octet_length("brand_name"))).first()
+        return (self.pairs().join(bounded_broadcast(brands, size[0], size[1] or 0), "brand_name")
+                .join(self._read("customers"), "party_id")
                 .select("split", "cust_id", "brand_id", "txn"))
