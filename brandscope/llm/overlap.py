@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from brandscope.llm.arrays import (SubstringHashes, chunks, distinct, lower_ascii, mix, take_runs,
                                    text_bytes, words)
 from brandscope.llm.bitmaps import bitmap, may_contain, possible_members
-from brandscope.session import cut_lineage, release
+from brandscope.session import cut_lineage, release, small_batches
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -41,12 +41,15 @@ SPARE_PARTS = 0.25
 # of tokens on average, so the frequent ones are bounded however many documents there are.
 FREQUENT_SHARE = 1e-3
 FREQUENT_LEAST = 20
+# Bytes of text hashed at once. Hashing takes many times their size in memory, and a Python worker
+# keeps much of what it once took.
+HASHED_BYTES = 250_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted set of shingle hashes of each text."""
     data, offsets = text_bytes(column)
-    for a, b in chunks(offsets):
+    for a, b in chunks(offsets, HASHED_BYTES):
         part, cuts = lower_ascii(data[offsets[a]:offsets[b]]), offsets[a:b + 1] - offsets[a]
         starts, ends, first = words(part, cuts)
         word = SubstringHashes(part).of(starts, ends)
@@ -70,7 +73,8 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     the count; frequent ones are seen again and again."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.sort(np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0), size)]))
+            tokens = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0), size)])
+            tokens.sort()
             begins = np.flatnonzero(np.diff(tokens, prepend=~tokens[:1]) != 0)
             times = np.diff(begins, append=len(tokens))
             often = times > 1
@@ -193,7 +197,14 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) ->
 def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``doc_id, text_hash, n_shingles`` and the ``first`` id and text hash of its
     group, which is null if the document has no shingles or its group no id."""
-    signed = cut_lineage(_signatures(docs, size, percent))
+    signatures = _signatures(docs, size, percent)  # counts frequent shingles, best in large batches
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, signatures, size, percent)
+
+
+def _grouped(docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame:
+    """``_linked`` from the documents' signatures."""
+    signed = cut_lineage(signatures)
     # Each set gets a number: its name would be most of every row made from its parts.
     groups = cut_lineage(signed.where("n_shingles > 0").groupBy("name", "n_shingles", "rare", "band", "n_own", "n_after").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least"),

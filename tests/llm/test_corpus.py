@@ -11,10 +11,12 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -301,6 +303,16 @@ def test_similar_sets_share_a_part_and_a_common_passage_brings_none_together():
     assert sum(len(p) for p in parts) - len(set().union(*parts)) < 20
 
 
+def test_shingling_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(300)) for i in range(2000)])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in overlap.shingle_sets(texts, 3)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 3 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_only_the_copy_goes_when_texts_share_an_id(spark):
     copy, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(1, copy), (5, copy + " end"), (5, other), (7, third), (7, third + " end"), (None, copy)]
