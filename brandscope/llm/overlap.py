@@ -224,17 +224,10 @@ def _grouped(docs: DataFrame, signatures: DataFrame, size: int, percent: int) ->
         .groupBy("node").agg(F.max(F.struct("n", "a")).alias("centre")).select("centre.a", F.col("node").alias("b"))
     edges = _verified(docs, groups, stars, size, percent)
     roots = components(edges)
-    # What the stars leave apart: pairs of a part's documents in different components. At least
-    # one of a pair has the part from its own band.
     placed = cut_lineage(posts.join(roots, "node", "left").select(
-        "key", F.struct("node", "n_shingles", "is_own", F.coalesce("root", "node").alias("root")).alias("x")))
+        "key", F.struct("node", "n_shingles", "n_parts", "is_own", F.coalesce("root", "node").alias("root")).alias("x")))
     release(posts)
-    open_keys = placed.groupBy("key").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
-    left = placed.join(open_keys.select("key"), "key")
-    apart = left.join(left.withColumnRenamed("x", "y"), "key").where(
-        (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.is_own") | F.col("y.is_own"))
-        & alike("x.n_shingles", "y.n_shingles")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = _verified(docs, groups, apart, size, percent)
+    more = _verified(docs, groups, _apart(placed, percent), size, percent)
     release(placed)
     roots = components(edges.union(more)) if not more.isEmpty() else roots
 
@@ -245,9 +238,29 @@ def _grouped(docs: DataFrame, signatures: DataFrame, size: int, percent: int) ->
     return linked
 
 
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """What the stars leave apart: pairs ``a, b`` of sets in different components that have enough
+    looked up parts in common. At least one of a pair has them from its own band. Both look parts up
+    in the same order, so similar sets share all but one for each shingle that only one of them has."""
+    open_keys = placed.groupBy("key").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high")).where("low != high")
+    left = placed.join(open_keys.select("key"), "key")
+    return left.join(left.withColumnRenamed("x", "y"), "key").where(
+        (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.is_own") | F.col("y.is_own"))
+        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                (F.col("x.n_parts") - _most_apart(F.col("x.n_shingles") + F.col("y.n_shingles"), percent)).alias("least")) \
+        .groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("a", "b")
+
+
+def _most_apart(both: Column, percent: int) -> Column:
+    """How many shingles similar sets of ``both`` shingles in all can have that the other lacks."""
+    return F.floor(both * (100 - percent) / (100 + percent) + 1e-9)
+
+
 def _posts(groups: DataFrame) -> DataFrame:
-    """A row for each part looked up that several sets may have. Most parts are in one set only:
-    they are counted by themselves and don't take the rest of the row along."""
+    """A row for each part looked up that several sets may have, with the number of parts looked up
+    along with it. Most parts are in one set only: they are counted by themselves and don't take the
+    rest of the row along."""
     looked_up = groups.select("node", F.col("n_shingles").cast("int"), F.col("rare").cast("int"),
                               F.slice("own", F.lit(1), F.col("n_own")).alias("own"), F.slice("after", F.lit(1), F.col("n_after")).alias("after"))
     often = looked_up.select(F.explode(F.concat("own", "after")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -259,10 +272,11 @@ def _posts(groups: DataFrame) -> DataFrame:
                 keys, sizes = batch.column(name).flatten(), batch.column(name).value_lengths().to_numpy()
                 kept = np.flatnonzero(may_contain(shared.value, keys.to_numpy().view(np.uint64)))
                 rows = batch.select(["node", "n_shingles", "rare"]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[kept]))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(len(kept), name == "own")), keys.take(pa.array(kept))],
-                                                 ["node", "n_shingles", "rare", "is_own", "key"])
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.repeat(sizes, sizes)[kept], pa.int32()), pa.array(np.full(len(kept), name == "own")), keys.take(pa.array(kept))],
+                    ["node", "n_shingles", "rare", "n_parts", "is_own", "key"])
 
-    return cut_lineage(looked_up.mapInArrow(spread, "node long, n_shingles int, rare int, is_own boolean, key long"))
+    return cut_lineage(looked_up.mapInArrow(spread, "node long, n_shingles int, rare int, n_parts int, is_own boolean, key long"))
 
 
 def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -275,7 +289,7 @@ def _verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, p
                                    *(F.col(c).alias(f"{c}_{name}") for c in ("band", "own", "after")))
     # Each shingle that only one of them has spoils one part at most.
     parts = lambda a, b: F.size(F.array_intersect(a, b)) - F.greatest(F.size(a), F.size(b)) \
-        + F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent) + 1e-9) >= 0
+        + _most_apart(F.col("n_a") + F.col("n_b"), percent) >= 0
     pairs = pairs.join(side("a"), "a").join(side("b"), "b") \
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
         .where(F.when(F.col("band_a") == F.col("band_b"), parts("own_a", "own_b"))

@@ -303,6 +303,19 @@ def test_similar_sets_share_a_part_and_a_common_passage_brings_none_together():
     assert sum(len(p) for p in parts) - len(set().union(*parts)) < 20
 
 
+def test_only_sets_with_enough_parts_in_common_are_compared(spark):
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(0, 2 ** 63, n).astype(np.uint64)
+    common, most = draw(265), overlap.band(275, 90)[1]
+    sets = [np.concatenate([common, draw(10)]), np.concatenate([common, draw(10)]), draw(275)]
+    looked_up = [keys[:n].view(np.int64).tolist() for keys, n in
+                 (overlap.part_keys(np.sort(s), np.ones(275, bool), most, 90) for s in sets)]
+    looked_up[2][0] = looked_up[0][0]  # one part in common, as a shared passage may bring about
+    placed = spark.createDataFrame([(key, (i, 275, len(keys), True, i)) for i, keys in enumerate(looked_up) for key in keys],
+                                   "key long, x struct<node: long, n_shingles: int, n_parts: int, is_own: boolean, root: long>")
+    assert [tuple(pair) for pair in overlap._apart(placed, 90).collect()] == [(0, 1)]
+
+
 def test_shingling_many_texts_takes_little_memory():
     texts = pa.array([" ".join(f"w{i}x{k}" for k in range(300)) for i in range(2000)])
     tracemalloc.start()
